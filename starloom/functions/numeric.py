@@ -11,7 +11,11 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ONE = F.lit(Decimal(1))
+
+
+def one() -> Column:
+    """The decimal literal 1 (``decimal(1,0)``), so ``one() - discount`` keeps 4 places."""
+    return F.lit(Decimal(1))
 
 
 def _c(c) -> Column:
@@ -25,9 +29,9 @@ def discount4(c) -> Column:
 
 def exact_line_amount(quantity, unit_price, discount_dec) -> Column:
     """``quantity x unit_price x (1 - discount)`` with no rounding (decimal arithmetic)."""
-    return _c(quantity).cast("int").cast("decimal(10,0)") * _c(unit_price) * (ONE - _c(discount_dec))
+    return _c(quantity).cast("int").cast("decimal(10,0)") * _c(unit_price) * (one() - _c(discount_dec))
 
 
 def net_line_amount(quantity="quantity", unit_price="unit_price", discount="discount") -> Column:
     """Net amount of a landed order line: discount rounded to 4 places, then exact product."""
-    return _c(quantity).cast("decimal(5,0)") * _c(unit_price) * (ONE - discount4(discount))
+    return _c(quantity).cast("decimal(5,0)") * _c(unit_price) * (one() - discount4(discount))

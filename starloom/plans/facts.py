@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
-from starloom.functions.numeric import ONE
+from starloom.functions.numeric import one
 from starloom.functions.text import code_match_key
 from starloom.operators.keys import number_rows
 from starloom.operators.versions import current_lines, newest_batch_rows, single_version
@@ -61,9 +61,13 @@ class Landing:
     categories: DataFrame
     employees: DataFrame
     shippers: DataFrame
+    flat_products: DataFrame | None = None
 
     @classmethod
     def from_warehouse(cls, wh) -> "Landing":
+        from starloom.sources.landing import FLAT_PRODUCTS
+
+        flat = wh.landing(FLAT_PRODUCTS) if wh.has_landing(FLAT_PRODUCTS) else None
         return cls(
             *(
                 wh.landing(t)
@@ -77,7 +81,8 @@ class Landing:
                     "land_employees",
                     "land_shippers",
                 )
-            )
+            ),
+            flat_products=flat,
         )
 
 
@@ -99,7 +104,7 @@ class Dimensions:
         return cls(
             customers=D.customer_history(land.customers),
             suppliers=D.supplier_history(land.suppliers),
-            products=D.product_dimension(land.products, land.categories, land.suppliers)[1],
+            products=D.product_dimension(land.products, land.categories, land.suppliers, land.flat_products)[1],
             employees=D.employee_dimension(land.employees)[1],
             shippers=D.shipper_dimension(land.shippers)[1],
             product_suppliers=ps,
@@ -222,7 +227,7 @@ def fact_rows(loaded: DataFrame, start_key: int | F.Column = 0) -> DataFrame:
         F.col("unit_price").cast("decimal(19,4)").alias("unit_price"),
         F.col("discount").cast("decimal(5,4)").alias("discount"),
         F.round(
-            F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") * (ONE - F.col("discount")), 4
+            F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") * (one() - F.col("discount")), 4
         )
         .cast("decimal(19,4)")
         .alias("extended_amount"),

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.numeric import ONE, discount4
+from starloom.functions.numeric import discount4, one
 from starloom.functions.text import char_pad, cut
 
 #: Region written when the source has none.
@@ -161,7 +161,7 @@ def staged_sales_from_candidates(cands: DataFrame, load_time, run_id, keep: tupl
         F.col("quantity").cast("int").alias("quantity"),
         F.round("unit_price", 2).cast("decimal(15,2)").alias("unit_price"),
         d4.alias("discount"),
-        F.round(F.col("quantity").cast("decimal(5,0)") * F.col("unit_price") * (ONE - d4), 2)
+        F.round(F.col("quantity").cast("decimal(5,0)") * F.col("unit_price") * (one() - d4), 2)
         .cast("decimal(15,2)")
         .alias("net_amount"),
         *_stamps(load_time, run_id),

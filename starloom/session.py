@@ -61,6 +61,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_table(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as Parquet in a fresh folder of the shared work area and
+    reading it back (for plans the checkpoint path cannot rewrite, such as unions of
+    checkpointed frames)."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark._jvm
