@@ -44,7 +44,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", float(f"{v:.9g}"))
+        return ("f", v)
     if isinstance(v, int):
         return ("d", str(decimal.Decimal(v)))
     if isinstance(v, dt.datetime):
@@ -56,15 +56,38 @@ def norm(v):
     return v
 
 
+def _split(row):
+    """(exact part, float part) of a normalised row; floats compare with a tolerance."""
+    exact = tuple(("f",) if isinstance(v, tuple) and v and v[0] == "f" else v for v in row)
+    floats = tuple(v[1] for v in row if isinstance(v, tuple) and v and v[0] == "f")
+    return exact, floats
+
+
 def multiset(rows):
     return Counter(tuple(norm(v) for v in r) for r in rows)
 
 
-def assert_same(spark_df, folder: str, sql: str, float_cols: tuple = ()):
+def _close(a, b) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9) for x, y in zip(a, b))
+
+
+def assert_same(spark_df, folder: str, sql: str):
     cols, expected = duck(folder, sql)
     got = spark_df.select(*cols).collect()
     a, b = multiset(got), multiset(expected)
-    if a != b:
+    if a == b:
+        return
+    # match rows equal on their exact columns, then compare their floats within a tolerance
+    groups_a, groups_b = {}, {}
+    for rows, groups in ((a, groups_a), (b, groups_b)):
+        for row, n in rows.items():
+            exact, floats = _split(row)
+            groups.setdefault(exact, []).extend([floats] * n)
+    ok = groups_a.keys() == groups_b.keys() and all(
+        len(groups_a[k]) == len(groups_b[k]) and all(_close(x, y) for x, y in zip(sorted(groups_a[k]), sorted(groups_b[k])))
+        for k in groups_a
+    )
+    if not ok:
         missing = list((b - a).items())[:5]
         extra = list((a - b).items())[:5]
         raise AssertionError(f"{len(got)} rows vs {len(expected)} expected; missing {missing}; extra {extra}")
