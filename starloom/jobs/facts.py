@@ -99,15 +99,16 @@ def reconcile_stage_fact(spark: SparkSession, source: str) -> DataFrame:
     """Compare the newest staged sales with what the newest incremental round loaded."""
     wh = reader(spark, source)
     staged, _ = stage_sales(latest(wh, "land_orders"), latest(wh, "land_order_details"), DEFAULT_LOAD_TIME, 0)
-    fact = FA.incremental_load(FA.Landing.from_warehouse(wh)).fact()
+    fact = FA.incremental_load(FA.Landing.from_warehouse(wh)).loaded()
     last_round = FA.batch_ranks(wh.landing("land_orders")).agg(F.max("batch_rank"))
     fact = fact.join(last_round.withColumnRenamed("max(batch_rank)", "round_rank"), "round_rank", "left_semi")
     return reconcile(staged, fact)
 
 
 def star_facts(land: FA.Landing) -> tuple[DataFrame, FA.Dimensions]:
+    """Loaded fact rows (dimension keys and measures) with the dimensions they reference."""
     dims = FA.Dimensions.build(land)
-    return FA.incremental_load(land, dims).fact(), dims
+    return FA.incremental_load(land, dims).loaded(), dims
 
 
 def star_sales_by_dimension(spark: SparkSession, source: str) -> DataFrame:

@@ -212,9 +212,10 @@ def apply_high_water(resolved: DataFrame, first_high_water: dt.date | F.Column =
     return out.withColumn("status", status)
 
 
-def fact_rows(loaded: DataFrame, start_key: int | F.Column = 0) -> DataFrame:
-    """Shape loaded rows as fact rows with contiguous keys after ``start_key``."""
-    shaped = loaded.select(
+def shape_fact(loaded: DataFrame) -> DataFrame:
+    """Loaded rows shaped as fact rows, without the fact's own surrogate key (reports that
+    only group by dimension keys need nothing more)."""
+    return loaded.select(
         "round_rank",
         date_key("order_date").alias("order_date_key"),
         "customer_key",
@@ -232,6 +233,11 @@ def fact_rows(loaded: DataFrame, start_key: int | F.Column = 0) -> DataFrame:
         .cast("decimal(19,4)")
         .alias("extended_amount"),
     )
+
+
+def fact_rows(loaded: DataFrame, start_key: int | F.Column = 0) -> DataFrame:
+    """Shape loaded rows as fact rows with contiguous keys after ``start_key``."""
+    shaped = shape_fact(loaded)
     keyed = number_rows(
         shaped,
         ["round_rank", "order_number", "product_key", "order_qty", "unit_price", "discount"],
@@ -251,6 +257,10 @@ class IncrementalLoad:
     def fact(self) -> DataFrame:
         return fact_rows(self.evaluated.where(F.col("status") == "loaded"))
 
+    def loaded(self) -> DataFrame:
+        """Loaded rows shaped as facts, without ``fact_sales_key``."""
+        return shape_fact(self.evaluated.where(F.col("status") == "loaded"))
+
     def accounting(self) -> DataFrame:
         e = self.evaluated
         return e.groupBy(F.col("round_exec").alias("etl_execution")).agg(

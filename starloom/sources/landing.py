@@ -75,7 +75,7 @@ class Warehouse:
             parts.append(own_df)
         if not parts:
             raise FileNotFoundError(f"no landed data for {table}")
-        return reduce(lambda a, b: a.unionByName(b), parts)
+        return spread(reduce(lambda a, b: a.unionByName(b), parts), LANDING_KEYS.get(table, []))
 
     def has_landing(self, table: str) -> bool:
         if self._source_file(table):
@@ -100,6 +100,22 @@ class Warehouse:
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition a landed table on its natural key when its scan has fewer splits than
+    the cluster has cores (a small extract stored as one unsplittable row group); large
+    landing tables with many files are left as scanned.
+
+    Work after the scan then runs in parallel, and windows and joins on the natural key
+    find the data already partitioned on it. Filters and column pruning still reach the
+    scan below the exchange.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if not keys or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(k) for k in keys[:1]])
+
+
 def batch_ids(df: DataFrame) -> list[int]:
     """Distinct landed batch ids of a landing table, ascending.
 
