@@ -95,8 +95,6 @@ class Warehouse:
             from starloom.sources.runlog import RUN_LOG_SCHEMA
 
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
-        base_cols = parts[0].columns
-        parts = [parts[0]] + [p.select(*[c for c in base_cols if c in p.columns]) for p in parts[1:]]
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
