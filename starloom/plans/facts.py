@@ -254,8 +254,8 @@ class IncrementalLoad:
     evaluated: DataFrame
     quarantined: DataFrame
 
-    def fact(self) -> DataFrame:
-        return fact_rows(self.evaluated.where(F.col("status") == "loaded"))
+    def fact(self, start_key: int = 0) -> DataFrame:
+        return fact_rows(self.evaluated.where(F.col("status") == "loaded"), start_key)
 
     def loaded(self) -> DataFrame:
         """Loaded rows shaped as facts, without ``fact_sales_key``."""
@@ -283,12 +283,24 @@ class IncrementalLoad:
         )
 
 
-def incremental_load(land: Landing, dims: Dimensions | None = None) -> IncrementalLoad:
-    """Replay every landing round into the fact, as successive incremental loads would."""
+def incremental_load(
+    land: Landing,
+    dims: Dimensions | None = None,
+    from_round: int = 1,
+    first_high_water: dt.date = FIRST_HIGH_WATER,
+) -> IncrementalLoad:
+    """Replay landing rounds into the fact, as successive incremental loads would.
+
+    ``from_round`` and ``first_high_water`` resume a load: rounds before ``from_round`` are
+    already in the fact, whose latest order date is ``first_high_water``.
+    """
     dims = dims or Dimensions.build(land)
     staged, quarantined = round_staging(land.orders, land.lines)
+    if from_round > 1:
+        staged = staged.where(F.col("round_rank") >= from_round)
+        quarantined = quarantined.where(F.col("round_rank") >= from_round)
     resolved = resolve_keys(staged.withColumn("round_exec", F.col("etl_execution")), dims)
-    return IncrementalLoad(apply_high_water(resolved), quarantined)
+    return IncrementalLoad(apply_high_water(resolved, first_high_water), quarantined)
 
 
 def full_rebuild(land: Landing, dims: Dimensions | None = None) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,8 @@ The final state therefore equals the batch result however the streams were cut o
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,13 +88,23 @@ def run_fact_stream(
 ) -> DataFrame:
     """Load the sales fact from both landing streams; dimensions come from ``landing``
     (a :class:`starloom.plans.facts.Landing` whose order and line tables are replaced by the
-    arrived stream rows). A round loads once both its batches have arrived."""
+    arrived stream rows). A round loads once both its batches have arrived.
+
+    A micro-batch only reloads the rounds at or after the earliest round its rows belong to:
+    the fact is partitioned by round, the high-water date and the largest key before that
+    round come from the committed fact, and only the affected round partitions are
+    overwritten. Replaying a micro-batch after a restart rewrites the same partitions with
+    the same rows.
+    """
     from dataclasses import replace
 
-    from starloom.plans.facts import incremental_load
+    from starloom.plans.facts import FIRST_HIGH_WATER, Dimensions, batch_ranks, incremental_load
 
+    # the dimensions come from the (static) landing tables: build and key them once per run
+    dims = Dimensions.build(landing)
     orders = spark.readStream.schema(order_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(orders_source)
     lines = spark.readStream.schema(line_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(lines_source)
+    fact_path = f"{root}/fact_sales"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         record_arrivals(batch, root, batch_id)
@@ -100,8 +112,22 @@ def run_fact_stream(
         l = arrived(spark, root, "land_order_details", LINE_COLUMNS)
         if o is None or l is None:
             return
-        fact = incremental_load(replace(landing, orders=o, lines=l)).fact().drop("round_rank")
-        write_version(fact, f"{root}/fact_sales", batch_id)
+        touched = batch.select("_table", "etl_execution").distinct()
+        ranks = batch_ranks(o).withColumn("_table", F.lit("land_orders")).unionByName(
+            batch_ranks(l).withColumn("_table", F.lit("land_order_details"))
+        )
+        first = touched.join(ranks, ["_table", "etl_execution"]).agg(F.min("batch_rank")).first()[0]
+        if first is None:
+            return
+        high_water, top_key = FIRST_HIGH_WATER, 0
+        if _exists(spark, fact_path):
+            done = spark.read.parquet(fact_path).where(F.col("round_rank") < first)
+            row = done.agg(F.max("order_date_key").alias("d"), F.max("fact_sales_key").alias("k")).first()
+            if row["d"] is not None:
+                high_water = dt.date(row["d"] // 10000, row["d"] // 100 % 100, row["d"] % 100)
+                top_key = row["k"]
+        load = incremental_load(replace(landing, orders=o, lines=l), dims, from_round=first, first_high_water=high_water)
+        load.fact(top_key).write.mode("overwrite").partitionBy("round_rank").parquet(fact_path)
 
     query = (
         tagged_union(orders, lines)
@@ -111,4 +137,9 @@ def run_fact_stream(
         .start()
     )
     query.awaitTermination()
-    return read_version(spark, f"{root}/fact_sales")
+    return spark.read.parquet(fact_path).drop("round_rank")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
