@@ -181,40 +181,39 @@ def mart_refresh_flows(wh: Warehouse, load_time: dt.datetime) -> list[tuple[str,
     if len(staged) < len(STAGING_FLOWS):
         return out
     land = FA.Landing.from_warehouse(wh)
-    dims = FA.Dimensions.build(land)
+    staged_rows = {flow: s for flow, s, _ in staged}
+    try:
+        dims = FA.Dimensions.build(land)
+    except Exception:
+        return out
 
-    def last_batch_counts(changes: DataFrame) -> tuple[int, int, int]:
+    def last_batch_counts(changes: DataFrame) -> tuple[int, int]:
         top = changes.agg(F.max("etl_execution")).first()[0]
         row = batch_counts(changes.where(F.col("etl_execution") == top)).first()
-        return (row["rows"], row["new"], row["modified"]) if row else (0, 0, 0)
+        return (row["new"], row["modified"]) if row else (0, 0)
 
     steps = [
-        ("dim_customer", lambda: D.customer_replay(land.customers).changes, lambda: D.dim_customer(land.customers)),
-        ("dim_employee", lambda: D.employee_dimension(land.employees)[0].changes, lambda: D.dim_employee(land.employees)),
-        (
-            "dim_product",
-            lambda: D.product_dimension(land.products, land.categories, land.suppliers, land.flat_products)[0].changes,
-            lambda: D.product_dimension(land.products, land.categories, land.suppliers, land.flat_products)[1].select(
-                "product_key", "productid_nk", *D.PRODUCT_TRACKED
-            ),
-        ),
-        ("dim_shipper", lambda: D.shipper_dimension(land.shippers)[0].changes, lambda: D.dim_shipper(land.shippers)),
+        ("dim_customer", "stage_customers", dims.customers.withColumn("is_current", F.col("end_date").isNull()).select(*D.CUSTOMER_DIM_COLUMNS)),
+        ("dim_employee", "stage_employees", dims.employees.select("employee_key", "employeeid_nk", *D.EMPLOYEE_TRACKED)),
+        ("dim_product", "stage_products", dims.products.select("product_key", "productid_nk", *D.PRODUCT_TRACKED)),
+        ("dim_shipper", "stage_shippers", dims.shippers.select("shipper_key", "shipperid_nk", "company_name")),
     ]
-    for name, changes, dim in steps:
+    for name, stage_flow, dim in steps:
         try:
-            rows, new, modified = last_batch_counts(changes())
-            dim().write.mode("overwrite").parquet(wh.path("dimensions", name))
+            new, modified = last_batch_counts(dims.replays[name].changes)
+            dim.write.mode("overwrite").parquet(wh.path("dimensions", name))
         except Exception:
             return out
-        out.append((name, rows, new, modified))
+        out.append((name, staged_rows.get(stage_flow, 0), new, modified))
     try:
         load = FA.incremental_load(land, dims)
         evaluated = load.evaluated.persist()
         load = FA.IncrementalLoad(evaluated, load.quarantined)
         last = evaluated.agg(F.max("round_rank")).first()[0]
-        newest = evaluated.where(F.col("round_rank") == last)
-        rows_in = newest.count()
-        appended = newest.where(F.col("status") == "loaded").count()
+        per_round = evaluated.where(F.col("round_rank") == last).agg(
+            F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("status") == "loaded", 1)).alias("loaded")
+        ).first()
+        rows_in, appended = per_round["n"], per_round["loaded"]
         write_fact(wh, load.fact().drop("round_rank"), mode="overwrite")
         evaluated.unpersist()
     except Exception:

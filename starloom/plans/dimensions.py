@@ -194,6 +194,7 @@ def dim_supplier(landed: DataFrame) -> DataFrame:
 # -- type 1 dimensions -------------------------------------------------------------------------
 def _scd1(rows: DataFrame, info: DataFrame, key: str, cols: list[str], key_name: str):
     changes, conflicts = classify_changes(rows, key, cols, [], info)
+    changes = changes.persist()
     dim = scd1_rows(changes, key, cols)
     dim = number_rows(dim, ["open_exec", key], name=key_name, start=0)
     return Replay(changes, conflicts, info), dim

@@ -96,18 +96,35 @@ class Dimensions:
     employees: DataFrame
     shippers: DataFrame
     product_suppliers: DataFrame
+    replays: dict | None = None
 
     @classmethod
     def build(cls, land: Landing) -> "Dimensions":
+        """Replay every dimension once; ``replays`` keeps each replay's classified changes
+        (persisted, since both the keys and the per-batch counts read them)."""
+        from starloom.operators.scd import key_versions, versions_from_changes
+
         product_supplier_rows = with_batch_rank(land.products).select("batch_rank", "product_id", "supplier_id")
         ps, _ = single_version(product_supplier_rows.dropDuplicates(), ["batch_rank", "product_id"], ["supplier_id"])
+        cr = D.customer_replay(land.customers)
+        cr.changes = cr.changes.persist()
+        sr = D.supplier_replay(land.suppliers)
+        sr.changes = sr.changes.persist()
+        pr, products = D.product_dimension(land.products, land.categories, land.suppliers, land.flat_products)
+        er, employees = D.employee_dimension(land.employees)
+        shr, shippers = D.shipper_dimension(land.shippers)
+        customers = key_versions(
+            versions_from_changes(cr.changes, "customerid_nk", D.CUSTOMER_TYPE1 + D.CUSTOMER_TYPE2), "customerid_nk", "customer_key"
+        )
+        suppliers = key_versions(versions_from_changes(sr.changes, "supplierid_nk", D.SUPPLIER_TRACKED), "supplierid_nk", "supplier_key")
         return cls(
-            customers=D.customer_history(land.customers),
-            suppliers=D.supplier_history(land.suppliers),
-            products=D.product_dimension(land.products, land.categories, land.suppliers, land.flat_products)[1],
-            employees=D.employee_dimension(land.employees)[1],
-            shippers=D.shipper_dimension(land.shippers)[1],
+            customers=customers,
+            suppliers=suppliers,
+            products=products,
+            employees=employees,
+            shippers=shippers,
             product_suppliers=ps,
+            replays={"dim_customer": cr, "dim_supplier": sr, "dim_product": pr, "dim_employee": er, "dim_shipper": shr},
         )
 
 
