@@ -27,11 +27,6 @@ def discount4(c) -> Column:
     return _c(c).cast("decimal(5,4)")
 
 
-def exact_line_amount(quantity, unit_price, discount_dec) -> Column:
-    """``quantity x unit_price x (1 - discount)`` with no rounding (decimal arithmetic)."""
-    return _c(quantity).cast("int").cast("decimal(10,0)") * _c(unit_price) * (one() - _c(discount_dec))
-
-
 def net_line_amount(quantity="quantity", unit_price="unit_price", discount="discount") -> Column:
     """Net amount of a landed order line: discount rounded to 4 places, then exact product."""
     return _c(quantity).cast("decimal(5,0)") * _c(unit_price) * (one() - discount4(discount))

@@ -21,7 +21,7 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def tsql_len(c) -> Column:
+def length_rtrim(c) -> Column:
     """Number of characters without trailing spaces (``LEN``)."""
     return F.length(F.rtrim(_c(c)))
 
@@ -36,7 +36,7 @@ def char_pad(c, n: int) -> Column:
     return F.rpad(_c(c), n, " ")
 
 
-def tsql_substring(c, start: int, length: int) -> Column:
+def substring_window(c, start: int, length: int) -> Column:
     """1-based slice covering positions ``start .. start+length-1`` (``SUBSTRING``).
 
     Positions before 1 are part of the window but hold no characters, so ``start=0,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.jobs.common import reader, writer
 from starloom.operators.versions import single_version
 from starloom.plans import dimensions as D
-from starloom.sources.landing import Warehouse, batch_ids, batch, earliest_batch, latest_batch
+from starloom.sources.landing import Warehouse, batch, batch_ids, earliest_batch
 
 
 def _write_dimension(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:

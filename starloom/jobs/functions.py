@@ -16,8 +16,8 @@ from starloom.functions.text import (
     like_ci,
     lower_per_char,
     replace_ci,
-    tsql_len,
-    tsql_substring,
+    length_rtrim,
+    substring_window,
     upper_per_char,
 )
 from starloom.jobs.common import DEFAULT_AS_OF, latest, reader
@@ -30,7 +30,7 @@ def customer_text_functions(spark: SparkSession, source: str) -> DataFrame:
         "customer_id",
         upper_per_char("company_name").alias("company_upper"),
         lower_per_char("city").alias("city_lower"),
-        tsql_len("company_name").alias("company_len"),
+        length_rtrim("company_name").alias("company_len"),
         F.trim("city").alias("city_trimmed"),
     )
 
@@ -40,7 +40,7 @@ def customer_code_slices(spark: SparkSession, source: str, start: int = 0, lengt
     c = latest(reader(spark, source), "land_customers")
     return c.select(
         "customer_id",
-        tsql_substring("company_name", start, length).alias("name_slice"),
+        substring_window("company_name", start, length).alias("name_slice"),
         F.left("customer_id", F.lit(2)).alias("code_left2"),
         F.right("customer_id", F.lit(3)).alias("code_right3"),
         charindex_ci("company_name", needle).alias("needle_pos"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starloom.jobs.common import latest, reader, writer
 from starloom.sources.files import read_csv, string_schema
-from starloom.sources.landing import without_stamps
 
 CUSTOMER_EXTRACT_COLUMNS = [
     "customer_id",

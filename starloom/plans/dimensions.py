@@ -23,7 +23,7 @@ from starloom.operators.scd import (
     scd1_rows,
     versions_from_changes,
 )
-from starloom.plans.staging import DEFAULT_REGION, flatten_products, stage_customers, stage_employees
+from starloom.plans.staging import DEFAULT_REGION, stage_customers, stage_employees
 
 CUSTOMER_TYPE2 = ["city", "region", "country"]
 CUSTOMER_TYPE1 = ["company_name", "contact_name", "contact_title", "address", "postal_code"]
@@ -296,8 +296,8 @@ def dim_date(spark: SparkSession, start: dt.date | F.Column, end: dt.date | F.Co
 def dim_date_from_orders(orders: DataFrame) -> DataFrame:
     """Date dimension over the earliest to latest non-NULL order date.
 
-    The bounds come from one aggregate, cross-joined as a single row into the generator, so
-    nothing passes through the driver."""
+    The bounds come from one global aggregate (a single row) that the day generator expands,
+    so nothing passes through the Spark driver."""
     bounds = orders.agg(
         F.to_date(F.min("order_date")).alias("lo"), F.to_date(F.max("order_date")).alias("hi")
     ).where(F.col("lo").isNotNull())

@@ -18,8 +18,8 @@ from starloom.functions.text import (
     like_ci,
     lower_per_char,
     replace_ci,
-    tsql_len,
-    tsql_substring,
+    length_rtrim,
+    substring_window,
     upper_per_char,
 )
 
@@ -36,9 +36,9 @@ def test_case_mapping_keeps_characters_without_single_character_forms(spark):
 
 
 def test_len_ignores_trailing_spaces_only(spark):
-    assert one(spark, tsql_len("v"), "SQL ") == 3
-    assert one(spark, tsql_len("v"), "  SQL") == 5
-    assert one(spark, tsql_len("v"), "") == 0
+    assert one(spark, length_rtrim("v"), "SQL ") == 3
+    assert one(spark, length_rtrim("v"), "  SQL") == 5
+    assert one(spark, length_rtrim("v"), "") == 0
 
 
 def test_cut_and_pad(spark):
@@ -49,10 +49,10 @@ def test_cut_and_pad(spark):
 
 
 def test_substring_window_before_the_start(spark):
-    assert one(spark, tsql_substring("v", 0, 3), "abcdef") == "ab"
-    assert one(spark, tsql_substring("v", -2, 3), "abcdef") == ""
-    assert one(spark, tsql_substring("v", 2, 3), "abcdef") == "bcd"
-    assert one(spark, tsql_substring("v", 5, 10), "abcdef") == "ef"
+    assert one(spark, substring_window("v", 0, 3), "abcdef") == "ab"
+    assert one(spark, substring_window("v", -2, 3), "abcdef") == ""
+    assert one(spark, substring_window("v", 2, 3), "abcdef") == "bcd"
+    assert one(spark, substring_window("v", 5, 10), "abcdef") == "ef"
 
 
 def test_position_and_replace_ignore_case(spark):

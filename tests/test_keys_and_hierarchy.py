@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from starloom.jobs.hierarchy import reporting_edges
 from starloom.operators.hierarchy import ancestor_pairs, resolve_chains
 from starloom.operators.keys import number_rows
