@@ -159,27 +159,63 @@ def sales_by_geography_history(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def mart_refresh_flows(wh: Warehouse, load_time: dt.datetime) -> list[tuple[str, int, int, int]]:
+class RefreshProgress:
+    """Completed flows of one refresh, kept as small marker tables under the warehouse root so
+    a rerun with ``resume=True`` and the same load time skips what already finished."""
+
+    def __init__(self, wh: Warehouse, load_time: dt.datetime):
+        self.wh = wh
+        self.path = wh.path("logs", "refresh_" + load_time.strftime("%Y%m%dT%H%M%S"))
+
+    def done(self) -> dict[str, tuple]:
+        from starloom.session import path_exists
+
+        if not path_exists(self.wh.spark, self.path):
+            return {}
+        rows = self.wh.spark.read.parquet(self.path).collect()
+        return {r["flow"]: (r["flow"], r["rows_in"], r["rows_new"], r["rows_modified"]) for r in rows}
+
+    def record(self, rows: list[tuple]) -> None:
+        self.wh.spark.createDataFrame(rows, "flow string, rows_in bigint, rows_new bigint, rows_modified bigint").coalesce(
+            1
+        ).write.mode("append").parquet(self.path)
+
+
+def mart_refresh_flows(wh: Warehouse, load_time: dt.datetime, resume: bool = False) -> list[tuple[str, int, int, int]]:
     """Land, stage, replay dimensions and load facts; one row per flow that ran.
 
     Stops at the first failing flow. Dimension and fact states are rewritten from the whole
     landed history, so rerunning against unchanged sources adds no rows: the new batches
     equal the previous ones, which classifies every key as unchanged and puts every staged
-    sale behind the high-water date.
+    sale behind the high-water date. With ``resume``, the landing and staging phases that
+    finished in an earlier run with the same load time are not repeated.
     """
     from starloom.jobs.landing import land_all
     from starloom.jobs.staging import STAGING_FLOWS, stage_all_flows
     from starloom.operators.scd import batch_counts
 
+    progress = RefreshProgress(wh, load_time)
+    finished = progress.done() if resume else {}
     out: list[tuple[str, int, int, int]] = []
-    landed = land_all(wh, load_time)
-    out += [(flow, rows, rows, 0) for flow, _, rows in landed]
-    if len(landed) < 6:
-        return out
-    staged = stage_all_flows(wh, load_time)
-    out += [(flow, s + r, s, 0) for flow, s, r in staged]
-    if len(staged) < len(STAGING_FLOWS):
-        return out
+    if "land_shippers" in finished:
+        out += [finished[f"land_{f}"] for f in ("customers", "employees", "order_details", "orders", "products", "shippers")]
+    else:
+        landed = land_all(wh, load_time)
+        out += [(flow, rows, rows, 0) for flow, _, rows in landed]
+        if len(landed) < 6:
+            return out
+        progress.record(out)
+    if "stage_sales" in finished:
+        staged_rows_list = [finished[f] for f in STAGING_FLOWS]
+        out += staged_rows_list
+        staged = [(f, r[2], r[1] - r[2]) for f, r in zip(STAGING_FLOWS, staged_rows_list)]
+    else:
+        staged = stage_all_flows(wh, load_time)
+        rows = [(flow, s + r, s, 0) for flow, s, r in staged]
+        out += rows
+        if len(staged) < len(STAGING_FLOWS):
+            return out
+        progress.record(rows)
     land = FA.Landing.from_warehouse(wh)
     staged_rows = {flow: s for flow, s, _ in staged}
     try:
@@ -222,7 +258,26 @@ def mart_refresh_flows(wh: Warehouse, load_time: dt.datetime) -> list[tuple[str,
     return out
 
 
-def mart_refresh(spark: SparkSession, source: str, load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None) -> DataFrame:
+def mart_refresh(
+    spark: SparkSession, source: str, load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None, resume: bool = False
+) -> DataFrame:
     """Run the whole refresh: landing, staging, dimensions, fact."""
-    rows = mart_refresh_flows(writer(spark, source, root), load_time)
+    rows = mart_refresh_flows(writer(spark, source, root), load_time, resume)
     return spark.createDataFrame(rows, "flow string, rows_in bigint, rows_new bigint, rows_modified bigint")
+
+
+def supplier_sales_by_year(spark: SparkSession, source: str) -> DataFrame:
+    """Net sales and units per supplier version valid at order time and order year.
+
+    Aggregates the fact on its supplier key first, then names each version from the type 2
+    supplier dimension, so a supplier that moved shows its sales under each version."""
+    fact, dims = star_facts(_landing(spark, source))
+    per_key = fact.groupBy((F.col("order_date_key") / 10000).cast("int").alias("year"), "supplier_key").agg(
+        F.count(F.lit(1)).alias("order_lines"),
+        F.sum("order_qty").cast("bigint").alias("units"),
+        F.sum("extended_amount").cast("decimal(29,4)").alias("net_amount"),
+    )
+    versions = dims.suppliers.select("supplier_key", "supplierid_nk", "company_name", "country", "start_date")
+    return per_key.join(versions, "supplier_key").select(
+        "year", "supplierid_nk", "company_name", "country", "start_date", "order_lines", "units", "net_amount"
+    )
