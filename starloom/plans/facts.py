@@ -24,7 +24,7 @@ from starloom.operators.keys import number_rows
 from starloom.operators.versions import current_lines, newest_batch_rows, single_version
 from starloom.plans import dimensions as D
 from starloom.plans.staging import sales_candidates, sales_rejects_from_candidates, staged_sales_from_candidates
-from starloom.sources.landing import batch_ranks, with_batch_rank
+from starloom.sources.landing import batch_ids, batch_ranks, with_batch_rank
 
 #: High-water date before anything is loaded.
 FIRST_HIGH_WATER = dt.date(1900, 1, 1)
@@ -133,11 +133,12 @@ def round_staging(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataF
 
     Returns (staged rows with ``round_rank``, quarantined candidates with ``round_rank``).
     """
-    o = with_batch_rank(orders).withColumn("round_exec", F.col("etl_execution"))
+    order_ids = batch_ids(orders)
+    o = with_batch_rank(orders, order_ids)
     l = with_batch_rank(lines)
     cands = sales_candidates(o.withColumnRenamed("batch_rank", "round_rank"), l.withColumnRenamed("batch_rank", "round_rank"), on=("round_rank",))
-    exec_of = o.select(F.col("batch_rank").alias("round_rank"), "round_exec").distinct()
-    cands = cands.join(F.broadcast(exec_of), "round_rank")
+    exec_of = F.create_map(*[x for i, b in enumerate(order_ids, 1) for x in (F.lit(i), F.lit(b))]) if order_ids else None
+    cands = cands.withColumn("round_exec", exec_of[F.col("round_rank")] if exec_of is not None else F.lit(None).cast("bigint"))
     staged = staged_sales_from_candidates(
         cands, F.lit(None).cast("timestamp_ntz"), F.col("round_exec"), keep=("round_rank",)
     )
@@ -220,6 +221,7 @@ def apply_high_water(resolved: DataFrame, first_high_water: dt.date | F.Column =
     per_round = per_round.select(
         "round_rank", F.greatest(hw0, F.coalesce(F.max("_m").over(before), hw0)).alias("high_water")
     )
+    # one row per landing round: small by construction, so it is broadcast
     out = resolved.join(F.broadcast(per_round), "round_rank")
     status = (
         F.when(F.col("_day") <= F.col("high_water"), "late")
@@ -328,7 +330,7 @@ def full_rebuild(land: Landing, dims: Dimensions | None = None) -> tuple[DataFra
     dims = dims or Dimensions.build(land)
     order_cols = ["customer_id", "employee_id", "ship_via", "order_date"]
     newest = newest_batch_rows(land.orders, "order_id")
-    newest = newest.join(F.broadcast(batch_ranks(land.orders)), "etl_execution")
+    newest = with_batch_rank(newest, batch_ids(land.orders))
     one, conflicted = single_version(newest.select("order_id", "batch_rank", *order_cols), "order_id", ["batch_rank", *order_cols])
     lines = current_lines(land.lines)
     cands = sales_candidates(one, lines).join(one.select("order_id", "batch_rank"), "order_id")

@@ -158,14 +158,15 @@ def batch_ranks(df: DataFrame) -> DataFrame:
 def with_batch_rank(df: DataFrame, ids: list[int] | None = None) -> DataFrame:
     """Add ``batch_rank`` = 1 for the oldest landed batch, 2 for the next, ...
 
-    The rank table has one row per landing run, so it is broadcast into the join.
+    The run ids (one per landing run) come to the driver and become a literal map, so no
+    join on ``etl_execution`` is needed: a join on it would send a whole batch, possibly a
+    third of the table, to one task.
     """
-    if ids is not None:
-        if not ids:
-            return df.withColumn("batch_rank", F.lit(None).cast("int"))
-        mapping = F.create_map(*[x for i, b in enumerate(ids, 1) for x in (F.lit(b), F.lit(i))])
-        return df.withColumn("batch_rank", mapping[F.col("etl_execution")])
-    return df.join(F.broadcast(batch_ranks(df)), "etl_execution", "left")
+    ids = batch_ids(df) if ids is None else ids
+    if not ids:
+        return df.withColumn("batch_rank", F.lit(None).cast("int"))
+    mapping = F.create_map(*[x for i, b in enumerate(ids, 1) for x in (F.lit(b), F.lit(i))])
+    return df.withColumn("batch_rank", mapping[F.col("etl_execution")])
 
 
 def without_stamps(df: DataFrame) -> DataFrame:
