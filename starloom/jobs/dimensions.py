@@ -216,3 +216,35 @@ def customer_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
         .otherwise(changed)
         .alias("changed_columns"),
     )
+
+
+# -- reference SQL (DuckDB dialect) stating what the key and date jobs return --------------------
+NEW_CUSTOMER_KEYS_SQL = """
+WITH newest AS (SELECT * FROM land_customers WHERE etl_execution = (SELECT max(etl_execution) FROM land_customers))
+SELECT customer_id, arg_min(company_name, etl_load) AS company_name FROM newest
+WHERE customer_id NOT IN (SELECT customer_id FROM land_customers
+                          WHERE etl_execution < (SELECT max(etl_execution) FROM land_customers))
+GROUP BY customer_id
+"""
+
+ASSIGN_SURROGATE_KEYS_SQL = """
+WITH older AS (SELECT DISTINCT customer_id FROM land_customers
+               WHERE etl_execution < (SELECT max(etl_execution) FROM land_customers)),
+     fresh AS (SELECT DISTINCT customer_id FROM land_customers
+               WHERE etl_execution = (SELECT max(etl_execution) FROM land_customers)
+                 AND customer_id NOT IN (SELECT customer_id FROM older))
+SELECT customer_id, (SELECT count(*) FROM older) + row_number() OVER (ORDER BY customer_id COLLATE "C") AS customer_key
+FROM fresh
+"""
+
+DIM_DATE_BUILD_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS date FROM range(
+    (SELECT CAST(min(order_date) AS DATE) FROM land_orders),
+    (SELECT CAST(max(order_date) AS DATE) FROM land_orders) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d))
+SELECT CAST(year(date) * 10000 + month(date) * 100 + day(date) AS INTEGER) AS date_key, date,
+       CAST(day(date) AS TINYINT) AS day, CAST(month(date) AS TINYINT) AS month, monthname(date) AS month_name,
+       CAST(quarter(date) AS TINYINT) AS quarter, CAST(year(date) AS SMALLINT) AS year,
+       CAST(weekofyear(date) AS TINYINT) AS week_of_year, dayofweek(date) IN (0, 6) AS is_weekend
+FROM days
+"""

@@ -229,3 +229,16 @@ SELECT *, CASE WHEN quantity >= 100 THEN 'bulk' WHEN discount > 0 THEN 'discount
                WHEN unit_price = 0 THEN 'no_price' ELSE 'regular' END AS branch
 FROM s
 """
+
+RENAME_COUNTRY_VALUES_SQL = """
+SELECT * REPLACE (CASE WHEN lower(rtrim(country)) = 'venquin' THEN 'Venquin Republic' ELSE country END AS country)
+FROM land_customers WHERE etl_execution = (SELECT max(etl_execution) FROM land_customers)
+"""
+
+INSERT_LITERAL_SHIPPERS_SQL = """
+SELECT shipper_id, company_name, phone FROM land_shippers WHERE etl_execution = (SELECT max(etl_execution) FROM land_shippers)
+UNION ALL SELECT 6, 'Lantern Cargo', '(555) 010-2000'
+UNION ALL SELECT 7, 'Bluefin Haulage', NULL
+UNION ALL SELECT 8, 'Pike & Wren Carriers', NULL
+UNION ALL SELECT 9, 'Quay Street Movers', '(555) 010-2099'
+"""

@@ -208,3 +208,13 @@ ORDERS_BY_PARAM_WINDOW_SQL = """
 SELECT order_id, customer_id, order_date, ship_via, freight, etl_execution FROM land_orders
 WHERE order_date >= TIMESTAMP '2020-01-01' AND order_date < TIMESTAMP '2021-01-01' AND ship_via IN (1, 2)
 """
+
+CUSTOMERS_IN_CITY_CI_SQL = """
+SELECT customer_id, city FROM land_customers
+WHERE etl_execution = (SELECT max(etl_execution) FROM land_customers) AND lower(rtrim(city)) = 'kati'
+"""
+
+CUSTOMER_NAME_SEARCH_SQL = """
+SELECT customer_id, company_name FROM land_customers
+WHERE etl_execution = (SELECT max(etl_execution) FROM land_customers) AND company_name ILIKE '%pantry%'
+"""

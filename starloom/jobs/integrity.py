@@ -91,3 +91,57 @@ WITH g AS (SELECT etl_execution, order_id, product_id, quantity, unit_price, dis
 SELECT etl_execution, order_id, product_id, quantity, unit_price, discount, bad_quantity, bad_price, bad_discount, rows
 FROM f WHERE bad_quantity OR bad_price OR bad_discount
 """
+
+CUSTOMER_CONFORM_VIOLATIONS_SQL = """
+WITH long AS (
+  SELECT etl_execution, customer_id, column_name, value, length(value) AS length, width FROM (
+    SELECT etl_execution, customer_id, 'customer_id' AS column_name, customer_id AS value, 5 AS width FROM land_customers
+    UNION ALL SELECT etl_execution, customer_id, 'company_name', company_name, 40 FROM land_customers
+    UNION ALL SELECT etl_execution, customer_id, 'contact_name', contact_name, 40 FROM land_customers
+    UNION ALL SELECT etl_execution, customer_id, 'contact_title', contact_title, 40 FROM land_customers
+    UNION ALL SELECT etl_execution, customer_id, 'address', address, 60 FROM land_customers
+    UNION ALL SELECT etl_execution, customer_id, 'city', city, 15 FROM land_customers
+    UNION ALL SELECT etl_execution, customer_id, 'region', region, 15 FROM land_customers
+    UNION ALL SELECT etl_execution, customer_id, 'country', country, 15 FROM land_customers
+    UNION ALL SELECT etl_execution, customer_id, 'postal_code', postal_code, 10 FROM land_customers)
+  WHERE value IS NOT NULL AND length(value) > width)
+SELECT etl_execution, customer_id, column_name, value, CAST(any_value(length) AS INTEGER) AS length,
+       CAST(any_value(width) AS INTEGER) AS width, count(*) AS rows
+FROM long GROUP BY etl_execution, customer_id, column_name, value
+"""
+
+LANDED_KEY_VIOLATIONS_SQL = """
+SELECT 'land_customers' AS table_name, etl_execution, customer_id AS key_value, count(*) AS copies,
+       count(DISTINCT (customer_id, company_name, contact_name, contact_title, address, city, region, postal_code, country, phone, fax)) AS versions
+FROM land_customers GROUP BY etl_execution, customer_id HAVING count(*) > 1
+UNION ALL
+SELECT 'land_shippers', etl_execution, CAST(shipper_id AS VARCHAR), count(*), count(DISTINCT (shipper_id, company_name, phone))
+FROM land_shippers GROUP BY etl_execution, shipper_id HAVING count(*) > 1
+UNION ALL
+SELECT 'land_categories', etl_execution, CAST(category_id AS VARCHAR), count(*), count(DISTINCT (category_id, category_name, description))
+FROM land_categories GROUP BY etl_execution, category_id HAVING count(*) > 1
+UNION ALL
+SELECT 'land_orders', etl_execution, CAST(order_id AS VARCHAR), count(*),
+       count(DISTINCT (order_id, customer_id, employee_id, order_date, required_date, shipped_date, ship_via, freight, ship_name,
+                       ship_address, ship_city, ship_region, ship_postal_code, ship_country))
+FROM land_orders GROUP BY etl_execution, order_id HAVING count(*) > 1
+UNION ALL
+SELECT 'land_order_details', etl_execution, concat(order_id, '|', product_id), count(*),
+       count(DISTINCT (order_id, product_id, unit_price, quantity, discount))
+FROM land_order_details GROUP BY etl_execution, order_id, product_id HAVING count(*) > 1
+UNION ALL
+SELECT 'land_products', etl_execution, CAST(product_id AS VARCHAR), count(*),
+       count(DISTINCT (product_id, product_name, supplier_id, category_id, quantity_per_unit, unit_price, units_in_stock,
+                       units_on_order, reorder_level, discontinued))
+FROM land_products GROUP BY etl_execution, product_id HAVING count(*) > 1
+UNION ALL
+SELECT 'land_suppliers', etl_execution, CAST(supplier_id AS VARCHAR), count(*),
+       count(DISTINCT (supplier_id, company_name, contact_name, contact_title, address, city, region, postal_code, country, phone,
+                       fax, home_page))
+FROM land_suppliers GROUP BY etl_execution, supplier_id HAVING count(*) > 1
+UNION ALL
+SELECT 'land_employees', etl_execution, CAST(employee_id AS VARCHAR), count(*),
+       count(DISTINCT (employee_id, last_name, first_name, title, title_of_courtesy, birth_date, hire_date, address, city, region,
+                       postal_code, country, home_phone, extension, photo, notes, reports_to, photo_path))
+FROM land_employees GROUP BY etl_execution, employee_id HAVING count(*) > 1
+"""

@@ -112,3 +112,51 @@ def create_empty_like(spark: SparkSession, source: str, root: str | None = None)
     path = wh.path("tables", "stage_sales_empty")
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+# -- reference SQL (DuckDB dialect): staging with the default staging time and the next run id ----
+STAGE_STAMPS_SQL = "TIMESTAMP '2026-01-02 03:00:00' AS etl_load, (SELECT max(run_id) + 1 FROM etl_runs) AS etl_execution"
+
+STAGE_CUSTOMERS_SQL = f"""
+SELECT rpad(substr(customer_id, 1, 5), 5, ' ') AS customer_code, substr(contact_name, 1, 40) AS contact_name,
+       substr(company_name, 1, 40) AS company_name, substr(contact_title, 1, 40) AS contact_title,
+       substr(address, 1, 60) AS address, substr(city, 1, 15) AS city, substr(coalesce(region, 'SR'), 1, 15) AS region,
+       substr(country, 1, 15) AS country, substr(postal_code, 1, 10) AS postal_code, {STAGE_STAMPS_SQL}
+FROM land_customers WHERE etl_execution = (SELECT max(etl_execution) FROM land_customers)
+"""
+
+STAGE_EMPLOYEES_SQL = f"""
+SELECT employee_id, substr(last_name, 1, 40) AS last_name, substr(first_name, 1, 20) AS first_name,
+       concat(coalesce(substr(first_name, 1, 20), ''), ' ', coalesce(substr(last_name, 1, 40), '')) AS full_name,
+       substr(address, 1, 120) AS address, substr(city, 1, 15) AS city, substr(coalesce(region, 'SR'), 1, 15) AS region,
+       substr(country, 1, 15) AS country, substr(postal_code, 1, 10) AS postal_code, {STAGE_STAMPS_SQL}
+FROM land_employees WHERE etl_execution = (SELECT max(etl_execution) FROM land_employees)
+"""
+
+STAGE_SHIPPERS_SQL = f"""
+SELECT shipper_id, company_name, {STAGE_STAMPS_SQL}
+FROM land_shippers WHERE etl_execution = (SELECT max(etl_execution) FROM land_shippers)
+"""
+
+STAGE_SALES_SQL = f"""
+WITH o AS (SELECT * FROM land_orders WHERE etl_execution = (SELECT max(etl_execution) FROM land_orders)),
+     l AS (SELECT * FROM land_order_details WHERE etl_execution = (SELECT max(etl_execution) FROM land_order_details))
+SELECT rpad(substr(o.customer_id, 1, 5), 5, ' ') AS customer_code, o.employee_id, l.product_id, o.ship_via AS shipper_id,
+       o.order_date, o.order_id, CAST(l.quantity AS INTEGER) AS quantity,
+       CAST(round(l.unit_price, 2) AS DECIMAL(15,2)) AS unit_price, CAST(l.discount AS DECIMAL(5,4)) AS discount,
+       CAST(round(CAST(l.quantity AS DECIMAL(5,0)) * l.unit_price * (1 - CAST(l.discount AS DECIMAL(5,4))), 2) AS DECIMAL(15,2))
+         AS net_amount,
+       {STAGE_STAMPS_SQL}
+FROM o JOIN l USING (order_id)
+WHERE o.customer_id IS NOT NULL AND o.employee_id IS NOT NULL AND o.ship_via IS NOT NULL AND o.order_date IS NOT NULL
+"""
+
+STAGE_SALES_REJECTS_SQL = """
+WITH o AS (SELECT * FROM land_orders WHERE etl_execution = (SELECT max(etl_execution) FROM land_orders)),
+     l AS (SELECT * FROM land_order_details WHERE etl_execution = (SELECT max(etl_execution) FROM land_order_details))
+SELECT o.order_id, l.product_id, l.quantity,
+       concat_ws(',', CASE WHEN o.customer_id IS NULL THEN 'customer_id' END, CASE WHEN o.employee_id IS NULL THEN 'employee_id' END,
+                 CASE WHEN o.ship_via IS NULL THEN 'ship_via' END, CASE WHEN o.order_date IS NULL THEN 'order_date' END) AS reason
+FROM o JOIN l USING (order_id)
+WHERE o.customer_id IS NULL OR o.employee_id IS NULL OR o.ship_via IS NULL OR o.order_date IS NULL
+"""

@@ -53,3 +53,15 @@ def current_customers_view(spark: SparkSession, source: str, view: str = "curren
         "FROM land_customers WHERE etl_execution = (SELECT max(etl_execution) FROM land_customers)"
     )
     return spark.table(view)
+
+
+# -- reference SQL (DuckDB dialect) -----------------------------------------------------------------
+SNAPSHOT_TABLE_AS_SQL = """
+SELECT customer_id, company_name, city, country FROM land_customers
+WHERE etl_execution = (SELECT max(etl_execution) FROM land_customers) AND country = 'Nyhal'
+"""
+
+CURRENT_CUSTOMERS_VIEW_SQL = """
+SELECT customer_id, company_name, city, country, coalesce(region, 'SR') AS region FROM land_customers
+WHERE etl_execution = (SELECT max(etl_execution) FROM land_customers)
+"""

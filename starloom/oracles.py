@@ -5,7 +5,8 @@ from __future__ import annotations
 
 
 def oracle_queries() -> dict[str, str]:
-    from starloom.jobs import dml, functions, integrity, landing, reports
+    from starloom.jobs import dimensions, dml, functions, integrity, landing, reports, staging, tables
+    from starloom.streaming import sales
 
     return {
         "employee_sales_by_year": reports.EMPLOYEE_SALES_BY_YEAR_SQL,
@@ -34,4 +35,27 @@ def oracle_queries() -> dict[str, str]:
         "order_line_check_violations": integrity.ORDER_LINE_CHECK_VIOLATIONS_SQL,
         "latest_run_per_flow": landing.LATEST_RUN_PER_FLOW_SQL,
         "batch_lineage": landing.BATCH_LINEAGE_SQL,
+        "landed_row_counts_by_batch": landing.LANDED_ROW_COUNTS_BY_BATCH_SQL,
+        "land_customers": landing.LAND_CUSTOMERS_SQL,
+        "land_employees": landing.LAND_EMPLOYEES_SQL,
+        "land_orders": landing.LAND_ORDERS_SQL,
+        "land_order_details": landing.LAND_ORDER_DETAILS_SQL,
+        "land_shippers": landing.LAND_SHIPPERS_SQL,
+        "stage_customers": staging.STAGE_CUSTOMERS_SQL,
+        "stage_employees": staging.STAGE_EMPLOYEES_SQL,
+        "stage_shippers": staging.STAGE_SHIPPERS_SQL,
+        "stage_sales": staging.STAGE_SALES_SQL,
+        "stage_sales_rejects": staging.STAGE_SALES_REJECTS_SQL,
+        "customer_conform_violations": integrity.CUSTOMER_CONFORM_VIOLATIONS_SQL,
+        "landed_key_violations": integrity.LANDED_KEY_VIOLATIONS_SQL,
+        "new_customer_keys": dimensions.NEW_CUSTOMER_KEYS_SQL,
+        "assign_surrogate_keys": dimensions.ASSIGN_SURROGATE_KEYS_SQL,
+        "dim_date_build": dimensions.DIM_DATE_BUILD_SQL,
+        "customers_in_city_ci": functions.CUSTOMERS_IN_CITY_CI_SQL,
+        "customer_name_search": functions.CUSTOMER_NAME_SEARCH_SQL,
+        "rename_country_values": dml.RENAME_COUNTRY_VALUES_SQL,
+        "insert_literal_shippers": dml.INSERT_LITERAL_SHIPPERS_SQL,
+        "snapshot_table_as": tables.SNAPSHOT_TABLE_AS_SQL,
+        "current_customers_view": tables.CURRENT_CUSTOMERS_VIEW_SQL,
+        "stream_daily_sales_totals": sales.DAILY_SALES_TOTALS_SQL,
     }

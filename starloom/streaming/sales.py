@@ -143,3 +143,18 @@ def run_fact_stream(
 def _exists(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
+def _daily_totals_sql() -> str:
+    from starloom.jobs.reports import CURRENT_LINES_SQL
+
+    return f"""
+WITH {CURRENT_LINES_SQL}
+SELECT CAST(o.order_date AS DATE) AS order_date, count(DISTINCT a.order_id) AS orders, count(*) AS lines,
+       CAST(sum(a.amount) AS DECIMAL(38,8)) AS net_amount
+FROM amounts a JOIN cur_orders o USING (order_id) WHERE o.order_date IS NOT NULL GROUP BY 1
+"""
+
+
+#: Daily totals over current lines: what the stream converges to.
+DAILY_SALES_TOTALS_SQL = _daily_totals_sql()
