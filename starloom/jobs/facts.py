@@ -159,6 +159,42 @@ def sales_by_geography_history(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def load_new_rounds(wh: Warehouse, land: FA.Landing, dims: FA.Dimensions) -> tuple[int, int]:
+    """Append the landing rounds the fact does not hold yet; return (staged, loaded) of the
+    newest round.
+
+    The rounds already loaded are listed in the round log, the high-water date and the
+    largest key come from the fact itself, so a run only evaluates new rounds instead of the
+    whole history.
+    """
+    from starloom.session import path_exists
+
+    spark = wh.spark
+    fact_path, rounds_path = wh.path("facts", "fact_sales"), wh.path("logs", "fact_sales_rounds")
+    from_round, high_water, top_key, mode = 1, FA.FIRST_HIGH_WATER, 0, "overwrite"
+    if path_exists(spark, fact_path) and path_exists(spark, rounds_path):
+        from_round = spark.read.parquet(rounds_path).count() + 1
+        row = spark.read.parquet(fact_path).agg(F.max("order_date_key").alias("d"), F.max("fact_sales_key").alias("k")).first()
+        if row["d"] is not None:
+            high_water = dt.date(row["d"] // 10000, row["d"] // 100 % 100, row["d"] % 100)
+            top_key = row["k"]
+        mode = "append"
+    load = FA.incremental_load(land, dims, from_round=from_round, first_high_water=high_water)
+    evaluated = load.evaluated.persist()
+    try:
+        load = FA.IncrementalLoad(evaluated, load.quarantined)
+        accounting = load.accounting().collect()
+        if not accounting:
+            return 0, 0
+        newest = max(accounting, key=lambda r: r["etl_execution"])
+        write_fact(wh, load.fact(top_key).drop("round_rank"), mode=mode)
+        load.rejects().write.mode(mode).parquet(wh.path("facts", "fact_sales_rejects"))
+        spark.createDataFrame(accounting).write.mode(mode).parquet(rounds_path)
+        return newest["staged"], newest["loaded"]
+    finally:
+        evaluated.unpersist()
+
+
 class RefreshProgress:
     """Completed flows of one refresh, kept as small marker tables under the warehouse root so
     a rerun with ``resume=True`` and the same load time skips what already finished."""
@@ -242,16 +278,7 @@ def mart_refresh_flows(wh: Warehouse, load_time: dt.datetime, resume: bool = Fal
             return out
         out.append((name, staged_rows.get(stage_flow, 0), new, modified))
     try:
-        load = FA.incremental_load(land, dims)
-        evaluated = load.evaluated.persist()
-        load = FA.IncrementalLoad(evaluated, load.quarantined)
-        last = evaluated.agg(F.max("round_rank")).first()[0]
-        per_round = evaluated.where(F.col("round_rank") == last).agg(
-            F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("status") == "loaded", 1)).alias("loaded")
-        ).first()
-        rows_in, appended = per_round["n"], per_round["loaded"]
-        write_fact(wh, load.fact().drop("round_rank"), mode="overwrite")
-        evaluated.unpersist()
+        rows_in, appended = load_new_rounds(wh, land, dims)
     except Exception:
         return out
     out.append(("fact_sales", rows_in, appended, 0))
