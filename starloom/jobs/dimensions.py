@@ -55,7 +55,19 @@ def dim_customer_scd2(spark: SparkSession, source: str, root: str | None = None)
     wh = writer(spark, source, root)
     landed = wh.landing("land_customers")
     replay = D.customer_replay(landed)
-    return _replay_job(wh, "dim_customer", D.dim_customer(landed), replay.changes, replay.conflicts, D.customer_change_log(landed))
+    replay.changes = replay.changes.persist()
+    history = D.key_versions(
+        D.versions_from_changes(replay.changes, "customerid_nk", D.CUSTOMER_TYPE1 + D.CUSTOMER_TYPE2), "customerid_nk", "customer_key"
+    )
+    # versions with the batches that opened and closed them: the dimension as of any batch
+    history.write.mode("overwrite").parquet(wh.path("dimensions", "dim_customer_history"))
+    dim = wh.spark.read.parquet(wh.path("dimensions", "dim_customer_history"))
+    dim = dim.withColumn("is_current", F.col("end_date").isNull()).select(*D.CUSTOMER_DIM_COLUMNS)
+    log = replay.changes.where(F.col("change").isin("type1", "type2")).select(
+        "customerid_nk", "etl_execution", F.col("change").alias("change_type"), *D.CUSTOMER_TYPE1[:4],
+        "city", "region", "postal_code", "country", F.col("run_date").alias("changed_on"),
+    )
+    return _replay_job(wh, "dim_customer", dim, replay.changes, replay.conflicts, log)
 
 
 def dim_supplier_scd2(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
