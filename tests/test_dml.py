@@ -79,3 +79,43 @@ def test_conditional_split_takes_the_first_true_branch(spark):
     df = spark.createDataFrame([(150, 0.1), (5, 0.2), (5, None), (5, 0.0)], "q int, d double")
     out = conditional_split(df, [("bulk", F.col("q") >= 100), ("disc", F.col("d") > 0)], "regular")
     assert [r["branch"] for r in out.collect()] == ["bulk", "disc", "regular", "regular"]
+
+
+def test_insert_defaults_apply_only_to_omitted_columns(spark, clients):
+    rows = spark.createDataFrame([(8, "Ivo", None)], "id int, name string, city string")
+    out = dml.insert_rows(clients, rows, defaults={"age": 18, "city": "Lima"}).where("id = 8").first()
+    assert (out["age"], out["city"]) == (18, None)
+
+
+def test_null_safe_left_join_matches_null_keys(spark):
+    left = spark.createDataFrame([(1, "a"), (None, "b"), (3, "c")], "k int, v string")
+    right = spark.createDataFrame([(1, "x"), (None, "y")], "k int, w string")
+    got = sorted((r["v"], r["w"]) for r in dml.left_join_null_safe(left, right, ["k"]).collect())
+    assert got == [("a", "x"), ("b", "y"), ("c", None)]
+
+
+def test_provisioning_is_idempotent(spark, tmp_path):
+    from starloom.sources.catalog import provision_layers
+
+    root = str(tmp_path / "mart")
+    spark.range(3).write.parquet(f"{root}/staging/stage_sales")
+    assert provision_layers(spark, root) == ["staging.stage_sales"]
+    assert provision_layers(spark, root) == ["staging.stage_sales"]
+    assert spark.table("staging.stage_sales").count() == 3
+    provision_layers(spark, root, drop=True)
+    assert not spark.catalog.databaseExists("staging")
+
+
+def test_integrity_helpers(spark):
+    from starloom.operators import integrity
+
+    # made-up order lines: a NULL key, a repeated key and a line naming no order
+    lines = spark.createDataFrame([(1, 10), (1, 10), (2, None), (9, 11)], "order_id int, product_id int")
+    orders = spark.createDataFrame([(1,), (2,)], "order_id int")
+    assert integrity.missing_required(lines, ["product_id"]).count() == 1
+    assert [tuple(r) for r in integrity.repeated_keys(lines, ["order_id", "product_id"]).collect()] == [(1, 10, 2)]
+    assert [r["order_id"] for r in integrity.orphans(lines, "order_id", orders, "order_id").collect()] == [9]
+    widths = integrity.overlong_values(
+        spark.createDataFrame([("ABCDEFG", "x")], "code string, name string"), {"code": 5, "name": 3}, []
+    ).collect()
+    assert [(r["column_name"], r["length"], r["width"]) for r in widths] == [("code", 7, 5)]
