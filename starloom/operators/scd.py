@@ -135,3 +135,76 @@ def batch_counts(changes: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("change") == "new", 1).otherwise(0)).cast("bigint").alias("new"),
         F.sum(F.when(F.col("change").isin("type1", "type2"), 1).otherwise(0)).cast("bigint").alias("modified"),
     )
+
+
+def merge_batch(
+    history: DataFrame,
+    staged: DataFrame,
+    key: str,
+    type1: list[str],
+    type2: list[str],
+    key_name: str,
+    exec_id: int,
+    run_date,
+    batch_rank: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Apply one newly landed batch to a dimension history: (next history, classified batch).
+
+    ``history`` has the versions as :func:`versions_from_changes` and :func:`key_versions`
+    build them (open versions have a NULL ``end_date``); ``staged`` holds the batch's staged
+    rows. Only the batch and the open versions are joined, so a run costs the size of the
+    batch plus the open versions, not the landed history. The result equals replaying all
+    batches at once.
+    """
+    cols = list(type2) + list(type1)
+    clean, _ = single_version(staged, key, cols)
+    open_v = history.where(F.col("end_date").isNull())
+    closed = history.where(F.col("end_date").isNotNull())
+    prev = open_v.select(key, *[F.col(c).alias(f"_o_{c}") for c in cols], F.lit(True).alias("_has"))
+    j = clean.join(prev, key, "left")
+    geo_same = F.lit(True)
+    for c in type2:
+        geo_same = geo_same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    rest_same = F.lit(True)
+    for c in type1:
+        rest_same = rest_same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    change = (
+        F.when(F.col("_has").isNull(), "new")
+        .when(~geo_same, "type2")
+        .when(~rest_same, "type1")
+        .otherwise("unchanged")
+    )
+    classified = j.withColumn("change", change).select(
+        key, *cols, "change",
+        F.lit(exec_id).cast("bigint").alias("etl_execution"),
+        F.lit(run_date).alias("run_date"),
+        F.lit(batch_rank).alias("batch_rank"),
+    )
+    touched = classified.where(F.col("change").isin("type1", "type2")).select(key, "change", *[F.col(c).alias(f"_n_{c}") for c in cols])
+    o = open_v.join(touched, key, "left")
+    is2 = F.col("change") == "type2"
+    is1 = F.col("change") == "type1"
+    kept_open = o.select(
+        *[
+            F.when(is1, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) if c in cols
+            else F.when(is2, F.lit(run_date)).otherwise(F.col(c)).alias(c) if c == "end_date"
+            else F.when(is2, F.lit(exec_id).cast("bigint")).otherwise(F.col(c)).alias(c) if c == "close_exec"
+            else F.when(is2, F.lit(batch_rank)).otherwise(F.col(c)).alias(c) if c == "close_rank"
+            else F.col(c)
+            for c in history.columns
+        ]
+    )
+    opened = classified.where(F.col("change").isin("new", "type2")).select(
+        key,
+        *cols,
+        F.when(F.col("change") == "new", F.lit(INITIAL_START)).otherwise(F.lit(run_date)).alias("start_date"),
+        F.lit(None).cast("date").alias("end_date"),
+        F.lit(exec_id).cast("bigint").alias("open_exec"),
+        F.lit(batch_rank).alias("open_rank"),
+        F.lit(None).cast("bigint").alias("close_exec"),
+        F.lit(None).cast("int").alias("close_rank"),
+    )
+    top = history.agg(F.coalesce(F.max(key_name), F.lit(0))).first()[0]
+    keyed = number_rows(opened, [key], name=key_name, start=int(top))
+    nxt = closed.unionByName(kept_open.select(*history.columns)).unionByName(keyed.select(*history.columns))
+    return nxt, classified
