@@ -11,7 +11,7 @@ from starloom.jobs.common import DEFAULT_LOAD_TIME, latest, reader, writer
 from starloom.plans import dimensions as D
 from starloom.plans import facts as FA
 from starloom.plans.staging import stage_sales
-from starloom.sources.landing import Warehouse
+from starloom.sources.landing import Warehouse, with_batch_rank
 
 
 def _landing(spark: SparkSession, source: str) -> FA.Landing:
@@ -195,6 +195,104 @@ def load_new_rounds(wh: Warehouse, land: FA.Landing, dims: FA.Dimensions) -> tup
         evaluated.unpersist()
 
 
+#: Maintained dimensions: (natural key, surrogate key, type 1 columns, type 2 columns).
+DIMENSION_SPECS = {
+    "dim_customer": ("customerid_nk", "customer_key", D.CUSTOMER_TYPE1, D.CUSTOMER_TYPE2),
+    "dim_supplier": ("supplierid_nk", "supplier_key", [], D.SUPPLIER_TRACKED),
+    "dim_product": ("productid_nk", "product_key", D.PRODUCT_TRACKED, []),
+    "dim_employee": ("employeeid_nk", "employee_key", D.EMPLOYEE_TRACKED, []),
+    "dim_shipper": ("shipperid_nk", "shipper_key", ["company_name"], []),
+}
+
+
+def _dimension_inputs(land: FA.Landing) -> dict:
+    """Per dimension: (staged rows with etl_execution, batch table)."""
+    products = land.products.select("etl_execution", "etl_load")
+    if land.flat_products is not None:
+        products = products.unionByName(land.flat_products.select("etl_execution", "etl_load"))
+    shippers = land.shippers.select(F.col("shipper_id").alias("shipperid_nk"), "company_name", "etl_execution")
+    return {
+        "dim_customer": (D.customer_dim_rows(land.customers), D.batch_info(land.customers)),
+        "dim_supplier": (D.supplier_dim_rows(land.suppliers), D.batch_info(land.suppliers)),
+        "dim_product": (D.product_rows(land.products, land.categories, land.suppliers, land.flat_products), D.batch_info(products)),
+        "dim_employee": (D.employee_rows(land.employees), D.batch_info(land.employees)),
+        "dim_shipper": (shippers, D.batch_info(land.shippers)),
+    }
+
+
+def maintained_dimensions(wh: Warehouse, land: FA.Landing) -> tuple[FA.Dimensions, dict]:
+    """Bring every dimension up to date and write it; return the dimensions for the fact load
+    and, per dimension, (new keys, applied changes) of the newest batch.
+
+    A dimension whose history was saved by an earlier run gets only the batches it has not
+    applied yet, each merged against the open versions (cost: batch plus open versions).
+    The first run, or a batch landing out of order, replays the whole history instead.
+    """
+    from starloom.operators.scd import batch_counts, classify_changes, key_versions, merge_batch, versions_from_changes
+    from starloom.session import materialize_table, path_exists
+
+    spark = wh.spark
+    inputs = _dimension_inputs(land)
+    histories, counts = {}, {}
+    for name, (nk, key_name, type1, type2) in DIMENSION_SPECS.items():
+        rows, info_df = inputs[name]
+        info = {r["etl_execution"]: r for r in info_df.collect()}
+        hist_path, applied_path = wh.path("dimensions", f"{name}_history"), wh.path("logs", f"{name}_applied")
+        applied = []
+        if path_exists(spark, hist_path) and path_exists(spark, applied_path):
+            applied = sorted(r[0] for r in spark.read.parquet(applied_path).collect())
+        pending = sorted(b for b in info if b not in set(applied))
+        cols = list(type2) + list(type1)
+        if applied and all(b > applied[-1] for b in pending):
+            history = spark.read.parquet(hist_path)
+            for b in pending:
+                staged = rows.where(F.col("etl_execution") == b).drop("etl_execution")
+                history, classified = merge_batch(
+                    history, staged, nk, type1, type2, key_name, b, info[b]["run_date"], info[b]["batch_rank"]
+                )
+                history = materialize_table(history, f"{name}-merge")
+                c = batch_counts(classified).first()
+                counts[name] = (c["new"], c["modified"]) if c else (0, 0)
+        else:
+            changes, _ = classify_changes(rows, nk, type1, type2, info_df)
+            changes = changes.persist()
+            history = key_versions(versions_from_changes(changes, nk, cols), nk, key_name)
+            top = max(info) if info else None
+            c = batch_counts(changes.where(F.col("etl_execution") == top)).first() if top is not None else None
+            counts[name] = (c["new"], c["modified"]) if c else (0, 0)
+            pending = sorted(info)
+            applied = []
+        history.write.mode("overwrite").parquet(hist_path + "_next")
+        history = spark.read.parquet(hist_path + "_next")
+        spark.read.parquet(hist_path + "_next").write.mode("overwrite").parquet(hist_path)
+        spark.createDataFrame([(b,) for b in applied + pending], "etl_execution bigint").write.mode("overwrite").parquet(applied_path)
+        histories[name] = spark.read.parquet(hist_path)
+    current = {
+        "dim_customer": histories["dim_customer"].withColumn("is_current", F.col("end_date").isNull()).select(*D.CUSTOMER_DIM_COLUMNS),
+        "dim_supplier": histories["dim_supplier"].withColumn("is_current", F.col("end_date").isNull()).select(
+            "supplier_key", "supplierid_nk", *D.SUPPLIER_TRACKED, "start_date", "end_date", "is_current"
+        ),
+        "dim_product": histories["dim_product"].select("product_key", "productid_nk", *D.PRODUCT_TRACKED),
+        "dim_employee": histories["dim_employee"].select("employee_key", "employeeid_nk", *D.EMPLOYEE_TRACKED),
+        "dim_shipper": histories["dim_shipper"].select("shipper_key", "shipperid_nk", "company_name"),
+    }
+    for name, df in current.items():
+        df.write.mode("overwrite").parquet(wh.path("dimensions", name))
+    product_supplier_rows = with_batch_rank(land.products).select("batch_rank", "product_id", "supplier_id")
+    from starloom.operators.versions import single_version
+
+    ps, _ = single_version(product_supplier_rows.dropDuplicates(), ["batch_rank", "product_id"], ["supplier_id"])
+    dims = FA.Dimensions(
+        customers=histories["dim_customer"],
+        suppliers=histories["dim_supplier"],
+        products=histories["dim_product"],
+        employees=histories["dim_employee"],
+        shippers=histories["dim_shipper"],
+        product_suppliers=ps,
+    )
+    return dims, counts
+
+
 class RefreshProgress:
     """Completed flows of one refresh, kept as small marker tables under the warehouse root so
     a rerun with ``resume=True`` and the same load time skips what already finished."""
@@ -255,27 +353,16 @@ def mart_refresh_flows(wh: Warehouse, load_time: dt.datetime, resume: bool = Fal
     land = FA.Landing.from_warehouse(wh)
     staged_rows = {flow: s for flow, s, _ in staged}
     try:
-        dims = FA.Dimensions.build(land)
+        dims, counts = maintained_dimensions(wh, land)
     except Exception:
         return out
-
-    def last_batch_counts(changes: DataFrame) -> tuple[int, int]:
-        top = changes.agg(F.max("etl_execution")).first()[0]
-        row = batch_counts(changes.where(F.col("etl_execution") == top)).first()
-        return (row["new"], row["modified"]) if row else (0, 0)
-
-    steps = [
-        ("dim_customer", "stage_customers", dims.customers.withColumn("is_current", F.col("end_date").isNull()).select(*D.CUSTOMER_DIM_COLUMNS)),
-        ("dim_employee", "stage_employees", dims.employees.select("employee_key", "employeeid_nk", *D.EMPLOYEE_TRACKED)),
-        ("dim_product", "stage_products", dims.products.select("product_key", "productid_nk", *D.PRODUCT_TRACKED)),
-        ("dim_shipper", "stage_shippers", dims.shippers.select("shipper_key", "shipperid_nk", "company_name")),
-    ]
-    for name, stage_flow, dim in steps:
-        try:
-            new, modified = last_batch_counts(dims.replays[name].changes)
-            dim.write.mode("overwrite").parquet(wh.path("dimensions", name))
-        except Exception:
-            return out
+    for name, stage_flow in (
+        ("dim_customer", "stage_customers"),
+        ("dim_employee", "stage_employees"),
+        ("dim_product", "stage_products"),
+        ("dim_shipper", "stage_shippers"),
+    ):
+        new, modified = counts.get(name, (0, 0))
         out.append((name, staged_rows.get(stage_flow, 0), new, modified))
     try:
         rows_in, appended = load_new_rounds(wh, land, dims)
