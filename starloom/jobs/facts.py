@@ -262,10 +262,12 @@ def maintained_dimensions(wh: Warehouse, land: FA.Landing) -> tuple[FA.Dimension
             counts[name] = (c["new"], c["modified"]) if c else (0, 0)
             pending = sorted(info)
             applied = []
-        history.write.mode("overwrite").parquet(hist_path + "_next")
-        history = spark.read.parquet(hist_path + "_next")
-        spark.read.parquet(hist_path + "_next").write.mode("overwrite").parquet(hist_path)
-        spark.createDataFrame([(b,) for b in applied + pending], "etl_execution bigint").write.mode("overwrite").parquet(applied_path)
+        if pending:
+            # a merged history reads a materialised copy, never the path it replaces
+            history.write.mode("overwrite").parquet(hist_path)
+            spark.createDataFrame([(x,) for x in applied + pending], "etl_execution bigint").write.mode("overwrite").parquet(
+                applied_path
+            )
         histories[name] = spark.read.parquet(hist_path)
     current = {
         "dim_customer": histories["dim_customer"].withColumn("is_current", F.col("end_date").isNull()).select(*D.CUSTOMER_DIM_COLUMNS),
