@@ -32,4 +32,5 @@ def latest(wh: Warehouse, table: str) -> DataFrame:
 
 
 def lit_ts(value: dt.datetime) -> F.Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A timestamp_ntz literal that does not depend on any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -52,7 +52,12 @@ SALES_REQUIRED = ["customer_id", "employee_id", "ship_via", "order_date"]
 def _stamps(load_time, run_id) -> list:
     """Stamp columns: a literal load time and run id, or column expressions over the input
     (pass ``F.col("etl_load"), F.col("etl_execution")`` to keep the landed stamps)."""
-    load = F.lit(load_time).cast("timestamp_ntz") if isinstance(load_time, (dt.datetime, dt.date)) else load_time
+    if isinstance(load_time, dt.datetime):
+        load = F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz")
+    elif isinstance(load_time, dt.date):
+        load = F.lit(load_time.isoformat()).cast("timestamp_ntz")
+    else:
+        load = load_time
     run = F.lit(run_id).cast("bigint") if isinstance(run_id, int) else run_id
     return [load.alias("etl_load"), run.cast("bigint").alias("etl_execution")]
 
