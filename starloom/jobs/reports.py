@@ -94,7 +94,7 @@ def customer_first_last_order(spark: SparkSession, source: str) -> DataFrame:
 def top_products_by_revenue(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest net sales over current lines.
 
-    ``orderBy().limit(n)`` plans as a per-task top-n merged on the driver, so only ``n``
+    ``orderBy().limit(n)`` plans as a per-task top-n merged on the Spark driver, so only ``n``
     rows per task move; the position is numbered over those ``n`` rows.
     """
     wh = reader(spark, source)

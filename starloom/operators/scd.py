@@ -37,7 +37,7 @@ def classify_changes(
     once; a key with differing rows in a batch is skipped for that batch and reported in the
     second result. ``change`` is 'new', 'type2', 'type1' or 'unchanged'.
 
-    The batch table (one row per landing run) is brought to the driver and applied as
+    The batch table (one row per landing run) is brought to the Spark driver and applied as
     literal maps, so no join on the batch id (a heavily repeated key) is needed.
     """
     cols = list(type2) + list(type1)

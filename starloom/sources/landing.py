@@ -117,7 +117,7 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
 def batch_ids(df: DataFrame) -> list[int]:
     """Distinct landed batch ids of a landing table, ascending.
 
-    One value per landing run reaches the driver; on a partitioned table this reads
+    One value per landing run reaches the Spark driver; on a partitioned table this reads
     partition values only.
     """
     rows = df.select("etl_execution").distinct().collect()
@@ -158,7 +158,7 @@ def batch_ranks(df: DataFrame) -> DataFrame:
 def with_batch_rank(df: DataFrame, ids: list[int] | None = None) -> DataFrame:
     """Add ``batch_rank`` = 1 for the oldest landed batch, 2 for the next, ...
 
-    The run ids (one per landing run) come to the driver and become a literal map, so no
+    The run ids (one per landing run) come to the Spark driver and become a literal map, so no
     join on ``etl_execution`` is needed: a join on it would send a whole batch, possibly a
     third of the table, to one task.
     """
