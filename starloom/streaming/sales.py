@@ -1,9 +1,10 @@
-"""Daily sales totals and the sales fact, kept current from the order and line landing streams.
+"""The sales fact kept current from the order and line landing streams, and the batch form of
+the daily totals that :mod:`starloom.streaming.daily_totals` maintains incrementally.
 
 Both streams are read as one union (a tag says which table a row came from). Every micro-batch
 first appends its rows to an arrival table (rewritten per batch id, so a replayed batch is
-idempotent), then recomputes the results from everything arrived so far with the batch plans.
-The final state therefore equals the batch result however the streams were cut or restarted.
+idempotent), then reloads the fact rounds it touched. The final state therefore equals the batch
+result however the streams were cut or restarted.
 """
 
 from __future__ import annotations
@@ -57,32 +58,6 @@ ORDER_COLUMNS = [
 LINE_COLUMNS = ["order_id", "product_id", "unit_price", "quantity", "discount", "etl_load", "etl_execution"]
 
 
-def run_daily_totals(
-    spark: SparkSession, orders_source: str, lines_source: str, order_schema, line_schema, root: str, max_files_per_trigger: int = 1
-) -> DataFrame:
-    """Keep daily totals current from both landing streams; return the totals table."""
-    orders = spark.readStream.schema(order_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(orders_source)
-    lines = spark.readStream.schema(line_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(lines_source)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        record_arrivals(batch, root, batch_id)
-        o = arrived(spark, root, "land_orders", ORDER_COLUMNS)
-        l = arrived(spark, root, "land_order_details", LINE_COLUMNS)
-        if o is None or l is None:
-            return
-        write_version(daily_totals(o, l), f"{root}/daily_totals", batch_id)
-
-    query = (
-        tagged_union(orders, lines)
-        .writeStream.foreachBatch(step)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return read_version(spark, f"{root}/daily_totals")
-
-
 def run_fact_stream(
     spark: SparkSession, orders_source: str, lines_source: str, order_schema, line_schema, landing, root: str, max_files_per_trigger: int = 1
 ) -> DataFrame:

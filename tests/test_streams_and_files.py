@@ -13,7 +13,8 @@ from starloom.operators.versions import current_lines, current_orders
 from starloom.sources.files import write_csv
 from starloom.sources.landing import Warehouse, batch_ids
 from starloom.streaming.latest_orders import LATEST_ORDER_COLUMNS, run_latest_orders
-from starloom.streaming.sales import daily_totals, run_daily_totals
+from starloom.streaming.daily_totals import run_daily_totals_stateful
+from starloom.streaming.sales import daily_totals
 
 
 def _lay_out(df, folder, ids, chunks):
@@ -47,7 +48,7 @@ def test_daily_totals_stream_equals_batch(spark, data_dir):
     o_src, l_src, root = (tempfile.mkdtemp(prefix=p) for p in ("o-", "l-", "root-"))
     _lay_out(orders, o_src, batch_ids(orders), 2)
     _lay_out(lines, l_src, batch_ids(lines), 2)
-    got = run_daily_totals(spark, f"{o_src}/*", f"{l_src}/*", orders.schema, lines.schema, root, max_files_per_trigger=3)
+    got = run_daily_totals_stateful(spark, f"{o_src}/*", f"{l_src}/*", orders.schema, lines.schema, root, max_files_per_trigger=3)
     expected = daily_totals(orders, lines)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
@@ -77,3 +78,20 @@ def test_current_lines_take_the_newest_landing(spark, data_dir):
     orders = current_orders(wh.landing("land_orders"))
     assert orders.groupBy("order_id").agg(F.count_distinct("etl_execution").alias("n")).where("n > 1").count() == 0
     assert lines.select(net_line_amount().alias("x")).where(F.col("x").isNull()).count() == 0
+
+
+def test_stateful_daily_totals_equal_batch_with_restart(spark, data_dir):
+    wh = Warehouse(spark, source=os.path.join(data_dir, "odd"))
+    orders, lines = wh.landing("land_orders"), wh.landing("land_order_details")
+    o_ids, l_ids = batch_ids(orders), batch_ids(lines)
+    o_src, l_src, root = (tempfile.mkdtemp(prefix=p) for p in ("so-", "sl-", "sroot-"))
+    _lay_out(orders, o_src, o_ids[:4], 2)
+    _lay_out(lines, l_src, l_ids[:4], 2)
+    run_daily_totals_stateful(spark, f"{o_src}/*", f"{l_src}/*", orders.schema, lines.schema, root, max_files_per_trigger=3)
+    for i, b in enumerate(o_ids[4:], 4):
+        orders.where(F.col("etl_execution") == b).repartition(2).write.parquet(f"{o_src}/{i:04d}")
+    for i, b in enumerate(l_ids[4:], 4):
+        lines.where(F.col("etl_execution") == b).repartition(2).write.parquet(f"{l_src}/{i:04d}")
+    got = run_daily_totals_stateful(spark, f"{o_src}/*", f"{l_src}/*", orders.schema, lines.schema, root, max_files_per_trigger=3)
+    expected = daily_totals(orders, lines)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
