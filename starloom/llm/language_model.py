@@ -80,12 +80,14 @@ class Model(NamedTuple):
     words: int
 
 
-def _log_softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+def _sums(weights: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per position the sum of weights for each class, 0 at most, and these as odds."""
     sums = weights[features[0]]
     for row in features[1:]:
         sums += weights[row]
     sums -= sums.max(axis=1, keepdims=True)
-    return sums - np.log(np.exp(sums).sum(axis=1, keepdims=True))
+    odds = np.exp(sums)
+    return sums, odds
 
 
 def _count(texts: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def _count(texts: DataFrame) -> DataFrame:
 
     def run(batches):
         pairs = np.zeros(ENDINGS * ENDINGS, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, 6_000_000):
             tokens = Tokens.of(batch["text"])
             endings = tokens.endings[tokens.codes]
             pairs += np.bincount(endings[:-1] * ENDINGS + endings[1:], minlength=len(pairs))
@@ -127,12 +129,13 @@ def _train(texts: DataFrame, classes: np.ndarray, weights: np.ndarray, rate: flo
     def run(batches):
         classes, own = shared.value[0], shared.value[1].copy()
         squares, used = np.full((ROWS, 1), 1e-6, np.float32), np.zeros(ROWS, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, 6_000_000):
             tokens = Tokens.of(batch["text"])
             features, target = tokens.features(), classes[tokens.endings[tokens.codes]]
             for start in range(0, len(target), STEP):
                 rows, right = features[:, start : start + STEP], target[start : start + STEP]
-                error = -np.exp(_log_softmax(own, rows))
+                odds = _sums(own, rows)[1]
+                error = odds / -odds.sum(axis=1, keepdims=True)
                 error[np.arange(len(right)), right] += 1
                 for row in rows:
                     order = np.argsort(row, kind="stable")
@@ -154,7 +157,7 @@ def _train(texts: DataFrame, classes: np.ndarray, weights: np.ndarray, rate: flo
     return trained
 
 
-def fit(docs: DataFrame, rounds: int = 1, frequent: int = 500_000) -> Model:
+def fit(docs: DataFrame, rounds: int = 1, frequent: int = 300_000) -> Model:
     """Learn from the whole ``text`` of every row; null counts as empty, repeated rows count repeatedly.
 
     ``frequent`` bounds the words whose counts are sent to every task.
@@ -172,7 +175,10 @@ def fit(docs: DataFrame, rounds: int = 1, frequent: int = 500_000) -> Model:
     counts = counted.where("word is not null")
     sizes = counts.groupBy("ending").agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).toPandas()
     by_class = np.bincount(classes[sizes["ending"].astype(int)], sizes["tokens"] + sizes["words"], CLASSES) + 1
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).select("word", "n").toPandas()
+    # The words that occur 2**power times or more, for the smallest power that leaves few enough.
+    powers = counts.groupBy(F.floor(F.log2("n")).alias("power")).count().orderBy(F.desc("power")).toPandas()
+    fits = powers["power"][powers["count"].cumsum() <= frequent]
+    top = counts.where(F.col("n") >= 2 ** int(fits.min() if len(fits) else 62)).select("word", "n").toPandas()
     hashes = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     return Model(
@@ -200,14 +206,14 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches):
         m, row = shared.value, TaskContext.get().partitionId() << 33
-        for batch in slices(batches):
+        for batch in slices(batches, 6_000_000):
             tokens = Tokens.of(batch["text"])
             features, target = tokens.features(), m.classes[tokens.endings[tokens.codes]]
             context = -m.class_log_sizes[target]
             for start in range(0, len(target), STEP):
                 right = target[start : start + STEP]
-                chances = _log_softmax(m.weights, features[:, start : start + STEP])
-                context[start : start + STEP] += chances[np.arange(len(right)), right] / np.log(10)
+                sums, odds = _sums(m.weights, features[:, start : start + STEP])
+                context[start : start + STEP] += (sums[np.arange(len(right)), right] - np.log(odds.sum(axis=1))) / np.log(10)
             at = np.minimum(np.searchsorted(m.frequent, tokens.words), len(m.frequent) - 1)
             n = np.where(m.frequent[at] == tokens.words, m.frequent_counts[at], 0) if len(at) and len(m.frequent) else np.zeros(len(tokens.words))
             own = n[tokens.codes]
