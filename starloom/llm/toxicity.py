@@ -46,8 +46,8 @@ class Model(NamedTuple):
         return float(1 / (1 + np.exp(-self.bias - self.weights[buckets].sum())))
 
 
-def _log_count_ratios(rows: DataFrame, min_rows: int) -> np.ndarray:
-    """By bucket, the log of its share of toxic rows over its share of others; 0 for rare buckets."""
+def _log_count_ratios(rows: DataFrame, min_rows: int, min_ratio: float) -> np.ndarray:
+    """By bucket, the log of its share of toxic rows over its share of others; 0 if rare or near to 0."""
 
     def count(batches):
         counts = np.zeros((2, 1 << BITS), np.int64)
@@ -57,12 +57,14 @@ def _log_count_ratios(rows: DataFrame, min_rows: int) -> np.ndarray:
         buckets = np.flatnonzero(counts.any(axis=0))
         yield table(bucket=buckets, clean=counts[0, buckets], toxic=counts[1, buckets])
 
-    counts = rows.mapInArrow(count, "bucket bigint, clean bigint, toxic bigint").groupBy("bucket")
-    frequent = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where(F.col("clean") + F.col("toxic") >= min_rows)
-    found = frequent.toPandas()
     size = rows.agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
+    toxic, clean = F.sum("toxic"), F.sum("clean")
+    ratio = F.log((toxic + 1) / (size.toxic + 2)) - F.log((clean + 1) / (size.clean + 2))
+    counts = rows.mapInArrow(count, "bucket bigint, clean bigint, toxic bigint").groupBy("bucket")
+    found = counts.agg(ratio.alias("ratio"), (toxic + clean).alias("n")).where((F.col("n") >= min_rows) & (F.abs("ratio") >= min_ratio))
     ratios = np.zeros(1 << BITS)
-    ratios[found.bucket] = np.log((found.toxic + 1) / (size.toxic + 2)) - np.log((found.clean + 1) / (size.clean + 2))
+    for batch in found.select("bucket", "ratio").toArrow().to_batches():
+        ratios[batch["bucket"].to_numpy()] = batch["ratio"].to_numpy()
     return ratios
 
 
@@ -101,8 +103,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, min_rows: in
     )
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     rows = materialize(texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
-    ratios = _log_count_ratios(rows, min_rows)
-    ratios[np.abs(ratios) < min_ratio] = 0
+    ratios = _log_count_ratios(rows, min_rows, min_ratio)
 
     def present(batches):
         for batch in batches:
