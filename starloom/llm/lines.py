@@ -11,6 +11,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import materialize
+
 #: Comes after every document id; rows without an id count as one document with this id.
 LAST_ID = 2**63 - 1
 
@@ -49,6 +51,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, max_docs: int = 1)
     )
     documents = F.count_distinct("doc") if max_docs > 1 else F.when(F.min("doc") < F.max("doc"), 2).otherwise(1)
     repeated = keys.groupBy("key").agg(F.min("doc").alias("first"), documents.alias("n")).where(F.col("n") > max_docs)
+    # Written first, so that the join can split the rows of a line that is in most documents.
+    repeated = materialize(repeated)
     dropped = (
         keys.join(repeated, "key")
         .where(F.col("doc") > F.col("first"))

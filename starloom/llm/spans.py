@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import slices, table
 from starloom.llm.lines import LAST_ID
+from starloom.session import materialize
 
 #: Sentences end at a full stop, question or exclamation mark, at a line break, and at this many
 #: words, so that three in a row never need a passage of more than 48 words.
@@ -88,8 +89,10 @@ def drop_repeated_passages(docs: DataFrame, run: int = 3, min_words: int = 20) -
     )
     place = F.struct("doc", "position", "version")
     repeated = places.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    # Written first, so that the join can split the rows of a passage that is in most documents.
+    repeated = materialize(repeated.select("a", "b", "first"))
     starts = (
-        places.join(repeated.select("a", "b", "first"), ["a", "b"])
+        places.join(repeated, ["a", "b"])
         .where(place > F.col("first"))
         .groupBy("doc", "version")
         .agg(F.collect_set("position").alias("starts"))
