@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def slices(batches: Iterable[pa.RecordBatch], size: int = 16_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes, which bounds a task's memory."""
     for batch in batches:
         rows = max(1, batch.num_rows * size // max(size, batch.nbytes))

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import slices, table, words
 from starloom.llm.components import connected_components
-from starloom.llm.lines import fingerprint
 from starloom.session import materialize
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -93,16 +92,16 @@ def near_text_groups(docs: DataFrame, length: int = 5, min_similarity: float = 0
 
     Groups are connected by links between texts whose aligned similarity over shingles of ``length`` words is
     ``min_similarity`` or more; texts that are equal, case and punctuation aside, are always in one group.
-    Texts without words, nulls among them, and rows without a ``doc_id`` stay on their own and are kept.
+    Texts without words, nulls among them, are equal. Rows without a ``doc_id`` stay on their own and are kept.
     Rows with the same ``doc_id`` are one document. Other columns are ignored.
     """
 
     def sketch(batches):
         for batch in slices(batches):
             found = shingles(batch["text"], length)
-            full = np.flatnonzero([len(x) > 0 for x in found])
-            content = [xxhash.xxh3_128_digest(found[i]) for i in full]
-            yield table(doc=batch["doc_id"].take(pa.array(full)), content=content, bands=[sketch_bands(found[i], bands, rows).view(np.int64) for i in full])
+            content = [xxhash.xxh3_128_digest(x.tobytes()) for x in found]
+            values = [sketch_bands(x, bands, rows).view(np.int64) if len(x) else [] for x in found]
+            yield table(doc=batch["doc_id"], content=content, bands=pa.array(values, pa.list_(pa.int64())))
 
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sketched = materialize(texts.mapInArrow(sketch, "doc bigint, content binary, bands array<bigint>"))
