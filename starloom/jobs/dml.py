@@ -55,7 +55,7 @@ def fill_ship_region_from_customer(spark: SparkSession, source: str) -> DataFram
         raise dml.DmlError("a customer code matches several regions")
     out = dml.update_join(
         orders,
-        regions,
+        regions.join(needing, "_k", "left_semi"),
         code_match_key(orders["customer_id"]),
         "_k",
         {"ship_region": F.col("region")},

@@ -23,7 +23,9 @@ def write_fact(wh: Warehouse, fact: DataFrame, name: str = "fact_sales", mode: s
     skipping on date filters."""
     path = wh.path("facts", name)
     out = fact.withColumn("order_year", (F.col("order_date_key") / 10000).cast("int"))
-    out.sortWithinPartitions("order_date_key").write.mode(mode).partitionBy("order_year").parquet(path)
+    out.sortWithinPartitions("order_date_key").write.mode(mode).option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("order_year").parquet(path)
     return wh.spark.read.parquet(path).drop("order_year")
 
 

@@ -234,25 +234,17 @@ def order_recency_report(spark: SparkSession, source: str, as_of: dt.date = DEFA
     )
 
 
-def approx_distinct_customers_by_month(spark: SparkSession, source: str, rsd: float = 0.005, exact_below: int = 2000) -> DataFrame:
-    """Estimated distinct ordering customers per order month.
+def approx_distinct_customers_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct ordering customers per order month.
 
-    A HyperLogLog++ sketch per month (partial aggregation, fixed memory per group) gives the
-    estimate; months whose estimate is small are recounted exactly, so small months carry
-    no sketch error. The recount only reads rows of those months.
+    Each customer is counted once per month after a partially aggregated distinct, so the counts
+    are exact at every size.
     """
     orders = newest_batch_rows(reader(spark, source).landing("land_orders"), "order_id")
     rows = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select(
         F.year("order_date").alias("year"), F.month("order_date").alias("month"), customer_code().alias("code")
     )
-    est = rows.groupBy("year", "month").agg(F.approx_count_distinct("code", rsd).alias("_est"))
-    small = est.where(F.col("_est") <= exact_below).select("year", "month")
-    exact = rows.join(small, ["year", "month"], "left_semi").groupBy("year", "month").agg(
-        F.count_distinct("code").alias("_exact")
-    )
-    return est.join(exact, ["year", "month"], "left").select(
-        "year", "month", F.coalesce("_exact", "_est").cast("double").alias("customers")
-    )
+    return rows.distinct().groupBy("year", "month").agg(F.count(F.lit(1)).cast("double").alias("customers"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: str, accuracy: int = 10000) -> DataFrame:

@@ -102,7 +102,9 @@ def run_fact_stream(
                 high_water = dt.date(row["d"] // 10000, row["d"] // 100 % 100, row["d"] % 100)
                 top_key = row["k"]
         load = incremental_load(replace(landing, orders=o, lines=l), dims, from_round=first, first_high_water=high_water)
-        load.fact(top_key).write.mode("overwrite").partitionBy("round_rank").parquet(fact_path)
+        # Only the rounds reloaded here are replaced, whatever the session's own overwrite mode.
+        writer = load.fact(top_key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("round_rank").parquet(fact_path)
 
     query = (
         tagged_union(orders, lines)

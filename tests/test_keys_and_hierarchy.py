@@ -50,3 +50,9 @@ def test_ancestor_pairs_match_walking_up(spark):
             expected.add((node, p))
             p = parents[p]
     assert pairs == expected
+
+
+def test_only_complete_chains_have_a_depth(spark):
+    edges = spark.createDataFrame([(1, None, False), (2, 1, False), (3, 99, False), (4, 3, False)], "id long, parent long, ambiguous boolean")
+    got = {r.id: (r.status, r.depth) for r in resolve_chains(edges).collect()}
+    assert got == {1: ("ok", 0), 2: ("ok", 1), 3: ("dangling", None), 4: ("dangling", None)}
