@@ -58,7 +58,7 @@ class Codec:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
 
-        self.fragment_ids = lru_cache(maxsize=300_000)(self._ids)  # frequent words come in every batch
+        self.fragment_ids = lru_cache(maxsize=50_000)(self._ids)  # frequent words come in every batch
         spaces, word = _codes(" \t\n\r\v\f"), _codes(string.ascii_letters + string.digits)
         self.cuts = np.zeros((256, 256), bool)  # by the bytes before and after
         self.cuts[:, spaces] = True
@@ -131,7 +131,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(read_specification(tokenizer))
 
     def run(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, 3_000_000):
             ids, bounds = codec(shared.value).encode(batch["text"])
             yield table(doc_id=batch["doc_id"], ids=binary(ids.astype("<u4"), bounds))
 
@@ -143,7 +143,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(read_specification(tokenizer))
 
     def run(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, 2_000_000):  # each byte of text takes some 30 while it is put together
             rows = batch["ids"].fill_null(b"").to_pylist()
             bounds = np.cumsum([0, *(len(ids) // 4 for ids in rows)])
             texts = codec(shared.value).decode(np.frombuffer(b"".join(rows), "<u4"), bounds)
