@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,3 +36,27 @@ def latest(wh: Warehouse, table: str) -> DataFrame:
 def lit_ts(value: dt.datetime) -> F.Column:
     """A timestamp_ntz literal that does not depend on any time zone setting."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def run_in_order(
+    flows: list[tuple[str, Callable[[], tuple]]], finished: dict[str, tuple] | None = None, record: Callable[[str, tuple], None] | None = None
+) -> list[tuple[str, tuple]]:
+    """Run named flows one after another; stop at the first that fails and log its error.
+
+    Returns each flow's name and result. Flows in ``finished`` don't run again; ``record`` is called after each
+    of the others.
+    """
+    done = []
+    for name, run in flows:
+        if finished and name in finished:
+            done.append((name, finished[name]))
+            continue
+        try:
+            result = run()
+        except Exception:
+            logging.getLogger(__name__).exception("%s failed, later flows do not run", name)
+            break
+        if record:
+            record(name, result)
+        done.append((name, result))
+    return done

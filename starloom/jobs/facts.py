@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.jobs.common import DEFAULT_LOAD_TIME, latest, reader, writer
-from starloom.plans import dimensions as D
+from starloom.jobs.maintained import stored_dimensions
+from starloom.operators.versions import newest_batch_rows
 from starloom.plans import facts as FA
 from starloom.plans.staging import stage_sales
-from starloom.sources.landing import Warehouse, with_batch_rank
+from starloom.session import materialize_table, path_exists
+from starloom.sources.landing import Warehouse
 
 
 def _landing(spark: SparkSession, source: str) -> FA.Landing:
@@ -26,7 +28,12 @@ def write_fact(wh: Warehouse, fact: DataFrame, name: str = "fact_sales", mode: s
     out.sortWithinPartitions("order_date_key").write.mode(mode).option(
         "partitionOverwriteMode", "static"
     ).partitionBy("order_year").parquet(path)
-    return wh.spark.read.parquet(path).drop("order_year")
+    return read_fact(wh, name)
+
+
+def read_fact(wh: Warehouse, name: str = "fact_sales") -> DataFrame:
+    """The stored sales fact; it may be empty."""
+    return wh.spark.read.schema(FA.FACT_SCHEMA + ", order_year int").parquet(wh.path("facts", name)).drop("order_year")
 
 
 def fact_sales_incremental(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
@@ -38,7 +45,7 @@ def fact_sales_incremental(spark: SparkSession, source: str, root: str | None =
     load = FA.incremental_load(FA.Landing.from_warehouse(wh))
     evaluated = load.evaluated.persist()
     try:
-        load = FA.IncrementalLoad(evaluated, load.quarantined)
+        load = replace(load, evaluated=evaluated)
         load.rejects().write.mode("overwrite").parquet(wh.path("facts", "fact_sales_rejects"))
         load.accounting().write.mode("overwrite").parquet(wh.path("logs", "fact_sales_rounds"))
         fact = load.fact().drop("round_rank")
@@ -107,15 +114,20 @@ def reconcile_stage_fact(spark: SparkSession, source: str) -> DataFrame:
     return reconcile(staged, fact)
 
 
-def star_facts(land: FA.Landing) -> tuple[DataFrame, FA.Dimensions]:
-    """Loaded fact rows (dimension keys and measures) with the dimensions they reference."""
+def star_facts(spark: SparkSession, source: str, root: str | None = None) -> tuple[DataFrame, FA.Dimensions]:
+    """Fact rows with the dimensions they reference: those stored under ``root`` by the refresh, or, without
+    a root, those that the landed history gives."""
+    if root:
+        wh = Warehouse(spark, root=root, source=source)
+        return read_fact(wh), stored_dimensions(wh)
+    land = _landing(spark, source)
     dims = FA.Dimensions.build(land)
     return FA.incremental_load(land, dims).loaded(), dims
 
 
-def star_sales_by_dimension(spark: SparkSession, source: str) -> DataFrame:
+def star_sales_by_dimension(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Flagship report: net sales, units and lines by order month, customer and product."""
-    fact, dims = star_facts(_landing(spark, source))
+    fact, dims = star_facts(spark, source, root)
     # aggregate on surrogate keys first, so the dimension joins see one row per group
     per_key = fact.groupBy(
         (F.col("order_date_key") / 10000).cast("int").alias("year"),
@@ -137,9 +149,9 @@ def star_sales_by_dimension(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def sales_by_geography_history(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_geography_history(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Yearly sales by the customer's country at order time against its current country."""
-    fact, dims = star_facts(_landing(spark, source))
+    fact, dims = star_facts(spark, source, root)
     per_key = fact.groupBy((F.col("order_date_key") / 10000).cast("int").alias("year"), "customer_key").agg(
         F.sum("extended_amount").alias("amount")
     )
@@ -161,235 +173,12 @@ def sales_by_geography_history(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def load_new_rounds(wh: Warehouse, land: FA.Landing, dims: FA.Dimensions) -> tuple[int, int]:
-    """Append the landing rounds the fact does not hold yet; return (staged, loaded) of the
-    newest round.
-
-    The rounds already loaded are listed in the round log, the high-water date and the
-    largest key come from the fact itself, so a run only evaluates new rounds instead of the
-    whole history.
-    """
-    from starloom.session import path_exists
-
-    spark = wh.spark
-    fact_path, rounds_path = wh.path("facts", "fact_sales"), wh.path("logs", "fact_sales_rounds")
-    from_round, high_water, top_key, mode = 1, FA.FIRST_HIGH_WATER, 0, "overwrite"
-    if path_exists(spark, fact_path) and path_exists(spark, rounds_path):
-        from_round = spark.read.parquet(rounds_path).count() + 1
-        row = spark.read.parquet(fact_path).agg(F.max("order_date_key").alias("d"), F.max("fact_sales_key").alias("k")).first()
-        if row["d"] is not None:
-            high_water = dt.date(row["d"] // 10000, row["d"] // 100 % 100, row["d"] % 100)
-            top_key = row["k"]
-        mode = "append"
-    load = FA.incremental_load(land, dims, from_round=from_round, first_high_water=high_water)
-    evaluated = load.evaluated.persist()
-    try:
-        load = FA.IncrementalLoad(evaluated, load.quarantined)
-        accounting = load.accounting().collect()
-        if not accounting:
-            return 0, 0
-        newest = max(accounting, key=lambda r: r["etl_execution"])
-        write_fact(wh, load.fact(top_key).drop("round_rank"), mode=mode)
-        load.rejects().write.mode(mode).parquet(wh.path("facts", "fact_sales_rejects"))
-        spark.createDataFrame(accounting).write.mode(mode).parquet(rounds_path)
-        return newest["staged"], newest["loaded"]
-    finally:
-        evaluated.unpersist()
-
-
-#: Maintained dimensions: (natural key, surrogate key, type 1 columns, type 2 columns).
-DIMENSION_SPECS = {
-    "dim_customer": ("customerid_nk", "customer_key", D.CUSTOMER_TYPE1, D.CUSTOMER_TYPE2),
-    "dim_supplier": ("supplierid_nk", "supplier_key", [], D.SUPPLIER_TRACKED),
-    "dim_product": ("productid_nk", "product_key", D.PRODUCT_TRACKED, []),
-    "dim_employee": ("employeeid_nk", "employee_key", D.EMPLOYEE_TRACKED, []),
-    "dim_shipper": ("shipperid_nk", "shipper_key", ["company_name"], []),
-}
-
-
-def _dimension_inputs(land: FA.Landing) -> dict:
-    """Per dimension: (staged rows with etl_execution, batch table)."""
-    products = land.products.select("etl_execution", "etl_load")
-    if land.flat_products is not None:
-        products = products.unionByName(land.flat_products.select("etl_execution", "etl_load"))
-    shippers = land.shippers.select(F.col("shipper_id").alias("shipperid_nk"), "company_name", "etl_execution")
-    return {
-        "dim_customer": (D.customer_dim_rows(land.customers), D.batch_info(land.customers)),
-        "dim_supplier": (D.supplier_dim_rows(land.suppliers), D.batch_info(land.suppliers)),
-        "dim_product": (D.product_rows(land.products, land.categories, land.suppliers, land.flat_products), D.batch_info(products)),
-        "dim_employee": (D.employee_rows(land.employees), D.batch_info(land.employees)),
-        "dim_shipper": (shippers, D.batch_info(land.shippers)),
-    }
-
-
-def maintained_dimensions(wh: Warehouse, land: FA.Landing) -> tuple[FA.Dimensions, dict]:
-    """Bring every dimension up to date and write it; return the dimensions for the fact load
-    and, per dimension, (new keys, applied changes) of the newest batch.
-
-    A dimension whose history was saved by an earlier run gets only the batches it has not
-    applied yet, each merged against the open versions (cost: batch plus open versions).
-    The first run, or a batch landing out of order, replays the whole history instead.
-    """
-    from starloom.operators.scd import batch_counts, classify_changes, key_versions, merge_batch, versions_from_changes
-    from starloom.session import materialize_table, path_exists
-
-    spark = wh.spark
-    inputs = _dimension_inputs(land)
-    histories, counts = {}, {}
-    for name, (nk, key_name, type1, type2) in DIMENSION_SPECS.items():
-        rows, info_df = inputs[name]
-        info = {r["etl_execution"]: r for r in info_df.collect()}
-        hist_path, applied_path = wh.path("dimensions", f"{name}_history"), wh.path("logs", f"{name}_applied")
-        applied = []
-        if path_exists(spark, hist_path) and path_exists(spark, applied_path):
-            applied = sorted(r[0] for r in spark.read.parquet(applied_path).collect())
-        pending = sorted(b for b in info if b not in set(applied))
-        cols = list(type2) + list(type1)
-        if applied and all(b > applied[-1] for b in pending):
-            history = spark.read.parquet(hist_path)
-            for b in pending:
-                staged = rows.where(F.col("etl_execution") == b).drop("etl_execution")
-                history, classified = merge_batch(
-                    history, staged, nk, type1, type2, key_name, b, info[b]["run_date"], info[b]["batch_rank"]
-                )
-                history = materialize_table(history, f"{name}-merge")
-                c = batch_counts(classified).first()
-                counts[name] = (c["new"], c["modified"]) if c else (0, 0)
-        else:
-            changes, _ = classify_changes(rows, nk, type1, type2, info_df)
-            changes = changes.persist()
-            history = key_versions(versions_from_changes(changes, nk, cols), nk, key_name)
-            top = max(info) if info else None
-            c = batch_counts(changes.where(F.col("etl_execution") == top)).first() if top is not None else None
-            counts[name] = (c["new"], c["modified"]) if c else (0, 0)
-            pending = sorted(info)
-            applied = []
-        if pending:
-            # a merged history reads a materialised copy, never the path it replaces
-            history.write.mode("overwrite").parquet(hist_path)
-            spark.createDataFrame([(x,) for x in applied + pending], "etl_execution bigint").write.mode("overwrite").parquet(
-                applied_path
-            )
-        histories[name] = spark.read.parquet(hist_path)
-    current = {
-        "dim_customer": histories["dim_customer"].withColumn("is_current", F.col("end_date").isNull()).select(*D.CUSTOMER_DIM_COLUMNS),
-        "dim_supplier": histories["dim_supplier"].withColumn("is_current", F.col("end_date").isNull()).select(
-            "supplier_key", "supplierid_nk", *D.SUPPLIER_TRACKED, "start_date", "end_date", "is_current"
-        ),
-        "dim_product": histories["dim_product"].select("product_key", "productid_nk", *D.PRODUCT_TRACKED),
-        "dim_employee": histories["dim_employee"].select("employee_key", "employeeid_nk", *D.EMPLOYEE_TRACKED),
-        "dim_shipper": histories["dim_shipper"].select("shipper_key", "shipperid_nk", "company_name"),
-    }
-    for name, df in current.items():
-        df.write.mode("overwrite").parquet(wh.path("dimensions", name))
-    product_supplier_rows = with_batch_rank(land.products).select("batch_rank", "product_id", "supplier_id")
-    from starloom.operators.versions import single_version
-
-    ps, _ = single_version(product_supplier_rows.dropDuplicates(), ["batch_rank", "product_id"], ["supplier_id"])
-    dims = FA.Dimensions(
-        customers=histories["dim_customer"],
-        suppliers=histories["dim_supplier"],
-        products=histories["dim_product"],
-        employees=histories["dim_employee"],
-        shippers=histories["dim_shipper"],
-        product_suppliers=ps,
-    )
-    return dims, counts
-
-
-class RefreshProgress:
-    """Completed flows of one refresh, kept as small marker tables under the warehouse root so
-    a rerun with ``resume=True`` and the same load time skips what already finished."""
-
-    def __init__(self, wh: Warehouse, load_time: dt.datetime):
-        self.wh = wh
-        self.path = wh.path("logs", "refresh_" + load_time.strftime("%Y%m%dT%H%M%S"))
-
-    def done(self) -> dict[str, tuple]:
-        from starloom.session import path_exists
-
-        if not path_exists(self.wh.spark, self.path):
-            return {}
-        rows = self.wh.spark.read.parquet(self.path).collect()
-        return {r["flow"]: (r["flow"], r["rows_in"], r["rows_new"], r["rows_modified"]) for r in rows}
-
-    def record(self, rows: list[tuple]) -> None:
-        self.wh.spark.createDataFrame(rows, "flow string, rows_in bigint, rows_new bigint, rows_modified bigint").coalesce(
-            1
-        ).write.mode("append").parquet(self.path)
-
-
-def mart_refresh_flows(wh: Warehouse, load_time: dt.datetime, resume: bool = False) -> list[tuple[str, int, int, int]]:
-    """Land, stage, replay dimensions and load facts; one row per flow that ran.
-
-    Stops at the first failing flow. Dimension and fact states are rewritten from the whole
-    landed history, so rerunning against unchanged sources adds no rows: the new batches
-    equal the previous ones, which classifies every key as unchanged and puts every staged
-    sale behind the high-water date. With ``resume``, the landing and staging phases that
-    finished in an earlier run with the same load time are not repeated.
-    """
-    from starloom.jobs.landing import land_all
-    from starloom.jobs.staging import STAGING_FLOWS, stage_all_flows
-    from starloom.operators.scd import batch_counts
-
-    progress = RefreshProgress(wh, load_time)
-    finished = progress.done() if resume else {}
-    out: list[tuple[str, int, int, int]] = []
-    if "land_shippers" in finished:
-        out += [finished[f"land_{f}"] for f in ("customers", "employees", "order_details", "orders", "products", "shippers")]
-    else:
-        landed = land_all(wh, load_time)
-        out += [(flow, rows, rows, 0) for flow, _, rows in landed]
-        if len(landed) < 6:
-            return out
-        progress.record(out)
-    if "stage_sales" in finished:
-        staged_rows_list = [finished[f] for f in STAGING_FLOWS]
-        out += staged_rows_list
-        staged = [(f, r[2], r[1] - r[2]) for f, r in zip(STAGING_FLOWS, staged_rows_list)]
-    else:
-        staged = stage_all_flows(wh, load_time)
-        rows = [(flow, s + r, s, 0) for flow, s, r in staged]
-        out += rows
-        if len(staged) < len(STAGING_FLOWS):
-            return out
-        progress.record(rows)
-    land = FA.Landing.from_warehouse(wh)
-    staged_rows = {flow: s for flow, s, _ in staged}
-    try:
-        dims, counts = maintained_dimensions(wh, land)
-    except Exception:
-        return out
-    for name, stage_flow in (
-        ("dim_customer", "stage_customers"),
-        ("dim_employee", "stage_employees"),
-        ("dim_product", "stage_products"),
-        ("dim_shipper", "stage_shippers"),
-    ):
-        new, modified = counts.get(name, (0, 0))
-        out.append((name, staged_rows.get(stage_flow, 0), new, modified))
-    try:
-        rows_in, appended = load_new_rounds(wh, land, dims)
-    except Exception:
-        return out
-    out.append(("fact_sales", rows_in, appended, 0))
-    return out
-
-
-def mart_refresh(
-    spark: SparkSession, source: str, load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None, resume: bool = False
-) -> DataFrame:
-    """Run the whole refresh: landing, staging, dimensions, fact."""
-    rows = mart_refresh_flows(writer(spark, source, root), load_time, resume)
-    return spark.createDataFrame(rows, "flow string, rows_in bigint, rows_new bigint, rows_modified bigint")
-
-
-def supplier_sales_by_year(spark: SparkSession, source: str) -> DataFrame:
+def supplier_sales_by_year(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Net sales and units per supplier version valid at order time and order year.
 
     Aggregates the fact on its supplier key first, then names each version from the type 2
     supplier dimension, so a supplier that moved shows its sales under each version."""
-    fact, dims = star_facts(_landing(spark, source))
+    fact, dims = star_facts(spark, source, root)
     per_key = fact.groupBy((F.col("order_date_key") / 10000).cast("int").alias("year"), "supplier_key").agg(
         F.count(F.lit(1)).alias("order_lines"),
         F.sum("order_qty").cast("bigint").alias("units"),
@@ -399,3 +188,76 @@ def supplier_sales_by_year(spark: SparkSession, source: str) -> DataFrame:
     return per_key.join(versions, "supplier_key").select(
         "year", "supplierid_nk", "company_name", "country", "start_date", "order_lines", "units", "net_amount"
     )
+
+
+def fact_sales_late_reload(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Append the sales that incremental loads skipped behind their high-water date; return the appended rows.
+
+    An order that the fact holds already stays as it is; one skipped several times is taken from the last of
+    these rounds. A second run finds nothing to add. Writes rejects with their reasons and, per round, the orders,
+    lines and amount that the date rule had lost.
+    """
+    wh = writer(spark, source, root)
+    load = FA.incremental_load(FA.Landing.from_warehouse(wh))
+    evaluated = load.evaluated.persist()
+    load = replace(load, evaluated=evaluated)
+    if not path_exists(spark, wh.path("facts", "fact_sales")):
+        write_fact(wh, load.fact().drop("round_rank"))
+    fact = read_fact(wh)
+    skipped = evaluated.where("status = 'late'").join(fact.select(F.col("order_number").alias("order_id")), "order_id", "left_anti")
+    last = newest_batch_rows(skipped, "order_id", "round_rank").persist()
+    top_key = fact.agg(F.max("fact_sales_key")).first()[0] or 0
+    rounds = spark.createDataFrame([r[:2] for r in load.rounds], "round_rank int, etl_execution bigint")
+    rows = FA.fact_rows(last.where("eligible"), top_key).join(F.broadcast(rounds), "round_rank")
+    rows = materialize_table(rows.select("etl_execution", *FA.FACT_COLUMNS), "late-sales")
+    write_fact(wh, rows.drop("etl_execution"))
+    rejects = last.where("not eligible").select(F.col("round_exec").alias("etl_execution"), "order_id", "product_id", "order_date", "reasons")
+    rejects.write.mode("append").parquet(wh.path("facts", "fact_sales_late_rejects"))
+    lost = rows.groupBy("etl_execution").agg(
+        F.count_distinct("order_number").alias("orders"), F.count(F.lit(1)).alias("lines"), F.sum("extended_amount").alias("amount")
+    )
+    lost.write.mode("append").parquet(wh.path("logs", "fact_sales_late"))
+    last.unpersist()
+    evaluated.unpersist()
+    return rows
+
+
+#: What can become of a landed order, best first.
+ORDER_STATUS = ["loaded", "late", "rejected", "incomplete", "no_lines"]
+
+
+def order_load_status(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each landed order reached the sales fact and, if not, what kept it out."""
+    land = _landing(spark, source)
+    load = FA.incremental_load(land)
+    statuses = F.array(*map(F.lit, ORDER_STATUS))
+    seen = load.evaluated.select("order_id", "status").unionByName(load.quarantined.select("order_id", F.lit("incomplete").alias("status")))
+    best = seen.groupBy("order_id").agg(F.min(F.array_position(statuses, F.col("status"))).alias("best"))
+    orders = land.orders.groupBy("order_id").agg(
+        F.count_distinct("etl_execution").alias("landings"), F.max("etl_execution").alias("last_execution")
+    )
+    status = F.element_at(statuses, F.coalesce("best", F.lit(len(ORDER_STATUS))).cast("int"))
+    return orders.join(best, "order_id", "left").select("order_id", status.alias("status"), "landings", "last_execution")
+
+
+def sales_wide_table(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Publish the star as one flat table: every sale line with the attributes of its dimensions.
+
+    Customers and suppliers show the version that the sale references, the others their last values."""
+    fact, dims = star_facts(spark, source, root)
+    customers = dims.customers.select("customer_key", "customerid_nk", F.col("company_name").alias("customer_name"), F.col("country").alias("customer_country"))
+    suppliers = dims.suppliers.select("supplier_key", "supplierid_nk", F.col("company_name").alias("supplier_name"), F.col("country").alias("supplier_country"))
+    products = dims.products.select("product_key", "productid_nk", "product_name", "category_name")
+    employees = dims.employees.select("employee_key", F.col("full_name").alias("employee_name"))
+    shippers = dims.shippers.select("shipper_key", F.col("company_name").alias("shipper_name"))
+    wide = fact.join(customers, "customer_key").join(products, "product_key").join(suppliers, "supplier_key")
+    wide = wide.join(employees, "employee_key").join(shippers, "shipper_key")
+    wide = wide.select(
+        "order_number", F.to_date(F.col("order_date_key").cast("string"), "yyyyMMdd").alias("order_date"),
+        "customerid_nk", "customer_name", "customer_country", "productid_nk", "product_name", "category_name",
+        "supplierid_nk", "supplier_name", "supplier_country", "employee_name", "shipper_name",
+        "order_qty", "unit_price", "discount", "extended_amount",
+    )
+    path = writer(spark, source, root).path("tables", "sales_wide")
+    wide.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -66,7 +66,8 @@ def category_monthly_sales(spark: SparkSession, source: str) -> DataFrame:
     """Net sales per category and order month, categories named by the newest snapshot."""
     wh = reader(spark, source)
     products = newest_batch_rows(wh.landing("land_products"), "product_id")
-    prod_cat, _ = single_version(products, "product_id", ["category_id"])
+    attributes = [c for c in products.columns if c not in ("product_id", "etl_load")]
+    prod_cat = single_version(products, "product_id", attributes)[0].select("product_id", "category_id")
     cats, _ = single_version(latest(wh, "land_categories"), "category_id", ["category_name"])
     rows = current_sales_lines(spark, source).where(F.col("order_date").isNotNull())
     per = rows.groupBy("product_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
@@ -380,10 +381,10 @@ FROM o JOIN l USING (order_id)
 CATEGORY_MONTHLY_SALES_SQL = f"""
 WITH {CURRENT_LINES_SQL},
 prod AS (
-  SELECT product_id, CASE WHEN count(DISTINCT coalesce(CAST(category_id AS VARCHAR), '<null>')) = 1
-                          THEN min(category_id) END AS category_id
-  FROM (SELECT *, max(etl_execution) OVER (PARTITION BY product_id) AS _top FROM land_products)
-  WHERE etl_execution = _top GROUP BY 1),
+  SELECT product_id, CASE WHEN count(*) = 1 THEN min(category_id) END AS category_id
+  FROM (SELECT DISTINCT * EXCLUDE (etl_load)
+        FROM (SELECT *, max(etl_execution) OVER (PARTITION BY product_id) AS _top FROM land_products) WHERE etl_execution = _top)
+  GROUP BY 1),
 cat AS (
   SELECT category_id, CASE WHEN count(DISTINCT category_name) = 1 THEN min(category_name) END AS category_name
   FROM land_categories WHERE etl_execution = (SELECT max(etl_execution) FROM land_categories) GROUP BY 1)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.common import DEFAULT_LOAD_TIME, latest, reader, writer
+from starloom.jobs.common import DEFAULT_LOAD_TIME, latest, reader, run_in_order, writer
 from starloom.plans import staging as P
 from starloom.sources.landing import FLAT_PRODUCTS, Warehouse, latest_batch
-from starloom.sources.runlog import log_run, next_run_id
+from starloom.sources.runlog import log_runs, next_run_id
 
 #: Staging flows in the order the staging master runs them.
 STAGING_FLOWS = ["stage_customers", "stage_employees", "stage_products", "stage_shippers", "stage_sales"]
@@ -53,7 +54,7 @@ def run_staging(wh: Warehouse, flow: str, load_time: dt.datetime, run_id: int) -
         )
         rejected = robs.get["rows"]
     staged_rows = obs.get["rows"]
-    log_run(wh, run_id, flow, started, staged_rows + rejected, staged_rows, rejected)
+    log_runs(wh, run_id, [(flow, staged_rows + rejected, staged_rows, rejected)], started)
     return wh.spark.read.parquet(wh.path("staging", flow)), staged_rows, rejected
 
 
@@ -81,24 +82,15 @@ def stage_sales_rejects(spark: SparkSession, source: str) -> DataFrame:
     return P.sales_rejects_from_candidates(cands)
 
 
-def stage_all_flows(wh: Warehouse, load_time: dt.datetime) -> list[tuple[str, int, int]]:
-    """Staging master: every staging flow in order with rising run ids; stop at a failure."""
-    done = []
-    run = next_run_id(wh.run_log())
-    for flow in STAGING_FLOWS:
-        try:
-            _, staged, rejected = run_staging(wh, flow, load_time, run)
-        except Exception:
-            break
-        done.append((flow, staged, rejected))
-        run += 1
-    return done
+def stage_all(spark: SparkSession, source: str, load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None) -> DataFrame:
+    """Staging master: every staging flow in order, with rows staged and quarantined; stops at a failure."""
+    wh = writer(spark, source, root)
 
+    def stage(flow):
+        return run_staging(wh, flow, load_time, next_run_id(wh.run_log()))[1:]
 
-def stage_all(spark: SparkSession, source: str, load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None) -> DataFrame:
-    """Run the staging master; one row per flow with rows staged and quarantined."""
-    done = stage_all_flows(writer(spark, source, root), load_time)
-    return spark.createDataFrame(done, "flow string, rows_staged bigint, rows_rejected bigint")
+    done = run_in_order([(flow, partial(stage, flow)) for flow in STAGING_FLOWS])
+    return spark.createDataFrame([(flow, *counts) for flow, counts in done], "flow string, rows_staged bigint, rows_rejected bigint")
 
 
 def create_empty_like(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:

@@ -37,20 +37,12 @@ def classify_changes(
     once; a key with differing rows in a batch is skipped for that batch and reported in the
     second result. ``change`` is 'new', 'type2', 'type1' or 'unchanged'.
 
-    The batch table (one row per landing run) is brought to the Spark driver and applied as
-    literal maps, so no join on the batch id (a heavily repeated key) is needed.
+    The batch table has one row per landing run and is broadcast, so no whole batch lands in one task.
     """
     cols = list(type2) + list(type1)
     clean, conflicts = single_version(staged, [key, "etl_execution"], cols)
-    info = batch_info.collect()
-    rank_map = F.create_map(*[x for r in info for x in (F.lit(r["etl_execution"]), F.lit(r["batch_rank"]))])
-    date_map = F.create_map(*[x for r in info for x in (F.lit(r["etl_execution"]), F.lit(r["run_date"]))])
-    if info:
-        clean = clean.withColumns(
-            {"batch_rank": rank_map[F.col("etl_execution")], "run_date": date_map[F.col("etl_execution")]}
-        ).where(F.col("batch_rank").isNotNull())
-    else:
-        clean = clean.withColumns({"batch_rank": F.lit(None).cast("int"), "run_date": F.lit(None).cast("date")}).limit(0)
+    batches = staged.sparkSession.createDataFrame(batch_info.collect(), batch_info.schema)
+    clean = clean.join(F.broadcast(batches.select("etl_execution", "batch_rank", "run_date")), "etl_execution")
     w = Window.partitionBy(key).orderBy("etl_execution")
     geo = F.struct(*[F.col(c) for c in type2]) if type2 else F.lit(None)
     rest = F.struct(*[F.col(c) for c in type1]) if type1 else F.lit(None)

@@ -200,21 +200,15 @@ def _scd1(rows: DataFrame, info: DataFrame, key: str, cols: list[str], key_name:
     return Replay(changes, conflicts, info), dim
 
 
-def product_rows(products: DataFrame, categories: DataFrame, suppliers: DataFrame, flat: DataFrame | None = None) -> DataFrame:
-    """The k-th product batch flattened with the k-th category and supplier batches, plus any
-    batches landed already flattened (``flat``: product rows with their category and
-    supplier names)."""
+def product_rows(products: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The k-th product batch flattened with the k-th category and supplier batches."""
     from starloom.sources.landing import with_batch_rank
 
     p = with_batch_rank(products)
     c = with_batch_rank(categories).select("batch_rank", "category_id", "category_name")
     s = with_batch_rank(suppliers).select("batch_rank", "supplier_id", "company_name")
     joined = p.join(c, ["batch_rank", "category_id"]).join(s, ["batch_rank", "supplier_id"])
-    cols = ["product_id", "product_name", "category_name", "company_name", "etl_execution"]
-    rows = joined.select(*cols)
-    if flat is not None:
-        rows = rows.unionByName(flat.select(*cols))
-    return rows.select(
+    return joined.select(
         F.col("product_id").alias("productid_nk"),
         cut("product_name", 40).alias("product_name"),
         cut("category_name", 15).alias("category_name"),
@@ -226,13 +220,10 @@ def product_rows(products: DataFrame, categories: DataFrame, suppliers: DataFram
 PRODUCT_TRACKED = ["product_name", "category_name", "supplier_name"]
 
 
-def product_dimension(products: DataFrame, categories: DataFrame, suppliers: DataFrame, flat: DataFrame | None = None):
+def product_dimension(products: DataFrame, categories: DataFrame, suppliers: DataFrame):
     """(replay, type 1 product dimension with ``open_exec``/``open_rank``)."""
-    rows = product_rows(products, categories, suppliers, flat)
-    info_src = products.select("etl_execution", "etl_load")
-    if flat is not None:
-        info_src = info_src.unionByName(flat.select("etl_execution", "etl_load"))
-    return _scd1(rows, batch_info(info_src), "productid_nk", PRODUCT_TRACKED, "product_key")
+    rows = product_rows(products, categories, suppliers)
+    return _scd1(rows, batch_info(products), "productid_nk", PRODUCT_TRACKED, "product_key")
 
 
 def dim_product(products: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:

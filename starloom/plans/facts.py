@@ -21,7 +21,7 @@ from starloom.functions.dates import date_key
 from starloom.functions.numeric import one
 from starloom.functions.text import code_match_key
 from starloom.operators.keys import number_rows
-from starloom.operators.versions import current_lines, newest_batch_rows, single_version
+from starloom.operators.versions import newest_batch_rows, single_version
 from starloom.plans import dimensions as D
 from starloom.plans.staging import sales_candidates, sales_rejects_from_candidates, staged_sales_from_candidates
 from starloom.sources.landing import batch_ids, batch_ranks, with_batch_rank
@@ -45,6 +45,11 @@ FACT_COLUMNS = [
     "extended_amount",
 ]
 
+FACT_SCHEMA = (
+    "fact_sales_key bigint, order_date_key int, customer_key bigint, product_key bigint, employee_key bigint, shipper_key bigint, "
+    "supplier_key bigint, order_number bigint, order_qty int, unit_price decimal(19,4), discount decimal(5,4), extended_amount decimal(19,4)"
+)
+
 #: Reject reasons in reporting order: unresolved keys, then failed checks.
 REASONS = ["customer", "supplier", "employee", "product", "shipper", "quantity", "price", "discount"]
 
@@ -61,13 +66,9 @@ class Landing:
     categories: DataFrame
     employees: DataFrame
     shippers: DataFrame
-    flat_products: DataFrame | None = None
 
     @classmethod
     def from_warehouse(cls, wh) -> "Landing":
-        from starloom.sources.landing import FLAT_PRODUCTS
-
-        flat = wh.landing(FLAT_PRODUCTS) if wh.has_landing(FLAT_PRODUCTS) else None
         return cls(
             *(
                 wh.landing(t)
@@ -81,8 +82,7 @@ class Landing:
                     "land_employees",
                     "land_shippers",
                 )
-            ),
-            flat_products=flat,
+            )
         )
 
 
@@ -110,7 +110,7 @@ class Dimensions:
         cr.changes = cr.changes.persist()
         sr = D.supplier_replay(land.suppliers)
         sr.changes = sr.changes.persist()
-        pr, products = D.product_dimension(land.products, land.categories, land.suppliers, land.flat_products)
+        pr, products = D.product_dimension(land.products, land.categories, land.suppliers)
         er, employees = D.employee_dimension(land.employees)
         shr, shippers = D.shipper_dimension(land.shippers)
         customers = key_versions(
@@ -128,22 +128,22 @@ class Dimensions:
         )
 
 
-def round_staging(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stage every landing round: the k-th order batch with the k-th line batch.
+def round_staging(orders: DataFrame, lines: DataFrame, rounds: list[tuple[int, int, int]]) -> tuple[DataFrame, DataFrame]:
+    """Stage landing rounds, given as (rank, order batch, line batch): each order batch with its line batch.
 
-    Returns (staged rows with ``round_rank``, quarantined candidates with ``round_rank``).
+    Returns (staged rows, quarantined candidates), both with ``round_rank``. Older batches are not read.
     """
-    order_ids = batch_ids(orders)
-    o = with_batch_rank(orders, order_ids)
-    l = with_batch_rank(lines)
-    cands = sales_candidates(o.withColumnRenamed("batch_rank", "round_rank"), l.withColumnRenamed("batch_rank", "round_rank"), on=("round_rank",))
-    exec_of = F.create_map(*[x for i, b in enumerate(order_ids, 1) for x in (F.lit(i), F.lit(b))]) if order_ids else None
-    cands = cands.withColumn("round_exec", exec_of[F.col("round_rank")] if exec_of is not None else F.lit(None).cast("bigint"))
-    staged = staged_sales_from_candidates(
-        cands, F.lit(None).cast("timestamp_ntz"), F.col("round_exec"), keep=("round_rank",)
-    )
-    rejects = sales_rejects_from_candidates(cands, keep=("round_rank", "round_exec"))
-    return staged, rejects
+
+    def of_rounds(df, batches):
+        ranks = [(b, k, execution) for b, (k, execution, _) in zip(batches, rounds)]
+        ranks = df.sparkSession.createDataFrame(ranks, "etl_execution bigint, round_rank int, round_exec bigint")
+        newer = df.where(F.col("etl_execution") >= min(batches, default=0))
+        return newer.join(F.broadcast(ranks), "etl_execution")  # one row per landing run
+
+    o, l = of_rounds(orders, [r[1] for r in rounds]), of_rounds(lines, [r[2] for r in rounds])
+    cands = sales_candidates(o, l, on=("round_rank", "round_exec"))
+    staged = staged_sales_from_candidates(cands, F.lit(None).cast("timestamp_ntz"), F.col("round_exec"), keep=("round_rank", "round_exec"))
+    return staged, sales_rejects_from_candidates(cands, keep=("round_rank", "round_exec"))
 
 
 def _valid_at(hist: DataFrame, rank_col: str, day: F.Column) -> F.Column:
@@ -211,18 +211,17 @@ def resolve_keys(staged: DataFrame, dims: Dimensions, rank_col: str = "round_ran
     return s.withColumn("reasons", reasons).withColumn("eligible", reasons == "")
 
 
-def apply_high_water(resolved: DataFrame, first_high_water: dt.date | F.Column = FIRST_HIGH_WATER) -> DataFrame:
+def _with_high_water(rounds: DataFrame, first: dt.date) -> DataFrame:
+    """``high_water`` before each round, from the ``newest`` eligible date of every round."""
+    before = Window.orderBy("round_rank").rowsBetween(Window.unboundedPreceding, -1)  # one row per landing run
+    return rounds.withColumn("high_water", F.greatest(F.lit(first), F.max("newest").over(before)))
+
+
+def apply_high_water(resolved: DataFrame, first_high_water: dt.date = FIRST_HIGH_WATER) -> DataFrame:
     """Add ``high_water`` (before the row's round) and ``status`` ('loaded', 'late', 'rejected')."""
-    hw0 = first_high_water if isinstance(first_high_water, F.Column) else F.lit(first_high_water)
-    per_round = resolved.groupBy("round_rank").agg(
-        F.max(F.when(F.col("eligible"), F.col("_day"))).alias("_m")
-    )
-    before = Window.orderBy("round_rank").rowsBetween(Window.unboundedPreceding, -1)
-    per_round = per_round.select(
-        "round_rank", F.greatest(hw0, F.coalesce(F.max("_m").over(before), hw0)).alias("high_water")
-    )
+    per_round = resolved.groupBy("round_rank").agg(F.max(F.when(F.col("eligible"), F.col("_day"))).alias("newest"))
     # one row per landing round: small by construction, so it is broadcast
-    out = resolved.join(F.broadcast(per_round), "round_rank")
+    out = resolved.join(F.broadcast(_with_high_water(per_round, first_high_water).drop("newest")), "round_rank")
     status = (
         F.when(F.col("_day") <= F.col("high_water"), "late")
         .when(F.col("eligible"), "loaded")
@@ -272,6 +271,8 @@ class IncrementalLoad:
 
     evaluated: DataFrame
     quarantined: DataFrame
+    rounds: list[tuple[int, int, int]]  # rank, order batch, line batch
+    first_high_water: dt.date = FIRST_HIGH_WATER
 
     def fact(self, start_key: int = 0) -> DataFrame:
         return fact_rows(self.evaluated.where(F.col("status") == "loaded"), start_key)
@@ -281,14 +282,18 @@ class IncrementalLoad:
         return shape_fact(self.evaluated.where(F.col("status") == "loaded"))
 
     def accounting(self) -> DataFrame:
-        e = self.evaluated
-        return e.groupBy(F.col("round_exec").alias("etl_execution")).agg(
-            F.first("high_water").alias("high_water"),
+        """What became of the staged rows of each round, rounds without any included."""
+        counted = self.evaluated.groupBy("round_rank").agg(
+            F.max(F.when(F.col("eligible"), F.col("_day"))).alias("newest"),
             F.count(F.lit(1)).alias("staged"),
             F.count(F.when(F.col("status") == "loaded", 1)).alias("loaded"),
             F.count(F.when(F.col("status") == "late", 1)).alias("skipped_late"),
             F.count(F.when(F.col("status") == "rejected", 1)).alias("rejected"),
         )
+        rounds = self.evaluated.sparkSession.createDataFrame([r[:2] for r in self.rounds], "round_rank int, etl_execution bigint")
+        per_round = _with_high_water(rounds.join(counted, "round_rank", "left"), self.first_high_water)
+        counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("staged", "loaded", "skipped_late", "rejected")]
+        return per_round.select("etl_execution", "high_water", *counts)
 
     def rejects(self) -> DataFrame:
         r = self.evaluated.where(F.col("status") == "rejected")
@@ -314,26 +319,23 @@ def incremental_load(
     already in the fact, whose latest order date is ``first_high_water``.
     """
     dims = dims or Dimensions.build(land)
-    staged, quarantined = round_staging(land.orders, land.lines)
-    if from_round > 1:
-        staged = staged.where(F.col("round_rank") >= from_round)
-        quarantined = quarantined.where(F.col("round_rank") >= from_round)
-    resolved = resolve_keys(staged.withColumn("round_exec", F.col("etl_execution")), dims)
-    return IncrementalLoad(apply_high_water(resolved, first_high_water), quarantined)
+    batches = zip(batch_ids(land.orders), batch_ids(land.lines))
+    rounds = [(k, *both) for k, both in enumerate(batches, 1) if k >= from_round]
+    staged, quarantined = round_staging(land.orders, land.lines, rounds)
+    evaluated = apply_high_water(resolve_keys(staged, dims), first_high_water)
+    return IncrementalLoad(evaluated, quarantined, rounds, first_high_water)
 
 
 def full_rebuild(land: Landing, dims: Dimensions | None = None) -> tuple[DataFrame, DataFrame]:
     """(fact, rejects) from each order's newest landed version and its newest lines.
 
-    Orders whose newest batch holds differing rows are rejected as 'order_versions'.
+    Orders whose newest batch holds differing rows, load times aside, are rejected as 'order_versions'.
     """
     dims = dims or Dimensions.build(land)
-    order_cols = ["customer_id", "employee_id", "ship_via", "order_date"]
-    newest = newest_batch_rows(land.orders, "order_id")
-    newest = with_batch_rank(newest, batch_ids(land.orders))
-    one, conflicted = single_version(newest.select("order_id", "batch_rank", *order_cols), "order_id", ["batch_rank", *order_cols])
-    lines = current_lines(land.lines)
-    cands = sales_candidates(one, lines).join(one.select("order_id", "batch_rank"), "order_id")
+    newest = with_batch_rank(newest_batch_rows(land.orders, "order_id"), batch_ids(land.orders)).drop("etl_load")
+    one, conflicted = single_version(newest, "order_id", [c for c in newest.columns if c != "order_id"])
+    lines = newest_batch_rows(land.lines, "order_id").drop("etl_load").dropDuplicates()
+    cands = sales_candidates(one, lines, carry=("batch_rank",))
     staged = staged_sales_from_candidates(
         cands, F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("bigint"), keep=(F.col("batch_rank").alias("round_rank"),)
     )

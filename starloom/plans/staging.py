@@ -139,11 +139,12 @@ def stage_shippers(landed: DataFrame, load_time, run_id) -> DataFrame:
     return landed.select("shipper_id", "company_name", *_stamps(load_time, run_id))
 
 
-def sales_candidates(orders: DataFrame, lines: DataFrame, on: tuple = ()) -> DataFrame:
+def sales_candidates(orders: DataFrame, lines: DataFrame, on: tuple = (), carry: tuple = ()) -> DataFrame:
     """Every pair of an order row and a line row with the same order id (repeats multiply).
 
-    ``on`` adds join columns present on both sides (such as a landing round)."""
-    o = orders.select("order_id", *on, "customer_id", "employee_id", "ship_via", "order_date")
+    ``on`` adds join columns present on both sides (such as a landing round), ``carry`` further columns of the
+    order."""
+    o = orders.select("order_id", *on, *carry, "customer_id", "employee_id", "ship_via", "order_date")
     l = lines.select("order_id", *on, "product_id", "unit_price", "quantity", "discount")
     return o.join(l, ["order_id", *on])
 

@@ -142,15 +142,12 @@ def batch_ranks(df: DataFrame) -> DataFrame:
 def with_batch_rank(df: DataFrame, ids: list[int] | None = None) -> DataFrame:
     """Add ``batch_rank`` = 1 for the oldest landed batch, 2 for the next, ...
 
-    The run ids (one per landing run) come to the Spark driver and become a literal map, so no
-    join on ``etl_execution`` is needed: a join on it would send a whole batch, possibly a
-    third of the table, to one task.
+    The table of ranks has one row per landing run and is broadcast: a shuffle on ``etl_execution``
+    would send a whole batch, possibly a third of the table, to one task.
     """
     ids = batch_ids(df) if ids is None else ids
-    if not ids:
-        return df.withColumn("batch_rank", F.lit(None).cast("int"))
-    mapping = F.create_map(*[x for i, b in enumerate(ids, 1) for x in (F.lit(b), F.lit(i))])
-    return df.withColumn("batch_rank", mapping[F.col("etl_execution")])
+    ranks = df.sparkSession.createDataFrame([(b, i) for i, b in enumerate(ids, 1)], "etl_execution bigint, batch_rank int")
+    return df.join(F.broadcast(ranks), "etl_execution", "left").select(*df.columns, "batch_rank")
 
 
 def without_stamps(df: DataFrame) -> DataFrame:

@@ -30,29 +30,11 @@ def next_run_id(log: DataFrame) -> int:
     return int(top or 0) + 1
 
 
-def log_run(
-    wh,
-    run_id: int,
-    flow: str,
-    started_at: dt.datetime,
-    rows_total: int | None,
-    rows_new: int | None = None,
-    rows_modified: int | None = None,
-) -> None:
-    """Append one run-log row to the warehouse's own log table."""
-    row = (
-        int(run_id),
-        local_user(),
-        local_machine(),
-        flow,
-        started_at,
-        None if rows_total is None else int(rows_total),
-        None if rows_new is None else int(rows_new),
-        None if rows_modified is None else int(rows_modified),
-    )
-    wh.spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-        wh.path("logs", "etl_runs")
-    )
+def log_runs(wh, first_id: int, runs: list[tuple], started_at: dt.datetime | None = None) -> None:
+    """Append one run-log row for each (flow, rows in total, new rows, modified rows), with rising run ids."""
+    started = started_at or dt.datetime.now()
+    rows = [(first_id + i, local_user(), local_machine(), flow, started, *counts) for i, (flow, *counts) in enumerate(runs)]
+    wh.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(wh.path("logs", "etl_runs"))
 
 
 def latest_runs(log: DataFrame) -> DataFrame:
