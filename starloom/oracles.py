@@ -5,7 +5,7 @@ from __future__ import annotations
 
 
 def oracle_queries() -> dict[str, str]:
-    from starloom.jobs import dimensions, dml, functions, integrity, landing, reports, staging, tables
+    from starloom.jobs import contacts_and_baskets, dimensions, dml, functions, integrity, landing, reports, staging, tables
     from starloom.streaming import sales
 
     return {
@@ -57,5 +57,9 @@ def oracle_queries() -> dict[str, str]:
         "insert_literal_shippers": dml.INSERT_LITERAL_SHIPPERS_SQL,
         "snapshot_table_as": tables.SNAPSHOT_TABLE_AS_SQL,
         "current_customers_view": tables.CURRENT_CUSTOMERS_VIEW_SQL,
+        "contact_directory": contacts_and_baskets.CONTACT_DIRECTORY_SQL,
+        "ship_place_coverage": contacts_and_baskets.SHIP_PLACE_COVERAGE_SQL,
+        "products_bought_together": contacts_and_baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
+        "customer_cohort_retention": contacts_and_baskets.CUSTOMER_COHORT_RETENTION_SQL,
         "stream_daily_sales_totals": sales.DAILY_SALES_TOTALS_SQL,
     }

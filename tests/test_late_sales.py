@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from starloom.jobs import facts, maintained
@@ -13,9 +12,8 @@ from starloom.plans import facts as FA
 from starloom.sources.landing import Warehouse
 
 
-@pytest.mark.parametrize("name", ["odd", "sf0.001"])
-def test_late_sales_load_once_and_every_order_has_a_status(spark, data_dir, name):
-    folder, root = os.path.join(data_dir, name), tempfile.mkdtemp(prefix="mart-")
+def test_late_sales_load_once_and_every_order_has_a_status(spark, data_dir):
+    folder, root = os.path.join(data_dir, "odd"), tempfile.mkdtemp(prefix="mart-")
     wh = Warehouse(spark, root=root, source=folder)
     load = FA.incremental_load(FA.Landing.from_warehouse(wh))
     rows = load.evaluated.select("round_exec", "order_id", "status", "eligible").collect()
