@@ -90,8 +90,10 @@ def upper_per_char(c) -> Column:
 
 
 def lower_per_char(c) -> Column:
-    """Lower-case each character; characters with no single-character lower form stay."""
-    return _per_char(_c(c), F.lower)
+    """Lower-case each character; characters with no single-character lower form stay.
+
+    Lower-casing a whole text would turn a capital sigma at the end of a word into its final form."""
+    return _per_char(F.translate(_c(c), "Σ", "σ"), F.lower)
 
 
 def like_ci(c, pattern: str) -> Column:

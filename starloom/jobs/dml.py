@@ -81,34 +81,30 @@ CUSTOMER_RECORD = ["customer_id", "company_name", "city", "country"]
 
 
 def customer_target(landed: DataFrame, exec_id: int) -> DataFrame:
-    """Keyed customer table from one batch: codes with differing rows dropped, repeats once."""
-    clean, _ = single_version(batch(landed, exec_id), "customer_id", CUSTOMER_RECORD[1:])
+    """Keyed customer table from one batch: rows that differ in their load time only count once, and codes
+    whose rows differ in any other column are dropped."""
+    rows = batch(landed, exec_id).drop("etl_load")
+    clean, _ = single_version(rows, "customer_id", [c for c in rows.columns if c != "customer_id"])
     return clean.select(*CUSTOMER_RECORD)
 
 
 def insert_new_customers(spark: SparkSession, source: str) -> DataFrame:
-    """Insert the newest snapshot's new customers into the keyed table of the one before;
-    a NULL, existing or repeated code fails the whole batch. A record landed twice
-    identically is one call delivered twice, so identical calls count once."""
+    """Insert the newest snapshot's new customers into the keyed table of the one before; a NULL, existing or
+    repeated code fails the whole batch. The snapshot gives one call for each different record."""
     landed = reader(spark, source).landing("land_customers")
     ids = batch_ids(landed)
     target = customer_target(landed, ids[-2])
-    calls = (
-        batch(landed, ids[-1])
-        .select(*CUSTOMER_RECORD)
-        .distinct()
-        .join(target.select("customer_id"), "customer_id", "left_anti")
-    )
+    calls = batch(landed, ids[-1]).select(*CUSTOMER_RECORD).distinct().join(target.select("customer_id"), "customer_id", "left_anti")
     return dml.batch_insert(target, calls, "customer_id")
 
 
 def update_customers_by_key(spark: SparkSession, source: str) -> DataFrame:
-    """Overwrite the keyed customer table from the newest snapshot's rows as calls; the
-    latest call per code wins (calls are sequenced by landing time)."""
+    """Overwrite the keyed customer table from the newest snapshot's rows as calls, in the order of their load
+    times (and of their values, where these are equal); the last call per code wins."""
     landed = reader(spark, source).landing("land_customers")
     ids = batch_ids(landed)
     target = customer_target(landed, ids[-2])
-    calls = batch(landed, ids[-1]).select(*CUSTOMER_RECORD, F.unix_micros(F.col("etl_load").cast("timestamp")).alias("seq"))
+    calls = batch(landed, ids[-1]).select(*CUSTOMER_RECORD, F.struct("etl_load", *CUSTOMER_RECORD[1:]).alias("seq"))
     return dml.batch_update_by_key(target, calls, "customer_id", "seq", CUSTOMER_RECORD[1:])
 
 

@@ -295,7 +295,8 @@ class IncrementalLoad:
         counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("staged", "loaded", "skipped_late", "rejected")]
         return per_round.select("etl_execution", "high_water", *counts)
 
-    def rejects(self) -> DataFrame:
+    def rejects(self, *more: str) -> DataFrame:
+        """Rejected rows with their reasons, and any ``more`` columns of the evaluated rows."""
         r = self.evaluated.where(F.col("status") == "rejected")
         return r.select(
             F.col("round_exec").alias("etl_execution"),
@@ -304,6 +305,7 @@ class IncrementalLoad:
             "customer_code",
             "order_date",
             "reasons",
+            *more,
         )
 
 

@@ -33,16 +33,16 @@ def build_session(master: str | None = None, app_name: str = "starloom", conf: d
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for intermediate tables and job outputs.
+    """Shared folder for intermediate tables and job outputs: the session's ``spark.checkpoint.dir``.
 
-    Uses the cluster's ``spark.checkpoint.dir`` when set. Otherwise falls back to the
-    session's warehouse directory (also a shared location on a cluster) and registers a
-    checkpoint directory beneath it so ``DataFrame.checkpoint()`` works.
+    Where it is unset, a local session uses its warehouse directory. On a cluster that could be a disk
+    which other machines don't see, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        root = warehouse.rstrip("/") + "/_starloom_work"
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        root = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/") + "/_starloom_work"
         spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numeric import net_line_amount
 from starloom.operators.versions import current_lines, current_orders
-from starloom.streaming.sink import read_version, write_version
+from starloom.session import path_exists
 
 
 def tagged_union(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -28,11 +28,9 @@ def tagged_union(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def arrived(spark: SparkSession, root: str, table: str, columns: list[str]) -> DataFrame | None:
     path = f"{root}/arrived"
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+    if not path_exists(spark, path):
         return None
-    df = spark.read.parquet(path).where(F.col("_table") == table)
-    return df.select(*columns)
+    return spark.read.parquet(path).where(F.col("_table") == table).select(*columns)
 
 
 def record_arrivals(batch: DataFrame, root: str, batch_id: int) -> None:
@@ -58,6 +56,12 @@ ORDER_COLUMNS = [
 LINE_COLUMNS = ["order_id", "product_id", "unit_price", "quantity", "discount", "etl_load", "etl_execution"]
 
 
+def replace_rounds(rows: DataFrame, path: str, rounds: list[tuple[int, int, int]]) -> None:
+    """Write each round's rows in place of what its folder held, also where no rows are left."""
+    for rank, *_ in rounds:
+        rows.where(F.col("round_rank") == rank).drop("round_rank").write.mode("overwrite").parquet(f"{path}/round_rank={rank}")
+
+
 def run_fact_stream(
     spark: SparkSession, orders_source: str, lines_source: str, order_schema, line_schema, landing, root: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
@@ -66,14 +70,13 @@ def run_fact_stream(
     arrived stream rows). A round loads once both its batches have arrived.
 
     A micro-batch only reloads the rounds at or after the earliest round its rows belong to:
-    the fact is partitioned by round, the high-water date and the largest key before that
-    round come from the committed fact, and only the affected round partitions are
-    overwritten. Replaying a micro-batch after a restart rewrites the same partitions with
-    the same rows.
+    fact and rejects are kept by round, the high-water date and the largest key before that
+    round come from the committed fact, and only the affected rounds are overwritten.
+    Replaying a micro-batch after a restart rewrites the same rounds with the same rows.
     """
     from dataclasses import replace
 
-    from starloom.plans.facts import FIRST_HIGH_WATER, Dimensions, batch_ranks, incremental_load
+    from starloom.plans.facts import FACT_SCHEMA, FIRST_HIGH_WATER, Dimensions, batch_ranks, incremental_load
 
     # the dimensions come from the (static) landing tables: build and key them once per run
     dims = Dimensions.build(landing)
@@ -95,16 +98,18 @@ def run_fact_stream(
         if first is None:
             return
         high_water, top_key = FIRST_HIGH_WATER, 0
-        if _exists(spark, fact_path):
+        if path_exists(spark, fact_path):
             done = spark.read.parquet(fact_path).where(F.col("round_rank") < first)
             row = done.agg(F.max("order_date_key").alias("d"), F.max("fact_sales_key").alias("k")).first()
             if row["d"] is not None:
                 high_water = dt.date(row["d"] // 10000, row["d"] // 100 % 100, row["d"] % 100)
                 top_key = row["k"]
         load = incremental_load(replace(landing, orders=o, lines=l), dims, from_round=first, first_high_water=high_water)
-        # Only the rounds reloaded here are replaced, whatever the session's own overwrite mode.
-        writer = load.fact(top_key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("round_rank").parquet(fact_path)
+        evaluated = load.evaluated.persist()
+        load = replace(load, evaluated=evaluated)
+        replace_rounds(load.fact(top_key), fact_path, load.rounds)
+        replace_rounds(load.rejects("round_rank"), f"{root}/fact_sales_rejects", load.rounds)
+        evaluated.unpersist()
 
     query = (
         tagged_union(orders, lines)
@@ -114,14 +119,11 @@ def run_fact_stream(
         .start()
     )
     query.awaitTermination()
+    if not path_exists(spark, fact_path):
+        return spark.createDataFrame([], FACT_SCHEMA)
     return spark.read.parquet(fact_path).drop("round_rank")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
-
-
 def _daily_totals_sql() -> str:
     from starloom.jobs.reports import CURRENT_LINES_SQL
 

@@ -32,6 +32,7 @@ def test_case_mapping_keeps_characters_without_single_character_forms(spark):
     assert one(spark, upper_per_char("v"), "straße über") == "STRAßE ÜBER"
     assert one(spark, upper_per_char("v"), "abc") == "ABC"
     assert one(spark, lower_per_char("v"), "İSTANBUL Äb") == "İstanbul äb"
+    assert one(spark, lower_per_char("v"), "ΟΔΟΣ ΣΑΣ") == "οδοσ σασ"
     assert one(spark, upper_per_char("v"), None) is None
 
 

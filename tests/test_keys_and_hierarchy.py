@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from starloom.jobs.hierarchy import reporting_edges
-from starloom.operators.hierarchy import ancestor_pairs, resolve_chains
+from starloom.operators.hierarchy import resolve_chains, subtree_totals
 from starloom.operators.keys import number_rows
 
 
@@ -39,17 +39,20 @@ def test_chains_cover_ok_dangling_cycle_and_ambiguous(spark):
     assert got[30][2] == "ambiguous" and got[31][2] == "ambiguous"
 
 
-def test_ancestor_pairs_match_walking_up(spark):
-    parents = {i: (i - 1) // 2 if i else None for i in range(40)}
-    edges = spark.createDataFrame([(k, v) for k, v in parents.items()], "id long, parent long")
-    pairs = {(r["id"], r["anc"]) for r in ancestor_pairs(edges, edges.select("id")).collect()}
-    expected = set()
+def test_subtree_totals_match_walking_up(spark):
+    # a binary tree, a long chain below one of its leaves, and a node whose parent is not in the table
+    parents = {i: (i - 1) // 2 if i else None for i in range(40)} | {i: i - 1 for i in range(40, 60)} | {100: 999, 101: 100}
+    edges = spark.createDataFrame(list(parents.items()), "id long, parent long")
+    values = spark.createDataFrame([(i, i) for i in parents if i != 3], "id long, v int")
+    size, total = dict.fromkeys(parents, 0), dict.fromkeys(parents, 0)
     for node in parents:
-        p = parents[node]
-        while p is not None:
-            expected.add((node, p))
-            p = parents[p]
-    assert pairs == expected
+        at = node
+        while at in parents:
+            size[at] += 1
+            total[at] += node if node != 3 else 0
+            at = parents[at]
+    got = {r["id"]: (r["size"], int(r["total"])) for r in subtree_totals(edges, values, "v").collect()}
+    assert got == {i: (size[i], total[i]) for i in parents}
 
 
 def test_only_complete_chains_have_a_depth(spark):

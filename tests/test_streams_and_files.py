@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numeric import net_line_amount
 from starloom.jobs.tables import CUSTOMER_EXTRACT_COLUMNS, import_customer_csv
+from starloom.plans.facts import Landing, incremental_load
 from starloom.operators.versions import current_lines, current_orders
 from starloom.sources.files import write_csv
 from starloom.sources.landing import Warehouse, batch_ids
 from starloom.streaming.latest_orders import LATEST_ORDER_COLUMNS, run_latest_orders
 from starloom.streaming.daily_totals import run_daily_totals_stateful
-from starloom.streaming.sales import daily_totals
+from starloom.streaming.sales import daily_totals, run_fact_stream
 
 
 def _lay_out(df, folder, ids, chunks):
@@ -95,3 +96,36 @@ def test_stateful_daily_totals_equal_batch_with_restart(spark, data_dir):
     got = run_daily_totals_stateful(spark, f"{o_src}/*", f"{l_src}/*", orders.schema, lines.schema, root, max_files_per_trigger=3)
     expected = daily_totals(orders, lines)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_fact_stream_equals_incremental_load_with_restart(spark, data_dir):
+    # The session's own overwrite mode must not matter, nor that batches arrive in parts.
+    wh = Warehouse(spark, source=os.path.join(data_dir, "odd"))
+    landing = Landing.from_warehouse(wh)
+    o_ids, l_ids = batch_ids(landing.orders), batch_ids(landing.lines)
+    o_src, l_src, root = (tempfile.mkdtemp(prefix=p) for p in ("fo-", "fl-", "froot-"))
+    half = len(o_ids) // 2
+
+    def run():
+        return run_fact_stream(spark, f"{o_src}/*", f"{l_src}/*", landing.orders.schema, landing.lines.schema, landing, root, max_files_per_trigger=3)
+
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        _lay_out(landing.orders, o_src, o_ids[:half], 2)
+        _lay_out(landing.lines, l_src, l_ids[:half], 2)
+        run()
+        for df, folder, ids in ((landing.orders, o_src, o_ids), (landing.lines, l_src, l_ids)):
+            for i, b in enumerate(ids[half:], half):
+                df.where(F.col("etl_execution") == b).repartition(2).write.parquet(f"{folder}/{i:04d}")
+        got = run()
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    load = incremental_load(landing)
+    expected = load.fact().select(*got.columns)
+    assert got.count() == expected.count() > 0
+    assert got.drop("fact_sales_key").exceptAll(expected.drop("fact_sales_key")).count() == 0
+    assert got.select("fact_sales_key").distinct().count() == got.count()
+    rejects = spark.read.parquet(f"{root}/fact_sales_rejects").drop("round_rank")
+    assert rejects.count() == load.rejects().count() > 0
+    assert rejects.exceptAll(load.rejects()).count() == 0
