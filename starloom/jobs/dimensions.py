@@ -47,7 +47,10 @@ def _replay_job(wh: Warehouse, name: str, dim: DataFrame, changes: DataFrame | N
         conflicts.write.mode("overwrite").parquet(wh.path("dimensions", f"{name}_conflicts"))
     if log is not None:
         log.write.mode("overwrite").parquet(wh.path("dimensions", f"{name}_changes"))
-    return _write_dimension(wh, name, dim)
+    written = _write_dimension(wh, name, dim)
+    if changes is not None:
+        changes.unpersist()
+    return written
 
 
 def dim_customer_scd2(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
@@ -73,9 +76,9 @@ def dim_customer_scd2(spark: SparkSession, source: str, root: str | None = None)
 def dim_supplier_scd2(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Type 2 supplier dimension replayed from every landed supplier batch."""
     wh = writer(spark, source, root)
-    landed = wh.landing("land_suppliers")
-    replay = D.supplier_replay(landed)
-    return _replay_job(wh, "dim_supplier", D.dim_supplier(landed), replay.changes, replay.conflicts, None)
+    replay = D.supplier_replay(wh.landing("land_suppliers"))
+    replay.changes = replay.changes.persist()
+    return _replay_job(wh, "dim_supplier", D.dim_supplier(replay), replay.changes, replay.conflicts, None)
 
 
 def dim_product_scd1(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:

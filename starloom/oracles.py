@@ -56,6 +56,7 @@ def oracle_queries() -> dict[str, str]:
         "rename_country_values": dml.RENAME_COUNTRY_VALUES_SQL,
         "insert_literal_shippers": dml.INSERT_LITERAL_SHIPPERS_SQL,
         "snapshot_table_as": tables.SNAPSHOT_TABLE_AS_SQL,
+        "compact_customer_landing": tables.COMPACT_CUSTOMER_LANDING_SQL,
         "current_customers_view": tables.CURRENT_CUSTOMERS_VIEW_SQL,
         "contact_directory": contacts_and_baskets.CONTACT_DIRECTORY_SQL,
         "ship_place_coverage": contacts_and_baskets.SHIP_PLACE_COVERAGE_SQL,

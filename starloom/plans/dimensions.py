@@ -174,14 +174,10 @@ def supplier_replay(landed: DataFrame) -> Replay:
     return Replay(changes, conflicts, info)
 
 
-def supplier_history(landed: DataFrame) -> DataFrame:
-    versions = versions_from_changes(supplier_replay(landed).changes, "supplierid_nk", SUPPLIER_TRACKED)
-    return key_versions(versions, "supplierid_nk", "supplier_key")
-
-
-def dim_supplier(landed: DataFrame) -> DataFrame:
+def dim_supplier(replay: Replay) -> DataFrame:
     """Type 2 supplier dimension: any tracked change opens a version."""
-    return supplier_history(landed).select(
+    versions = versions_from_changes(replay.changes, "supplierid_nk", SUPPLIER_TRACKED)
+    return key_versions(versions, "supplierid_nk", "supplier_key").select(
         "supplier_key",
         "supplierid_nk",
         *SUPPLIER_TRACKED,

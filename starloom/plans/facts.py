@@ -56,16 +56,16 @@ REASONS = ["customer", "supplier", "employee", "product", "shipper", "quantity",
 
 @dataclass
 class Landing:
-    """The landed tables a fact load reads."""
-
-    orders: DataFrame
-    lines: DataFrame
-    customers: DataFrame
-    suppliers: DataFrame
-    products: DataFrame
-    categories: DataFrame
-    employees: DataFrame
-    shippers: DataFrame
+    """The landed tables a fact load reads; a dimension load needs its own only."""
+
+    orders: DataFrame | None = None
+    lines: DataFrame | None = None
+    customers: DataFrame | None = None
+    suppliers: DataFrame | None = None
+    products: DataFrame | None = None
+    categories: DataFrame | None = None
+    employees: DataFrame | None = None
+    shippers: DataFrame | None = None
 
     @classmethod
     def from_warehouse(cls, wh) -> "Landing":

@@ -70,7 +70,7 @@ def test_supplier_scd2_matches_sequential_replay(spark, folder):
     tracked = D.SUPPLIER_TRACKED
     versions, _ = replay_type2(rows, stage, tracked, [])
     expected = sorted((k, v["start_date"], v["end_date"]) for k, vs in versions.items() for v in vs)
-    dim = D.dim_supplier(Warehouse(spark, source=folder).landing("land_suppliers")).collect()
+    dim = D.dim_supplier(D.supplier_replay(Warehouse(spark, source=folder).landing("land_suppliers"))).collect()
     assert sorted((r["supplierid_nk"], r["start_date"], r["end_date"]) for r in dim) == expected
 
 
