@@ -3,7 +3,8 @@
 A sketch of a text takes the two smallest hashes among its shingles, each labelled with how often it
 occurred before, and keeps them in text order. Two texts agree in a sketch only if they share these
 shingles in the same order, which follows their edit similarity. Texts that agree in a band of sketches are
-aligned with the text of that band that has most such neighbours.
+first aligned with the text of that band that has most such neighbours, which joins most of them. Those that
+are still apart are then aligned with each other, block against block.
 """
 
 from __future__ import annotations
@@ -87,11 +88,31 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return aligned / max(1, len(a) + len(b) - aligned)
 
 
-def near_text_groups(docs: DataFrame, length: int = 5, min_similarity: float = 0.8, bands: int = 20, rows: int = 2) -> DataFrame:
+def _blocks_apart(members: DataFrame, block: int) -> DataFrame:
+    """The pairs of blocks in which texts of one band value meet all those of other components.
+
+    Takes and returns ``first``, ``band``, ``value`` and ``component``; ``low`` and ``high`` name a pair of
+    blocks and ``own`` the text's own one. The largest component of a band value is never compared with itself.
+    """
+    sizes = members.groupBy("band", "value", "component").agg(F.count("*").alias("n"))
+    apart = sizes.groupBy("band", "value").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    apart = apart.select("band", "value", "main.component", F.ceil((F.col("n") - F.col("main.n")) / block).alias("others"), F.ceil(F.col("main.n") / block).alias("mains"))
+    met = members.join(apart.withColumnRenamed("component", "main"), ["band", "value"])
+    in_main, spot = F.col("component") == F.col("main"), F.xxhash64("first", "band")
+    met = met.withColumn("own", F.when(in_main, F.col("others") + F.pmod(spot, "mains")).otherwise(F.pmod(spot, "others")))
+    last = F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+    return met.select("first", "band", "value", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
+def near_text_groups(
+    docs: DataFrame, length: int = 5, min_similarity: float = 0.8, bands: int = 20, rows: int = 2, block: int = 256
+) -> DataFrame:
     """``doc_id``, ``group_id`` (the smallest ``doc_id`` of its group) and ``kept`` for every row.
 
     Groups are connected by links between texts whose aligned similarity over shingles of ``length`` words is
-    ``min_similarity`` or more; texts that are equal, case and punctuation aside, are always in one group.
+    ``min_similarity`` or more; texts that are equal, case and punctuation aside, are always in one group. Any
+    two texts that agree in one of ``bands`` bands of ``rows`` sketches are in one group or have been aligned.
     Texts without words, nulls among them, are equal. Rows without a ``doc_id`` stay on their own and are kept.
     Rows with the same ``doc_id`` are one document. Other columns are ignored.
     """
@@ -118,7 +139,30 @@ def near_text_groups(docs: DataFrame, length: int = 5, min_similarity: float = 0
         return pa.array([aligned_similarity(x, y, min_similarity) for x, y in zip(shingles(a, length), shingles(b, length))], pa.float64())
 
     compared = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    links = compared.where(similarity("text_a", "text_b") >= min_similarity).select("a", "b")
+    links = materialize(compared.where(similarity("text_a", "text_b") >= min_similarity).select("a", "b"))
+
+    def join_apart(met: pa.Table) -> pa.Table:
+        first, component, own = (met[c].to_numpy() for c in ("first", "component", "own"))
+        band, within = met["band"][0].as_py(), met["low"][0] == met["high"][0]
+        found = shingles(met["text"].combine_chunks(), length)
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        sketches = np.stack([sketch_bands(x, bands, rows) if len(x) else np.zeros(bands, np.uint64) for x in found])
+        joined = []
+        for i in range(1, len(found)):
+            # Each pair is aligned in the first band it shares, and only if its lengths allow the similarity.
+            open_pairs = (component[:i] != component[i]) & (within | (own[:i] != own[i])) & ((sketches[:i] == sketches[i]).argmax(axis=1) == band)
+            open_pairs &= np.minimum(size[:i], size[i]) >= min_similarity * np.maximum(size[:i], size[i])
+            for j in np.flatnonzero(open_pairs):
+                if component[i] != component[j] and aligned_similarity(found[i], found[j], min_similarity) >= min_similarity:
+                    joined.append((first[i], first[j]))
+                    component = np.where(component == component[j], component[i], component)
+        return pa.table({"a": pa.array([a for a, _ in joined], pa.int64()), "b": pa.array([b for _, b in joined], pa.int64())})
+
+    # The best-connected text of a band has been aligned with all others there.
+    rest = members.join(hubs, ["band", "value"]).where("first != hub.first").join(connected_components(links).toDF("first", "component"), "first", "left")
+    rest = materialize(rest.select("first", "band", "value", F.coalesce("component", "first").alias("component")))
+    met = _blocks_apart(rest, block).join(texts.toDF("first", "text"), "first")
+    links = links.union(met.groupBy("band", "value", "low", "high").applyInArrow(join_apart, "a bigint, b bigint"))
     copies = sketched.join(contents.select("content", "first"), "content").select("doc", "first").distinct()
     groups = connected_components(links.union(copies.where("doc != first")))
     found = docs.select(F.col("doc_id").cast("bigint").alias("doc_id")).join(groups.toDF("doc_id", "group_id"), "doc_id", "left")

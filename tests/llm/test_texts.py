@@ -90,6 +90,23 @@ def test_near_documents(docs):
     assert near_texts.near_text_groups(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [3, 256])
+def test_near_documents_far_from_the_best_connected_one(docs, block):
+    """Made-up copies of one page with edits of their own: few are near enough to any single one."""
+    base, draw = prose(1, 300).split(), random.Random(4)
+    texts = {i: " ".join(f"changed{i}" if j in edits else w for j, w in enumerate(base)) for i in range(40) for edits in [draw.sample(range(300), 3 + i % 5)]}
+    found = [x for t in texts.values() for x in near_texts.shingles(pa.array([t]), 5)]
+    bands = [near_texts.sketch_bands(x, 20, 2) for x in found]
+    groups = list(texts)
+    for a in texts:
+        for b in range(a):
+            if (bands[a] == bands[b]).any() and near_texts.aligned_similarity(found[a], found[b], 0.8) >= 0.8:
+                groups = [groups[b] if g == groups[a] else g for g in groups]
+    smallest = {i: groups.index(g) for i, g in enumerate(groups)}
+    got = {r.doc_id: r.group_id for r in near_texts.near_text_groups(docs(*texts.items()), block=block).collect()}
+    assert got == smallest
+
+
 def test_licences(docs):
     mit = (licences.files("starloom.llm") / "licence_texts" / "MIT.txt").read_text().split("\n%%\n")[0]
     rows = docs((1, f"Copyright (c) 2020 Made Up\n\n{mit.upper()}"), (2, "Some text\nReleased under the MIT licence\nmore"), (3, None), (None, "MIT"))
