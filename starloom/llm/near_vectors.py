@@ -1,8 +1,8 @@
-"""Groups of nearly equal embeddings, found by sorted projection passes.
+"""Groups of nearly equal embeddings, found by passes of random hyperplanes.
 
-A pass draws random hyperplanes, writes on which side of each a vector lies as one bit, and sorts the
-vectors by these bits. Vectors at a small angle share long prefixes and come to stand close together, so
-each is compared with the next few only. What one pass separates, another brings together.
+A pass draws random hyperplanes and writes on which side of each a vector lies as one bit. Vectors at a
+small angle often share all bits, and all vectors that do are compared with each other. What one pass
+separates, another brings together.
 """
 
 from __future__ import annotations
@@ -10,62 +10,70 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import slices, table, vectors
 from starloom.llm.components import connected_components
 from starloom.llm.lines import fingerprint
-from starloom.operators.keys import number_rows
 from starloom.session import materialize
 
-BITS = 62
+BITS = 30
 
 
-def passes_for(rows: int, min_cosine: float, window: int, missed: float) -> int:
-    """Passes after which a pair at ``min_cosine`` has been apart in all of them with chance ``missed``.
+def bits_for(rows: int, window: int) -> int:
+    """Bits that leave about ``window`` of ``rows`` evenly spread vectors together."""
+    return min(BITS, max(1, int(math.log2(max(2, rows) / window))))
 
-    A pair is compared when it shares the bits that leave about ``window`` of ``rows`` vectors.
-    """
-    bits = min(BITS, max(1.0, math.log2(max(2, rows) / window)))
+
+def passes_for(bits: int, min_cosine: float, missed: float) -> int:
+    """Passes after which a pair at ``min_cosine`` has been apart in all of them with chance ``missed``."""
     together = (1 - math.acos(min_cosine) / math.pi) ** bits
     return math.ceil(math.log(missed) / math.log(1 - together)) if together < 1 else 1
 
 
-def _sort_keys(rows: DataFrame, passes: int) -> DataFrame:
+def _with_keys(groups: DataFrame, bits: int, passes: int) -> DataFrame:
+    """``vec`` and ``keys``, its bits in every pass."""
+
     def keys(batches):
         for batch in slices(batches):
             _, matrix = vectors(batch["embedding"])
+            found = np.empty((len(matrix), passes), np.int32)
             for number in range(passes):
-                planes = np.random.default_rng(number).standard_normal((BITS, matrix.shape[1]))
-                bits = (matrix @ planes.T > 0) @ (1 << np.arange(BITS)[::-1])
-                yield table(turn=np.full(len(bits), number, np.int32), key=bits, vec=batch["vec"])
+                planes = np.random.default_rng(number).standard_normal((bits, matrix.shape[1]))
+                found[:, number] = (matrix @ planes.T > 0) @ (1 << np.arange(bits))
+            yield table(vec=batch["vec"], keys=pa.FixedSizeListArray.from_arrays(found.ravel(), passes).cast(pa.list_(pa.int32())))
 
-    return rows.select("vec", "embedding").mapInArrow(keys, "turn int, key bigint, vec bigint")
+    return groups.select("vec", "embedding").mapInArrow(keys, "vec bigint, keys array<int>")
 
 
-def _near(ids: np.ndarray, matrix: np.ndarray, window: int, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)  # keeps the squares in range
-    matrix /= np.sqrt(np.square(matrix).sum(axis=1, keepdims=True))
-    pairs = []
-    for step in range(1, min(window, len(ids) - 1) + 1):
-        close = np.flatnonzero(np.einsum("ij,ij->i", matrix[:-step], matrix[step:]) >= min_cosine)
-        pairs.append((ids[close], ids[close + step]))
-    a, b = map(np.concatenate, zip(*pairs)) if pairs else (np.zeros(0, np.int64),) * 2
-    return np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
+def _connecting(near: np.ndarray) -> list[tuple[int, int]]:
+    """Few of the links in a symmetric matrix, which connect what all of them do."""
+    found, left = [], near.any(axis=1)
+    while left.any():
+        start = int(left.argmax())
+        left[start] = False
+        reached = near[start] & left
+        while reached.any():
+            found += [(start, int(i)) for i in np.flatnonzero(reached)]
+            left &= ~reached
+            reached = near[reached].any(axis=0) & left
+    return found
 
 
-def near_vector_groups(rows: DataFrame, min_cosine: float = 0.95, window: int = 32, missed: float = 1e-3, block: int = 2048) -> DataFrame:
+def near_vector_groups(rows: DataFrame, min_cosine: float = 0.95, window: int = 32, missed: float = 1e-3, block: int = 1024) -> DataFrame:
     """Per row ``vec_id``, ``n_links``, ``component_id`` and ``kept``, for ``vec_id`` and ``embedding``.
 
-    Two vectors are linked if their cosine, in double precision, is ``min_cosine`` or more and a pass
-    compared them; equal vectors always are. ``n_links`` counts the other vectors linked directly,
+    Two vectors are linked if their cosine, in double precision, is ``min_cosine`` or more and they share
+    all bits of a pass; equal vectors always are. ``n_links`` counts the other vectors linked directly,
     ``component_id`` is the smallest ``vec_id`` reachable by links, and ``kept`` marks that one. Vectors that
     are null, zero or hold a null or non-finite component link with nothing, nor do rows without a
     ``vec_id``. Repeated rows count as further equal vectors. Other columns are ignored.
 
-    Equal vectors are compared as one. The number of passes follows the number of different vectors, so
-    that a pair at exactly ``min_cosine`` is missed with a chance of about ``missed`` at any size.
+    Equal vectors are compared as one. The number of passes follows the number of bits, so that a pair at
+    exactly ``min_cosine`` is missed with a chance of about ``missed``, however many vectors lie close by.
+    Where more than ``block`` share their bits, they are compared block against block.
     """
     usable = "vec_id is not null and forall(embedding, x -> x is not null and abs(x) < double('inf')) and exists(embedding, x -> x != 0)"
     rows = rows.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding").withColumn("value", F.expr(f"if({usable}, 1, null)"))
@@ -73,21 +81,45 @@ def near_vector_groups(rows: DataFrame, min_cosine: float = 0.95, window: int =
     groups = materialize(
         rows.where("value is not null").groupBy("value").agg(F.min("vec_id").alias("vec"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     )
-    passes = passes_for(groups.count(), min_cosine, window, missed)
-    placed = number_rows(_sort_keys(groups, passes), ["turn", "key", "vec"], name="place")
-    # A block also gets the first rows of the next one, so that windows reach across.
-    blocks = placed.select("vec", "place", F.expr(f"explode(array_distinct(array(place div {block}, (place - {window}) div {block})))").alias("block"))
-
-    def compare(rows):
-        rows = rows.sort_by("place")
-        _, matrix = vectors(rows["embedding"].combine_chunks())
-        a, b = _near(rows["vec"].to_numpy(), matrix, window, min_cosine)
-        return rows.schema.empty_table().from_pydict({"a": a, "b": b})
-
-    links = materialize(blocks.join(groups.select("vec", "embedding"), "vec").groupBy("block").applyInArrow(compare, "a bigint, b bigint").distinct())
-    copies = groups.select("vec", "copies")
-    linked = links.union(links.select("b", "a")).toDF("vec", "other").join(copies.toDF("other", "n"), "other").groupBy("vec").agg(F.sum("n").alias("n"))
-    components = connected_components(links).toDF("vec", "component")
+    bits = bits_for(groups.count(), window)
+    keyed = materialize(_with_keys(groups, bits, passes_for(bits, min_cosine, missed)))
+    placed = keyed.select("vec", F.posexplode("keys").alias("turn", "key"))
+    parts = placed.groupBy("turn", "key").agg(F.ceil(F.count("*") / block).alias("parts"), F.count("*").alias("n")).where("n > 1")
+    own = F.pmod(F.xxhash64("vec", "turn"), "parts")
+    met = placed.join(parts, ["turn", "key"]).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    # Small groups share a task's call, eight at a time on average; large ones have one for each pair of blocks.
+    call = F.when(F.col("parts") == 1, -1 - F.shiftright("key", 3)).otherwise(F.col("key"))
+    met = met.select("vec", "turn", "key", "own", call.alias("call"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+    def compare(met: pa.Table) -> pa.Table:
+        met = met.sort_by("key")
+        turn, within = met["turn"][0].as_py(), met["low"][0] == met["high"][0]
+        vec, key, own, copies = (met[c].to_numpy() for c in ("vec", "key", "own", "copies"))
+        keys = np.stack(met["keys"].to_numpy())
+        _, matrix = vectors(met["embedding"].combine_chunks())
+        matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)  # keeps the squares in range
+        matrix /= np.sqrt(np.square(matrix).sum(axis=1, keepdims=True))
+        counts, links = np.zeros(len(vec), np.int64), []
+        bounds = np.flatnonzero(np.diff(key, prepend=-1, append=-1))
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            near = matrix[start:end] @ matrix[start:end].T >= min_cosine
+            np.fill_diagonal(near, False)
+            if not within:
+                near &= own[start:end, None] != own[start:end]
+            for earlier in keys[start:end, :turn].T if near.any() else ():  # a pair counts in the first pass that it shares
+                near &= earlier[:, None] != earlier
+            near &= near.T
+            counts[start:end] = near @ copies[start:end]
+            links += [(vec[start + a], vec[start + b]) for a, b in _connecting(near)]
+        linked = np.flatnonzero(counts)
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        nothing = np.zeros(len(a), np.int64)
+        return pa.table({"a": np.append(vec[linked], a), "b": pa.concat_arrays([pa.nulls(len(linked), pa.int64()), pa.array(b)]), "n": np.append(counts[linked], nothing)})
+
+    members = met.join(groups.select("vec", "copies", "embedding"), "vec").join(keyed, "vec")
+    found = materialize(members.groupBy("turn", "call", "low", "high").applyInArrow(compare, "a bigint, b bigint, n bigint"))
+    linked = found.where("b is null").groupBy(F.col("a").alias("vec")).agg(F.sum("n").alias("n"))
+    components = connected_components(found.where("b is not null").select("a", "b")).toDF("vec", "component")
     known = groups.select("value", "vec", "copies").join(linked, "vec", "left").join(components, "vec", "left")
     found = rows.select("vec_id", "value").join(known, "value", "left")
     component = F.coalesce("component", "vec", "vec_id")

@@ -35,6 +35,16 @@ def test_near_vectors(rows, vectors):
     assert near_vector_groups(rows.limit(0)).count() == 0
 
 
+def test_near_vectors_in_a_dense_group(spark):
+    """Far more different vectors lie close together than a pass would leave in one place if they were spread."""
+    draw = np.random.default_rng(2)
+    dense = draw.standard_normal(16) + 0.01 * draw.standard_normal((3000, 16))
+    made = np.vstack([dense, draw.standard_normal((500, 16))]).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(made)], SCHEMA)
+    got = {r.vec_id: r for r in near_vector_groups(frame, block=700).collect()}
+    assert all((got[i].n_links, got[i].component_id) == (2999, 0) for i in range(3000))
+
+
 @pytest.mark.parametrize("block", [7, 4096])
 def test_top_products(rows, vectors, block):
     whole = np.floor(64 * vectors.astype(float))
