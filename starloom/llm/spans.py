@@ -1,7 +1,7 @@
 """Removing passages that other documents hold as well.
 
-Every run of consecutive sentences is hashed. Runs found more than once stay where they come first,
-and the sentences of all their other places go.
+Texts are cut into sentences, and long ones into shorter pieces. Runs of consecutive pieces are hashed. Runs found more than once stay where they come first, and
+the pieces of all their other places go.
 """
 
 from __future__ import annotations
@@ -18,39 +18,76 @@ from starloom.llm.batches import slices, table
 from starloom.llm.lines import LAST_ID
 from starloom.session import materialize
 
-#: Sentences end at a full stop, question or exclamation mark, at a line break, and at this many
-#: words, so that three in a row never need a passage of more than 48 words.
+#: A word with the white space after it, or the white space that a text begins with.
+WORD = re.compile(r"\S+\s*|\s+")
+#: Sentences are also cut after this many words.
 MAX_WORDS = 16
-SENTENCE = re.compile(rf"\s*(?:\S*[^\s.!?][^\S\n]+){{0,{MAX_WORDS - 1}}}\S+\s*|\s+")
+FACTORS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
+INVERSE = np.array([[pow(int(f), -1, 1 << 64)] for f in FACTORS[:, 0]], np.uint64)
 
 
-def run_hashes(text: str, run: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of ``run`` sentences start, and 128 bits for each.
+class Hashes(dict):
+    """By word: 63 bits of hash, and a last bit that tells whether a sentence ends there.
 
-    White space and case don't count. Runs of fewer than ``min_words`` words are left out.
+    That is at a full stop, question or exclamation mark, and at a line break.
     """
-    sentences = [s.split() for s in SENTENCE.findall(text.lower())]
-    if len(sentences) < run:
-        return np.zeros(0, np.int64), np.zeros((0, 2), np.uint64)
-    each = np.frombuffer(b"".join(xxhash.xxh3_128_digest(" ".join(s)) for s in sentences), np.uint64).reshape(-1, 2)
-    size = np.fromiter(map(len, sentences), np.int64, len(sentences))
-    last = len(sentences) - run + 1
-    hashes, words = np.zeros((last, 2), np.uint64), np.zeros(last, np.int64)
-    for i in range(run):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + each[i : i + last]
-        words += size[i : i + last]
-    starts = np.flatnonzero(words >= min_words)
-    return starts, hashes[starts]
-
-
-def without(text: str, starts: list[int], run: int) -> str:
-    """``text`` without the sentences that the runs at ``starts`` cover."""
-    covered = {start + i for start in starts for i in range(run)}
-    return "".join(s for i, s in enumerate(SENTENCE.findall(text)) if i not in covered)
+
+    def __missing__(self, word: str) -> int:
+        plain = word.rstrip()
+        ends = plain[-1:] in (".", "!", "?") or "\n" in word[len(plain) :]
+        self[word] = found = xxhash.xxh3_64_intdigest(plain) & ~1 | ends
+        return found
+
+
+def cuts(words: np.ndarray) -> np.ndarray:
+    """Where pieces begin and end, for the ``Hashes`` of a text's words."""
+    ends = (words & np.uint64(1)).astype(bool)
+    each = np.arange(len(words))
+    begins = np.maximum.accumulate(np.where(np.append(True, ends[:-1]), each, 0))
+    long = (each - begins) % MAX_WORDS == MAX_WORDS - 1
+    inner = np.flatnonzero((ends | long)[:-1]) + 1
+    return np.concatenate([[0], inner, [len(words)]])
+
+
+def runs_of(text: str, run: int, min_words: int, known: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last word (exclusive) of each run in ``text``, in order, and 128 bits for each.
+
+    From each cut the shortest run of ``run`` pieces and ``min_words`` words or more is taken, and also the
+    shortest one up to each end of a sentence, so that a passage is covered to its last sentence. White space
+    and case don't count.
+    """
+    words = np.fromiter(map(known.__getitem__, WORD.findall(text.lower().lstrip())), np.uint64)
+    at = cuts(words) if len(words) else np.zeros(1, np.int64)
+    each = np.arange(len(at))
+    stop = np.maximum(each + run, np.searchsorted(at, at + min_words))
+    start = np.minimum(each - run, np.searchsorted(at, at - min_words, "right") - 1)
+    ends = np.append(False, (words & np.uint64(1)).astype(bool))[at]
+    ends[-1] = True
+    forward, backward = stop < len(at), (start >= 0) & ends
+    pairs = np.concatenate([each[forward] * len(at) + stop[forward], start[backward] * len(at) + each[backward]])
+    first, last = np.divmod(np.unique(pairs), len(at))
+    first, last = at[first], at[last]
+    plain = words >> np.uint64(1)
+    plain = np.stack([plain, (plain ^ (plain >> np.uint64(29))) * FACTORS[0]])
+    powers = np.cumprod(np.repeat(FACTORS, len(words), axis=1), axis=1, dtype=np.uint64)
+    sums = np.pad(np.cumsum(plain * powers, axis=1, dtype=np.uint64), ((0, 0), (1, 0)))
+    back = np.pad(np.cumprod(np.repeat(INVERSE, len(words), axis=1), axis=1, dtype=np.uint64), ((0, 0), (1, 0)), constant_values=1)
+    return first, last, ((sums[:, last] - sums[:, first]) * back[:, first]).T
+
+
+def without(text: str, numbers: list[int], run: int, min_words: int) -> str:
+    """``text`` without the words that the runs with these numbers cover."""
+    first, last, _ = runs_of(text, run, min_words, Hashes())
+    words = WORD.findall(text)
+    skipped = int(words[0].isspace())
+    edges = np.zeros(len(words) + 1, np.int64)
+    np.add.at(edges, first[numbers] + skipped, 1)
+    np.add.at(edges, last[numbers] + skipped, -1)
+    return "".join(w for w, covered in zip(words, np.cumsum(edges)) if not covered)
 
 
 def drop_repeated_passages(docs: DataFrame, run: int = 3, min_words: int = 20) -> DataFrame:
-    """``docs`` without the sentences covered by any run that occurred before.
+    """``docs`` without the pieces of text covered by any run that occurred before.
 
     A run's first place is the one in the smallest ``doc_id``, and there the earliest; it stays. ``text``
     holds what is left and ``n_dropped``, in place of a column of this name, the number of repeated
@@ -60,21 +97,22 @@ def drop_repeated_passages(docs: DataFrame, run: int = 3, min_words: int = 20) -
 
     def runs(batches):
         for batch in slices(batches):
-            found = [run_hashes(text, run, min_words) for text in batch["text"].to_pylist()]
-            size = [len(starts) for starts, _ in found]
-            hashes = np.concatenate([h for _, h in found]).view(np.int64)
+            known = Hashes()
+            found = [runs_of(text, run, min_words, known)[2] for text in batch["text"].to_pylist()]
+            size = [len(hashes) for hashes in found]
+            hashes = np.concatenate(found).view(np.int64)
             yield table(
                 doc=np.repeat(batch["doc"].to_numpy(), size),
                 version=np.repeat(batch["version"].to_numpy(), size),
-                position=np.concatenate([s for s, _ in found]).astype(np.int32),
+                position=np.concatenate([np.arange(n, dtype=np.int32) for n in size]),
                 a=np.ascontiguousarray(hashes[:, 0]),
                 b=np.ascontiguousarray(hashes[:, 1]),
             )
 
     @F.arrow_udf("string")
-    def rebuilt(text: pa.Array, starts: pa.Array) -> pa.Array:
-        pairs = zip(text.to_pylist(), starts.to_pylist())
-        return pa.array([without(t, s, run) if s else t for t, s in pairs], pa.string())
+    def rebuilt(text: pa.Array, numbers: pa.Array) -> pa.Array:
+        pairs = zip(text.to_pylist(), numbers.to_pylist())
+        return pa.array([without(t, n, run, min_words) if n else t for t, n in pairs], pa.string())
 
     rows = docs.select(
         F.struct("*").alias("row"),

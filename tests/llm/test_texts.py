@@ -79,6 +79,14 @@ def test_repeated_passages_stay_in_the_first_document(docs):
     assert drop_repeated_passages(rows.limit(0)).count() == 0
 
 
+def test_repeated_passages_in_short_lines(docs):
+    words = prose(1, 60).replace(".", "").split()
+    passage = "\n".join(" ".join(words[i : i + 6]) for i in range(0, 60, 6))
+    rows = docs((1, f"{prose(2, 40)}\n{passage}\n{prose(3, 40)}"), (2, f"{prose(4, 40)}\n{passage}\n{prose(5, 40)}"))
+    got = {r.doc_id: r.text for r in drop_repeated_passages(rows).collect()}
+    assert got[2] == f"{prose(4, 40)}\n{prose(5, 40)}"
+
+
 def test_near_documents(docs):
     base = prose(1, 300)
     words = base.split()
