@@ -1,6 +1,7 @@
 """Removing passages that other documents hold as well.
 
-Texts are cut into sentences, and long ones into shorter pieces. Runs of consecutive pieces are hashed. Runs found more than once stay where they come first, and
+Texts are cut into short pieces, at places that depend only on the words around them and so are the same in
+every copy. Runs of consecutive pieces are hashed. Runs found more than once stay where they come first, and
 the pieces of all their other places go.
 """
 
@@ -20,8 +21,8 @@ from starloom.session import materialize
 
 #: A word with the white space after it, or the white space that a text begins with.
 WORD = re.compile(r"\S+\s*|\s+")
-#: Sentences are also cut after this many words.
-MAX_WORDS = 16
+#: Sentences are also cut after each word that has this many on both sides and the smallest hash among them.
+REACH = 3
 FACTORS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
 INVERSE = np.array([[pow(int(f), -1, 1 << 64)] for f in FACTORS[:, 0]], np.uint64)
 
@@ -41,11 +42,15 @@ class Hashes(dict):
 
 def cuts(words: np.ndarray) -> np.ndarray:
     """Where pieces begin and end, for the ``Hashes`` of a text's words."""
-    ends = (words & np.uint64(1)).astype(bool)
-    each = np.arange(len(words))
-    begins = np.maximum.accumulate(np.where(np.append(True, ends[:-1]), each, 0))
-    long = (each - begins) % MAX_WORDS == MAX_WORDS - 1
-    inner = np.flatnonzero((ends | long)[:-1]) + 1
+    ends, hashes = (words & np.uint64(1)).astype(bool), words >> np.uint64(1)
+    sentence = np.cumsum(ends) - ends
+    lowest = np.ones(len(words), bool)
+    lowest[:REACH] = lowest[-REACH:] = False
+    for step in range(1, min(REACH, len(words) - 1) + 1):
+        together = sentence[step:] == sentence[:-step]
+        lowest[:-step] &= together & (hashes[:-step] <= hashes[step:])
+        lowest[step:] &= together & (hashes[step:] <= hashes[:-step])
+    inner = np.flatnonzero((ends | lowest)[:-1]) + 1
     return np.concatenate([[0], inner, [len(words)]])
 
 

@@ -87,6 +87,16 @@ def test_repeated_passages_in_short_lines(docs):
     assert got[2] == f"{prose(4, 40)}\n{prose(5, 40)}"
 
 
+def test_repeated_passages_within_running_text(docs):
+    """Made-up passages of 55 words without any mark, after different numbers of other words."""
+    plain = {i: prose(i, 55).replace(".", "").lower() for i in range(300)}
+    first = [(i, f"{plain[(i + 1) % 100]} {plain[100 + i]} {plain[(i + 2) % 100]}") for i in range(0, 100, 3)]
+    again = [(1000 + i, f"{prose(2000 + i, 7 + i % 9)[:-1]} {plain[100 + i]} {prose(3000 + i, 9)}") for i in range(0, 100, 3)]
+    got = {r.doc_id: r.text for r in drop_repeated_passages(docs(*first, *again)).collect()}
+    left = [len(set(got[1000 + i].split()) & set(plain[100 + i].split())) for i in range(0, 100, 3)]
+    assert max(left) < 30 and sum(left) / len(left) < 12
+
+
 def test_near_documents(docs):
     base = prose(1, 300)
     words = base.split()
