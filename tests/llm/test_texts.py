@@ -132,6 +132,18 @@ def test_licences(docs):
     assert got == {1: ("MIT", ["MIT"]), 2: (None, ["MIT"]), 3: (None, []), None: (None, [])}
 
 
+def test_whole_licences_with_titles_and_within_documents(docs):
+    texts = {f.name[:-4]: f.read_text().split("\n%%\n")[0] for f in (licences.files("starloom.llm") / "licence_texts").iterdir()}
+    mit = f"MIT License\n\nCopyright (c) 2020 Made Up\n\n{texts['MIT']}"
+    whole = {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Apache-2.0"}
+    full = {i: (name, f"{licences.TITLES[name][0]}\n\n{texts[name]}") for i, name in enumerate(sorted(whole), 10)}
+    half = texts["MIT"].split("\n\n")[0]
+    rows = docs((1, mit), (2, f"About this tool\n\n{mit}\n\nThanks to all"), (3, f"{half}\n\nand more"), *((i, t) for i, (_, t) in full.items()))
+    got = {r.doc_id: (r.licence, r.notices) for r in licences.scan_licences(rows).collect()}
+    assert (got[1], got[2], got[3]) == (("MIT", ["MIT"]), (None, ["MIT"]), (None, []))
+    assert {i: got[i][0] for i in full} == {i: name for i, (name, _) in full.items()}
+
+
 def test_toxicity_on_held_out_texts(spark, docs):
     """Made-up insults stand for toxic words."""
     texts = {i: prose(i, 60) + (" you zorgwit" if i % 3 == 0 else "") for i in range(240)}
