@@ -8,6 +8,7 @@ the pieces of all their other places go.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,14 @@ FACTORS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
 INVERSE = np.array([[pow(int(f), -1, 1 << 64)] for f in FACTORS[:, 0]], np.uint64)
 
 
+@lru_cache(4)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 1 to ``size`` of both factors, and 0 to ``size`` of their inverses."""
+    powers = np.cumprod(np.repeat(FACTORS, size, axis=1), axis=1, dtype=np.uint64)
+    back = np.cumprod(np.repeat(INVERSE, size, axis=1), axis=1, dtype=np.uint64)
+    return powers, np.hstack([np.ones((2, 1), np.uint64), back])
+
+
 class Hashes(dict):
     """By word: 63 bits of hash, and a last bit that tells whether a sentence ends there.
 
@@ -74,9 +83,9 @@ def runs_of(text: str, run: int, min_words: int, known: Hashes) -> tuple[np.ndar
     first, last = at[first], at[last]
     plain = words >> np.uint64(1)
     plain = np.stack([plain, (plain ^ (plain >> np.uint64(29))) * FACTORS[0]])
-    powers = np.cumprod(np.repeat(FACTORS, len(words), axis=1), axis=1, dtype=np.uint64)
-    sums = np.pad(np.cumsum(plain * powers, axis=1, dtype=np.uint64), ((0, 0), (1, 0)))
-    back = np.pad(np.cumprod(np.repeat(INVERSE, len(words), axis=1), axis=1, dtype=np.uint64), ((0, 0), (1, 0)), constant_values=1)
+    powers, back = _powers(1 << max(14, len(words).bit_length()))
+    sums = np.zeros((2, len(words) + 1), np.uint64)
+    np.cumsum(plain * powers[:, : len(words)], axis=1, out=sums[:, 1:])
     return first, last, ((sums[:, last] - sums[:, first]) * back[:, first]).T
 
 
