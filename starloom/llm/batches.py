@@ -41,6 +41,31 @@ def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     return bounds, codes, distinct
 
 
+def byte_table(kept: str) -> np.ndarray:
+    """By byte: what it becomes in ``coded_words``, with the ASCII characters in ``kept`` as parts of words."""
+    return np.array([b if b > 127 else ord(chr(b).lower()) if chr(b).lower() in kept else 32 for b in range(256)], np.uint8)
+
+
+def coded_words(column: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Words as ``words`` returns them, but of the characters in a ``byte_table``, and the distinct ones as an array."""
+    column = column.fill_null("")
+    if not len(column):
+        return np.zeros(1, np.int64), np.zeros(0, np.int32), pa.array([], pa.string())
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+    split = pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(column), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(table[data])))
+    coded = split.flatten().dictionary_encode()
+    codes, distinct = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
+    bounds = split.offsets.to_numpy().astype(np.int64)
+    empty = distinct.index("").as_py()
+    if empty >= 0:  # left by the ends of a text
+        real = codes != empty
+        bounds = np.concatenate([[0], np.cumsum(real)])[bounds]
+        codes = codes[real]
+    return bounds, codes, distinct
+
+
 def vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the usable vectors, and these as rows of a matrix in double precision.
 

@@ -1,7 +1,7 @@
 """The operators of this package applied to the corpus tables in a folder.
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; ``labels`` has ``doc_id`` and
-``toxic``; ``embeddings`` has ``vec_id`` and ``embedding``. The tokenizer is a file in the folder named by
+``toxic``; ``embeddings`` has ``vec_id`` and ``embedding``; ``benchmark`` has ``item_id`` and ``text``. The tokenizer is a file in the folder named by
 ``TOKENIZER_DIR``, unless its path is given.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe, language_model, licences, lines, near_texts, near_vectors, packing, spans, topk, toxicity
+from starloom.llm import bpe, contamination, language_model, licences, lines, near_texts, near_vectors, packing, spans, topk, toxicity
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +98,17 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer: str | None =
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in ten consecutive words of a benchmark item, and in which items."""
+    found = contamination.find_contamination(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+    items = F.sha2(F.array_join("items", ",").cast("binary"), 256)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        items.alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
