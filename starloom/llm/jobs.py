@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe, contamination, language_model, licences, lines, near_texts, near_vectors, packing, spans, topk, toxicity
+from starloom.llm import bpe, contamination, divergence, language_model, licences, lines, near_texts, near_vectors, packing, spans, topk, toxicity
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -112,3 +112,8 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
         items.alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that stand out in each."""
+    return divergence.source_divergence(_read(spark, folder, "documents"))
