@@ -8,11 +8,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe, contamination, divergence, language_model, licences, lines, near_texts, near_vectors, packing, spans, topk, toxicity
+from starloom.llm import bpe, contamination, divergence, language_model, licences, lines, manifest, near_texts, near_vectors, packing, spans, topk, toxicity
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -117,3 +118,11 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the words that stand out in each."""
     return divergence.source_divergence(_read(spark, folder, "documents"))
+
+
+def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle proof of every document, and whether it holds after a fifth of the texts went to lower case."""
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    received = F.when(fold(5) == 0, lower).otherwise(F.col("text"))
+    found = manifest.dataset_manifest(_read(spark, folder, "documents"), received)
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
