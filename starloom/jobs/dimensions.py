@@ -127,7 +127,7 @@ def audit_customer_versions(dim: DataFrame) -> DataFrame:
     flags codes with no or several open versions; 'inverted' an end on or before the start;
     'current_flag' a flag disagreeing with the end date; 'key_repeat' a key used twice.
     """
-    w = Window.partitionBy("customerid_nk").orderBy("start_date")
+    w = Window.partitionBy("customerid_nk").orderBy("start_date", F.asc_nulls_last("end_date"))
     prev_end = F.lag("end_date").over(w)
     has_prev = F.row_number().over(w) > 1
     seq = dim.withColumns({"_prev_end": prev_end, "_has_prev": has_prev})
@@ -152,21 +152,15 @@ def audit_customer_versions(dim: DataFrame) -> DataFrame:
             "customerid_nk", F.lit("current_flag").alias("problem"), "start_date"
         ),
     ]
-    keyed = dim.withColumn("_uses", F.count(F.lit(1)).over(Window.partitionBy("customer_key")))
-    problems.append(
-        keyed.where(F.col("_uses") > 1).select("customerid_nk", F.lit("key_repeat").alias("problem"), "start_date")
-    )
+    # counted before any join, since one broken key may be on a large part of the dimension
+    repeated = dim.groupBy("customer_key").count().where("count > 1").select("customer_key")
+    problems.append(dim.join(repeated, "customer_key").select("customerid_nk", F.lit("key_repeat").alias("problem"), "start_date"))
     out = problems[0]
     for p in problems[1:]:
         out = out.unionByName(p)
     return out.distinct()
 
 
-def customer_version_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Audit the replayed customer dimension for broken history (no rows when sound)."""
-    return audit_customer_versions(D.dim_customer(reader(spark, source).landing("land_customers")))
-
-
 def assign_surrogate_keys(spark: SparkSession, source: str) -> DataFrame:
     """Keys for customer codes first seen in the newest batch, after the existing maximum."""
     from starloom.operators.keys import number_rows

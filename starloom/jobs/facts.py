@@ -36,6 +36,11 @@ def read_fact(wh: Warehouse, name: str = "fact_sales") -> DataFrame:
     return wh.spark.read.schema(FA.FACT_SCHEMA + ", order_year int").parquet(wh.path("facts", name)).drop("order_year")
 
 
+def fact_is_empty(wh: Warehouse) -> bool:
+    """Whether no sale was ever loaded: the fact is missing, or was only provisioned."""
+    return not path_exists(wh.spark, wh.path("facts", "fact_sales")) or read_fact(wh).isEmpty()
+
+
 def fact_sales_incremental(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Replay every landing round into the sales fact behind the high-water date.
 
@@ -195,29 +200,33 @@ def fact_sales_late_reload(spark: SparkSession, source: str, root: str | None =
 
     An order that the fact holds already stays as it is; one skipped several times is taken from the last of
     these rounds. A second run finds nothing to add. Writes rejects with their reasons and, per round, the orders,
-    lines and amount that the date rule had lost.
+    lines and amount that the date rule had lost, with the range of keys that their fact rows got.
     """
     wh = writer(spark, source, root)
     load = FA.incremental_load(FA.Landing.from_warehouse(wh))
     evaluated = load.evaluated.persist()
     load = replace(load, evaluated=evaluated)
-    if not path_exists(spark, wh.path("facts", "fact_sales")):
-        write_fact(wh, load.fact().drop("round_rank"))
+    if fact_is_empty(wh):
+        write_fact(wh, load.fact().drop("round_rank"), mode="overwrite")
     fact = read_fact(wh)
     skipped = evaluated.where("status = 'late'").join(fact.select(F.col("order_number").alias("order_id")), "order_id", "left_anti")
-    last = newest_batch_rows(skipped, "order_id", "round_rank").persist()
+    # Written before the fact grows: afterwards the orders that have just loaded would no longer count as skipped.
+    last = materialize_table(newest_batch_rows(skipped, "order_id", "round_rank"), "skipped-sales")
     top_key = fact.agg(F.max("fact_sales_key")).first()[0] or 0
     rounds = spark.createDataFrame([r[:2] for r in load.rounds], "round_rank int, etl_execution bigint")
     rows = FA.fact_rows(last.where("eligible"), top_key).join(F.broadcast(rounds), "round_rank")
     rows = materialize_table(rows.select("etl_execution", *FA.FACT_COLUMNS), "late-sales")
-    write_fact(wh, rows.drop("etl_execution"))
     rejects = last.where("not eligible").select(F.col("round_exec").alias("etl_execution"), "order_id", "product_id", "order_date", "reasons")
     rejects.write.mode("append").parquet(wh.path("facts", "fact_sales_late_rejects"))
     lost = rows.groupBy("etl_execution").agg(
-        F.count_distinct("order_number").alias("orders"), F.count(F.lit(1)).alias("lines"), F.sum("extended_amount").alias("amount")
+        F.count_distinct("order_number").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("extended_amount").alias("amount"),
+        F.min("fact_sales_key").alias("first_key"),
+        F.max("fact_sales_key").alias("last_key"),
     )
     lost.write.mode("append").parquet(wh.path("logs", "fact_sales_late"))
-    last.unpersist()
+    write_fact(wh, rows.drop("etl_execution"))
     evaluated.unpersist()
     return rows
 

@@ -230,6 +230,12 @@ def apply_high_water(resolved: DataFrame, first_high_water: dt.date = FIRST_HIGH
     return out.withColumn("status", status)
 
 
+def extended_amount() -> F.Column:
+    """Net amount of a staged sale, exact and rounded half away from zero."""
+    amount = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") * (one() - F.col("discount"))
+    return F.round(amount, 4).cast("decimal(19,4)")
+
+
 def shape_fact(loaded: DataFrame) -> DataFrame:
     """Loaded rows shaped as fact rows, without the fact's own surrogate key (reports that
     only group by dimension keys need nothing more)."""
@@ -245,11 +251,7 @@ def shape_fact(loaded: DataFrame) -> DataFrame:
         F.col("quantity").cast("int").alias("order_qty"),
         F.col("unit_price").cast("decimal(19,4)").alias("unit_price"),
         F.col("discount").cast("decimal(5,4)").alias("discount"),
-        F.round(
-            F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") * (one() - F.col("discount")), 4
-        )
-        .cast("decimal(19,4)")
-        .alias("extended_amount"),
+        extended_amount().alias("extended_amount"),
     )
 
 

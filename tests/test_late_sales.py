@@ -5,15 +5,20 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.jobs import facts, maintained
+from starloom.jobs.provision import provision_warehouse
 from starloom.plans import facts as FA
 from starloom.sources.landing import Warehouse
 
 
-def test_late_sales_load_once_and_every_order_has_a_status(spark, data_dir):
+@pytest.mark.parametrize("provisioned", [False, True])
+def test_late_sales_load_once_and_every_order_has_a_status(spark, data_dir, provisioned):
     folder, root = os.path.join(data_dir, "odd"), tempfile.mkdtemp(prefix="mart-")
+    if provisioned:
+        provision_warehouse(spark, folder, root)
     wh = Warehouse(spark, root=root, source=folder)
     load = FA.incremental_load(FA.Landing.from_warehouse(wh))
     rows = load.evaluated.select("round_exec", "order_id", "status", "eligible").collect()
@@ -26,11 +31,16 @@ def test_late_sales_load_once_and_every_order_has_a_status(spark, data_dir):
 
     added = facts.fact_sales_late_reload(spark, folder, root=root)
     assert sorted((r["etl_execution"], r["order_number"]) for r in added.collect()) == expected
+    rejected = spark.read.parquet(wh.path("facts", "fact_sales_late_rejects"))
+    expected_rejects = sorted((r["round_exec"], r["order_id"]) for r in late if not r["eligible"] and last[r["order_id"]] == r["round_exec"])
+    assert sorted((r["etl_execution"], r["order_id"]) for r in rejected.collect()) == expected_rejects != []
     fact = facts.read_fact(wh)
     assert fact.count() == sum(r["status"] == "loaded" for r in rows) + len(expected)
     assert fact.count() == fact.select("fact_sales_key").distinct().count()
     assert facts.fact_sales_late_reload(spark, folder, root=root).isEmpty()
 
+    if provisioned:
+        return
     status = {r["order_id"]: r["status"] for r in facts.order_load_status(spark, folder).collect()}
     assert len(status) == wh.landing("land_orders").select("order_id").distinct().count()
     assert {o for o, s in status.items() if s == "loaded"} == loaded
