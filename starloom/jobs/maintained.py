@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.jobs.common import reader, writer
 from starloom.operators.scd import batch_counts, classify_changes, key_versions, merge_batch, versions_from_changes
+from starloom.operators.splice import splice_batch, version_changes
 from starloom.operators.versions import single_version
 from starloom.plans import dimensions as D
 from starloom.plans import facts as FA
@@ -53,19 +54,23 @@ def dimension_rows(land: FA.Landing, name: str) -> tuple[DataFrame, DataFrame]:
     return shippers, D.batch_info(land.shippers)
 
 
+#: ``applied`` lists the landing runs that a state holds.
+STATE = "dimension string, last_batch bigint, batches int, folder string, applied array<bigint>"
+
+
 def newest_state(wh: Warehouse, name: str) -> Row | None:
-    """Folder of the newest complete state, its newest batch and how many batches it holds."""
+    """Folder of the newest complete state, its newest batch and the batches it holds."""
     log = wh.path("logs", "dimension_states")
     if not path_exists(wh.spark, log):
         return None
-    states = wh.spark.read.parquet(log).where(F.col("dimension") == name)
+    states = wh.spark.read.schema(STATE).parquet(log).where(F.col("dimension") == name)
     return states.orderBy(F.desc("last_batch"), F.desc("batches")).first()
 
 
-def _save_state(wh: Warehouse, name: str, history: DataFrame, last_batch: int, batches: int) -> DataFrame:
+def _save_state(wh: Warehouse, name: str, history: DataFrame, applied: list[int]) -> DataFrame:
     folder = f"{wh.path('dimensions', name)}/{uuid.uuid4().hex}"
     history.write.parquet(folder)
-    state = wh.spark.createDataFrame([(name, last_batch, batches, folder)], "dimension string, last_batch bigint, batches int, folder string")
+    state = wh.spark.createDataFrame([(name, max(applied), len(applied), folder, sorted(applied))], STATE)
     state.write.mode("append").parquet(wh.path("logs", "dimension_states"))
     return wh.spark.read.parquet(folder)
 
@@ -73,29 +78,41 @@ def _save_state(wh: Warehouse, name: str, history: DataFrame, last_batch: int, b
 def update_dimension(wh: Warehouse, land: FA.Landing, name: str) -> tuple[int, int, int]:
     """Apply the landed batches that the dimension lacks: (rows read, new keys, applied changes).
 
-    Each is merged against the open versions. Without a state, or when a batch older than the state's newest
-    landed since, the whole history is replayed in one pass.
+    New batches are merged against the open versions. One that is older than the state's newest is spliced into
+    the versions of the keys that it changes. A late product batch would pair all later ones with other categories
+    and suppliers, so then, and without a state, the whole history is replayed in one pass.
     """
     spec = DIMENSIONS[name]
     rows, info = dimension_rows(land, name)
     batches = sorted(info.collect(), key=lambda b: b["etl_execution"])
     state = newest_state(wh, name)
-    known = sum(b["etl_execution"] <= state["last_batch"] for b in batches) if state else 0
-    if state and known == state["batches"]:
-        history = wh.spark.read.parquet(state["folder"])
-        counts = []
-        for n, b in enumerate(batches[known:], known + 1):
+    applied = list(state["applied"] or []) if state else []
+    late = [b["etl_execution"] for b in batches if applied and b["etl_execution"] < applied[-1] and b["etl_execution"] not in applied]
+    if applied and not (late and name == "product"):
+        history, counts = wh.spark.read.parquet(state["folder"]), []
+        for execution in late:
+            applied = sorted([*applied, execution])
+            known = [b for b in batches if b["etl_execution"] in applied]
+            ranked = wh.spark.createDataFrame([(b["etl_execution"], b["run_date"], n) for n, b in enumerate(known, 1)], info.schema)
+            before = history
+            history = splice_batch(history, rows, ranked, spec.key, spec.overwritten, spec.versioned, spec.surrogate, execution)
+            history = _save_state(wh, name, history, applied)
+            changed = version_changes(before, history, spec.key, spec.surrogate).groupBy("change").count().collect()
+            changed = {r["change"]: r["count"] for r in changed}
+            counts.append({"new": changed.get("added", 0), "modified": changed.get("changed", 0)})
+        for n, b in enumerate(batches[len(applied) :], len(applied) + 1):
             staged = rows.where(F.col("etl_execution") == b["etl_execution"]).drop("etl_execution")
-            history, applied = merge_batch(
-                history, staged, spec.key, spec.overwritten, spec.versioned, spec.surrogate, b["etl_execution"], b["run_date"], b["batch_rank"]
+            history, merged = merge_batch(
+                history, staged, spec.key, spec.overwritten, spec.versioned, spec.surrogate, b["etl_execution"], b["run_date"], n
             )
-            counts += batch_counts(applied).collect()
-            history = _save_state(wh, name, history, b["etl_execution"], n)
-        rows = rows.where(F.col("etl_execution") > state["last_batch"])
+            counts += batch_counts(merged).collect()
+            applied = [*applied, b["etl_execution"]]
+            history = _save_state(wh, name, history, applied)
+        rows = rows.where((F.col("etl_execution") > state["last_batch"]) | F.col("etl_execution").isin(late))
     else:
         changes = classify_changes(rows, spec.key, spec.overwritten, spec.versioned, info)[0].persist()
         versions = versions_from_changes(changes, spec.key, spec.versioned + spec.overwritten)
-        _save_state(wh, name, key_versions(versions, spec.key, spec.surrogate), batches[-1]["etl_execution"], len(batches))
+        _save_state(wh, name, key_versions(versions, spec.key, spec.surrogate), [b["etl_execution"] for b in batches])
         counts = batch_counts(changes).collect()
         changes.unpersist()
     return rows.count(), sum(c["new"] for c in counts), sum(c["modified"] for c in counts)
@@ -155,3 +172,15 @@ def overwritten_value_history(spark: SparkSession, source: str, root: str | None
     path = wh.path("logs", "overwritten_values")
     reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def customer_changes_of_late_batches(wh: Warehouse, land: FA.Landing) -> DataFrame:
+    """Bring the kept customer dimension up to date; one row per version held before or after, with its ``change``."""
+
+    def versions() -> DataFrame:
+        history = wh.spark.read.parquet(newest_state(wh, "customer")["folder"])
+        return history.withColumn("is_current", F.col("end_date").isNull()).select(*D.CUSTOMER_DIM_COLUMNS)
+
+    before = versions()
+    update_dimension(wh, land, "customer")
+    return version_changes(before, versions(), "customerid_nk", "customer_key").select("change", *D.CUSTOMER_DIM_COLUMNS)
