@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.jobs.common import latest, reader, writer
-from starloom.sources.files import read_csv, string_schema
-from starloom.sources.landing import without_stamps, with_batch_rank
+from starloom.sources.files import read_csv, read_csv_with_rejects, string_schema
+from starloom.session import materialize_table
+from starloom.sources.landing import Warehouse, without_stamps, with_batch_rank
 
 CUSTOMER_EXTRACT_COLUMNS = [
     "customer_id",
@@ -29,6 +30,16 @@ def import_customer_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, string_schema(CUSTOMER_EXTRACT_COLUMNS))
 
 
+def import_customer_csv_with_rejects(wh: Warehouse, path: str) -> DataFrame:
+    """Import a customer CSV extract whose malformed lines are kept in a table of their own.
+
+    Returns all lines; ``bad_line`` holds the text of a malformed one. The files are parsed once.
+    """
+    parsed = materialize_table(read_csv_with_rejects(wh.spark, path, string_schema(CUSTOMER_EXTRACT_COLUMNS)), "parsed-csv")
+    parsed.where("bad_line is not null").select("bad_line").write.mode("append").parquet(wh.path("tables", "customer_csv_rejects"))
+    return parsed
+
+
 def create_table_as(df: DataFrame, path: str) -> DataFrame:
     """Materialise ``df`` as a new Parquet table at ``path``; fails if it exists, leaving the
     existing table as it was."""

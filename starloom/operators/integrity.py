@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def missing_required(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -43,3 +44,23 @@ def overlong_values(df: DataFrame, widths: dict[str, int], keys: list[str]) -> D
     width_map = F.create_map(*[x for c, w in widths.items() for x in (F.lit(c), F.lit(w))])
     long = long.withColumn("width", width_map[F.col("column_name")]).withColumn("length", F.length("value"))
     return long.where(F.col("value").isNotNull() & (F.col("length") > F.col("width")))
+
+
+def conversion_violations(extract: DataFrame, declared: T.StructType, key: str) -> DataFrame:
+    """Values of a text ``extract`` that a strict load would fail on: those that don't fit their declared types.
+
+    All columns are checked in one pass. One row per distinct ``key``, column and value, with the number of ``rows``
+    that share it. NULL fits every type, and so does any text a text column.
+    """
+    typed = [f for f in declared.fields if not isinstance(f.dataType, T.StringType)]
+    checks = [
+        F.struct(
+            F.lit(f.name).alias("column_name"),
+            F.col(f.name).alias("value"),
+            F.lit(f.dataType.simpleString()).alias("declared_type"),
+            (F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).alias("violated"),
+        )
+        for f in typed
+    ]
+    broken = extract.select(F.col(key).try_cast(declared[key].dataType).alias(key), F.inline(F.filter(F.array(*checks), lambda c: c["violated"])))
+    return broken.groupBy(key, "column_name", "value", "declared_type").agg(F.count("*").alias("rows"))

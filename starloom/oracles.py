@@ -5,10 +5,12 @@ from __future__ import annotations
 
 
 def oracle_queries() -> dict[str, str]:
-    from starloom.jobs import contacts_and_baskets, dimensions, dml, functions, integrity, landing, reports, staging, tables
+    from starloom.jobs import contacts_and_baskets, dimensions, dml, functions, integrity, landing, order_flow, reports, staging, tables
     from starloom.streaming import sales
 
     return {
+        "open_order_backlog": order_flow.OPEN_ORDER_BACKLOG_SQL,
+        "order_intake_profile": order_flow.ORDER_INTAKE_PROFILE_SQL,
         "employee_sales_by_year": reports.EMPLOYEE_SALES_BY_YEAR_SQL,
         "shipper_delivery_performance": reports.SHIPPER_DELIVERY_PERFORMANCE_SQL,
         "customer_first_last_order": reports.CUSTOMER_FIRST_LAST_ORDER_SQL,
