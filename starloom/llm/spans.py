@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import slices, table
 from starloom.llm.lines import LAST_ID
-from starloom.session import materialize
+from starloom.session import materialize, materialize_table
 
 #: A word with the white space after it, or the white space that a text begins with.
 WORD = re.compile(r"\S+\s*|\s+")
 #: Sentences are also cut after each word that has this many on both sides and the smallest hash among them.
 REACH = 3
+#: Bits that remember which runs are repeated.
+SLOTS = 1 << 27
 FACTORS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
 INVERSE = np.array([[pow(int(f), -1, 1 << 64)] for f in FACTORS[:, 0]], np.uint64)
 
@@ -100,6 +102,18 @@ def without(text: str, numbers: list[int], run: int, min_words: int) -> str:
     return "".join(w for w, covered in zip(words, np.cumsum(edges)) if not covered)
 
 
+def repeated_hashes(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of the values of ``a`` that occur more than once, by their last bits.
+
+    It has the same size for any number of rows. Other values with the same bits are found in it too.
+    """
+    repeated = hashes.groupBy("a").count().where("count > 1").withColumn("slot", F.expr(f"a & {SLOTS - 1}"))
+    words = repeated.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits"))
+    words, bitmap = words.toArrow(), np.zeros(SLOTS // 64, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bitmap.view(np.uint64)
+
+
 def drop_repeated_passages(docs: DataFrame, run: int = 3, min_words: int = 20) -> DataFrame:
     """``docs`` without the pieces of text covered by any run that occurred before.
 
@@ -109,18 +123,29 @@ def drop_repeated_passages(docs: DataFrame, run: int = 3, min_words: int = 20) -
     are told apart by their texts, equal rows are treated alike, and rows without a ``doc_id`` come last.
     """
 
-    def runs(batches):
+    def hashed(batches):
         for batch in slices(batches):
             known = Hashes()
-            found = [runs_of(text, run, min_words, known)[2] for text in batch["text"].to_pylist()]
-            size = [len(hashes) for hashes in found]
-            hashes = np.concatenate(found).view(np.int64)
+            yield batch, [runs_of(text, run, min_words, known)[2].view(np.int64) for text in batch["text"].to_pylist()]
+
+    def hashes(batches):
+        for _, found in hashed(batches):
+            yield table(a=np.concatenate(found)[:, 0])
+
+    def places(batches):
+        bitmap = repeated.value
+        for batch, found in hashed(batches):
+            size = [len(each) for each in found]
+            both, position = np.concatenate(found), np.concatenate([np.arange(n, dtype=np.int32) for n in size])
+            slot = both[:, 0].view(np.uint64) & np.uint64(SLOTS - 1)
+            kept = bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
+            row = np.repeat(np.arange(batch.num_rows), size)[kept]
             yield table(
-                doc=np.repeat(batch["doc"].to_numpy(), size),
-                version=np.repeat(batch["version"].to_numpy(), size),
-                position=np.concatenate([np.arange(n, dtype=np.int32) for n in size]),
-                a=np.ascontiguousarray(hashes[:, 0]),
-                b=np.ascontiguousarray(hashes[:, 1]),
+                doc=batch["doc"].to_numpy()[row],
+                version=batch["version"].to_numpy()[row],
+                position=position[kept],
+                a=np.ascontiguousarray(both[kept, 0]),
+                b=np.ascontiguousarray(both[kept, 1]),
             )
 
     @F.arrow_udf("string")
@@ -134,17 +159,17 @@ def drop_repeated_passages(docs: DataFrame, run: int = 3, min_words: int = 20) -
         F.xxhash64("text").alias("version"),
         "text",
     )
-    places = (
-        rows.where("text is not null")
-        .select("doc", "version", "text")
-        .mapInArrow(runs, "doc bigint, version bigint, position int, a bigint, b bigint")
-    )
+    texts = rows.where("text is not null").select("doc", "version", "text")
+    # Most runs occur once. These are told apart by half of their bits, so that only the others are kept with their places.
+    repeated = docs.sparkSession.sparkContext.broadcast(repeated_hashes(texts.select("text").mapInArrow(hashes, "a bigint")))
+    found = materialize_table(texts.mapInArrow(places, "doc bigint, version bigint, position int, a bigint, b bigint"), "repeated-runs")
+    repeated.destroy()
     place = F.struct("doc", "position", "version")
-    repeated = places.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    first = found.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     # Written first, so that the join can split the rows of a passage that is in most documents.
-    repeated = materialize(repeated.select("a", "b", "first"))
+    first = materialize(first.select("a", "b", "first"))
     starts = (
-        places.join(repeated, ["a", "b"])
+        found.join(first, ["a", "b"])
         .where(place > F.col("first"))
         .groupBy("doc", "version")
         .agg(F.collect_set("position").alias("starts"))
