@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from starloom.operators import dml
 from starloom.operators.keys import number_rows
 from starloom.operators.versions import single_version
 from starloom.plans.staging import stage_sales
-from starloom.sources.landing import batch, batch_ids
+from starloom.session import path_exists
+from starloom.sources.landing import Warehouse, batch, batch_ids
 
 
 def rename_country_values(spark: SparkSession, source: str, old_value: str = "venquin", new_value: str = "Venquin Republic") -> DataFrame:
@@ -126,11 +128,20 @@ def create_headers_with_lines(calls: DataFrame, lines: DataFrame, start_id: int
     return headers.select("call_id", "sale_id", "customer", "line_count", "total"), linked
 
 
+def created_sales(wh: Warehouse) -> tuple[DataFrame, DataFrame] | None:
+    """(headers, lines) of all complete runs, or None before the first."""
+    log = wh.path("logs", "created_sales")
+    if not path_exists(wh.spark, log):
+        return None
+    folders = [r["folder"] for r in wh.spark.read.parquet(log).collect()]  # one per run
+    return tuple(wh.spark.read.parquet(*(f"{folder}/{part}" for folder in folders)) for part in ("headers", "lines"))
+
+
 def create_sales_with_lines(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Create sale headers with linked lines from the newest orders, all or nothing.
 
-    Both outputs are validated and written to a new folder; a commit marker is written only
-    after both are complete, so readers never see one without the other."""
+    Both outputs are validated and written to a new folder, which is logged once both are complete. Readers take
+    logged folders only, so a run that stops half-way leaves no sale behind, and the next one succeeds."""
     wh = reader(spark, source)
     orders = latest(wh, "land_orders")
     lines = latest(wh, "land_order_details").select(F.col("order_id").alias("call_id"), "product_id", "quantity", "unit_price")
@@ -142,12 +153,15 @@ def create_sales_with_lines(spark: SparkSession, source: str, root: str | None =
         .join(bad_orders, "call_id", "left_anti")
         .join(lines.select("call_id"), "call_id", "left_semi")
     )
-    headers, linked = create_headers_with_lines(calls, lines)
     out = writer(spark, source, root)
-    folder = out.path("tables", "sales")
+    created = created_sales(out)
+    start_id = created[0].agg(F.max("sale_id")).first()[0] or 0 if created else 0
+    headers, linked = create_headers_with_lines(calls, lines, start_id)
+    folder = f"{out.path('tables', 'sales')}/{uuid.uuid4().hex}"
     linked.write.parquet(f"{folder}/lines")
     headers.write.parquet(f"{folder}/headers")
-    spark.createDataFrame([(dt.datetime.now(),)], "committed_at timestamp").write.parquet(f"{folder}/_committed")
+    run = spark.createDataFrame([(folder, dt.datetime.now())], "folder string, created_at timestamp")
+    run.write.mode("append").parquet(out.path("logs", "created_sales"))
     return spark.read.parquet(f"{folder}/headers")
 
 
