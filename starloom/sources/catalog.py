@@ -1,44 +1,41 @@
-"""Catalog provisioning: the mart's layers as databases, its tables as external Parquet tables.
+"""The warehouse's layers in Spark's catalog, so that SQL can join their tables by qualified names.
 
-Everything is idempotent (``IF NOT EXISTS`` / ``IF EXISTS``), so provisioning can run before
-every refresh; tables then answer to qualified names such as ``staging.stage_sales``.
+Every layer is a database and every table a view over its files, so a query always sees what the last load wrote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from starloom.session import path_exists
+from starloom.sources.landing import LANDING_KEYS, Warehouse
 
-#: Layers and the tables each one holds.
+#: By layer: the folder of its tables, and the tables.
 LAYERS = {
-    "landing": [
-        "land_customers", "land_employees", "land_suppliers", "land_categories", "land_products",
-        "land_products_flat", "land_shippers", "land_orders", "land_order_details",
-    ],
-    "staging": ["stage_customers", "stage_employees", "stage_products", "stage_shippers", "stage_sales"],
-    "dimensions": ["dim_customer", "dim_customer_history", "dim_supplier", "dim_product", "dim_employee", "dim_shipper"],
-    "facts": ["fact_sales"],
-    "logs": ["etl_runs"],
+    "metadata": ("logs", ["etl_runs"]),
+    "load": ("landing", list(LANDING_KEYS)),
+    "stage": ("staging", ["stage_customers", "stage_employees", "stage_products", "stage_shippers", "stage_sales"]),
+    "mart": ("dimensions", ["dim_customer", "dim_supplier", "dim_product", "dim_employee", "dim_shipper", "dim_date", "fact_sales"]),
 }
 
 
-def provision_layers(spark: SparkSession, root: str, drop: bool = False) -> list[str]:
-    """Create (or with ``drop`` remove) one database per layer and register every table that
-    exists under ``root`` as an external Parquet table. Returns the qualified table names."""
-    from starloom.session import path_exists
-
-    registered = []
-    for layer, tables in LAYERS.items():
-        if drop:
-            spark.sql(f"DROP DATABASE IF EXISTS {layer} CASCADE")
-            continue
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        for table in tables:
-            path = f"{root.rstrip('/')}/{layer}/{table}"
-            if path_exists(spark, path):
-                spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{table} USING parquet LOCATION '{path}'")
-                registered.append(f"{layer}.{table}")
-    return registered
+def table_files(wh: Warehouse, folder: str, table: str) -> list[str]:
+    """Where the rows of a table lie: in the extracts, in the warehouse, or in both."""
+    places = [f"{wh.source}/{table}.parquet"] if wh.source and folder in ("landing", "logs") else []
+    places.append(wh.path("facts" if table == "fact_sales" else folder, table))
+    return [place for place in places if path_exists(wh.spark, place)]
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+def register_layers(wh: Warehouse) -> list[str]:
+    """Make all existing tables answer to ``layer.table``; returns these names. A second run changes nothing."""
+    spark, names = wh.spark, []
+    for layer, (folder, tables) in LAYERS.items():
+        spark.sql(f"create database if not exists {layer}")
+        for table in tables:
+            files = table_files(wh, folder, table)
+            if not files:
+                continue
+            shared = set.intersection(*(set(spark.read.parquet(f).columns) for f in files)) - {"order_year"}
+            columns = ", ".join(f"`{c}`" for c in spark.read.parquet(files[0]).columns if c in shared)
+            rows = " union all ".join(f"select {columns} from parquet.`{f}`" for f in files)
+            spark.sql(f"create or replace view {layer}.{table} as {rows}")
+            names.append(f"{layer}.{table}")
+    return names

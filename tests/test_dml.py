@@ -94,16 +94,20 @@ def test_null_safe_left_join_matches_null_keys(spark):
     assert got == [("a", "x"), ("b", "y"), ("c", None)]
 
 
-def test_provisioning_is_idempotent(spark, tmp_path):
-    from starloom.sources.catalog import provision_layers
-
-    root = str(tmp_path / "mart")
-    spark.range(3).write.parquet(f"{root}/staging/stage_sales")
-    assert provision_layers(spark, root) == ["staging.stage_sales"]
-    assert provision_layers(spark, root) == ["staging.stage_sales"]
-    assert spark.table("staging.stage_sales").count() == 3
-    provision_layers(spark, root, drop=True)
-    assert not spark.catalog.databaseExists("staging")
+def test_layers_answer_to_qualified_names(spark, tmp_path):
+    from starloom.sources.catalog import register_layers
+    from starloom.sources.landing import Warehouse
+
+    wh = Warehouse(spark, root=str(tmp_path / "mart"), source=str(tmp_path / "source"))
+    spark.range(3).withColumn("etl_execution", F.lit(1)).write.parquet(f"{wh.source}/land_orders.parquet")
+    spark.range(2).withColumn("etl_execution", F.lit(2)).write.partitionBy("etl_execution").parquet(wh.path("landing", "land_orders"))
+    spark.range(3).write.parquet(wh.path("staging", "stage_sales"))
+    for _ in range(2):
+        assert register_layers(wh) == ["load.land_orders", "stage.stage_sales"]
+        assert spark.table("load.land_orders").count() == 5
+        assert spark.sql("select * from stage.stage_sales join load.land_orders using (id)").count() == 5
+    spark.range(7).write.mode("overwrite").parquet(wh.path("staging", "stage_sales"))
+    assert spark.table("stage.stage_sales").count() == 7
 
 
 def test_integrity_helpers(spark):
