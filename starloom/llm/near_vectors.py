@@ -1,8 +1,9 @@
-"""Groups of nearly equal embeddings, found by passes of random hyperplanes.
+"""Groups of nearly equal embeddings, found by sorted passes of random hyperplanes.
 
-A pass draws random hyperplanes and writes on which side of each a vector lies as one bit. Vectors at a
-small angle often share all bits, and all vectors that do are compared with each other. What one pass
-separates, another brings together.
+A pass draws random hyperplanes, writes on which side of each a vector lies as one bit, and sorts all
+vectors by these bits. Vectors at a small angle often share the leading bits, which puts them side by side:
+each vector is compared with its neighbours as far as these bits are the same. What one pass separates,
+another brings together.
 """
 
 from __future__ import annotations
@@ -17,14 +18,16 @@ from pyspark.sql import functions as F
 from starloom.llm.batches import slices, table, vectors
 from starloom.llm.components import connected_components
 from starloom.llm.lines import fingerprint
+from starloom.operators.keys import number_rows
 from starloom.session import materialize
 
-BITS = 30
+BITS = 40  # that vectors are sorted by
+ROWS = 512  # compared at a time
 
 
 def bits_for(rows: int, window: int) -> int:
-    """Bits that leave about ``window`` of ``rows`` evenly spread vectors together."""
-    return min(BITS, max(1, int(math.log2(max(2, rows) / window))))
+    """Leading bits that leave about ``window`` of ``rows`` evenly spread vectors side by side."""
+    return min(30, max(1, int(math.log2(max(2, rows) / window))))
 
 
 def passes_for(bits: int, min_cosine: float, missed: float) -> int:
@@ -33,19 +36,19 @@ def passes_for(bits: int, min_cosine: float, missed: float) -> int:
     return math.ceil(math.log(missed) / math.log(1 - together)) if together < 1 else 1
 
 
-def _with_keys(groups: DataFrame, bits: int, passes: int) -> DataFrame:
-    """``vec`` and ``keys``, its bits in every pass."""
+def _with_keys(groups: DataFrame, passes: int) -> DataFrame:
+    """``vec`` and ``keys``, the bits that it is sorted by in every pass."""
 
     def keys(batches):
         for batch in slices(batches):
             _, matrix = vectors(batch["embedding"])
-            found = np.empty((len(matrix), passes), np.int32)
+            found = np.empty((len(matrix), passes), np.int64)
             for number in range(passes):
-                planes = np.random.default_rng(number).standard_normal((bits, matrix.shape[1]))
-                found[:, number] = (matrix @ planes.T > 0) @ (1 << np.arange(bits))
-            yield table(vec=batch["vec"], keys=pa.FixedSizeListArray.from_arrays(found.ravel(), passes).cast(pa.list_(pa.int32())))
+                planes = np.random.default_rng(number).standard_normal((BITS, matrix.shape[1]))
+                found[:, number] = (matrix @ planes.T > 0) @ (1 << np.arange(BITS))
+            yield table(vec=batch["vec"], keys=pa.FixedSizeListArray.from_arrays(found.ravel(), passes).cast(pa.list_(pa.int64())))
 
-    return groups.select("vec", "embedding").mapInArrow(keys, "vec bigint, keys array<int>")
+    return groups.select("vec", "embedding").mapInArrow(keys, "vec bigint, keys array<bigint>")
 
 
 def _connecting(near: np.ndarray) -> list[tuple[int, int]]:
@@ -62,18 +65,34 @@ def _connecting(near: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
-def near_vector_groups(rows: DataFrame, min_cosine: float = 0.95, window: int = 32, missed: float = 1e-3, block: int = 1024) -> DataFrame:
+def _neighbours(keyed: DataFrame, shift: int, block: int) -> DataFrame:
+    """Vectors in sorted order, cut into blocks: ``vec``, ``turn``, ``prefix``, ``own`` block, and the blocks ``low`` and ``high`` to compare.
+
+    Every block is compared with itself. Where vectors with the same leading bits run on into further
+    blocks, each of these is also compared with the others.
+    """
+    placed = number_rows(keyed.select("vec", F.posexplode("keys").alias("turn", "key")), ["turn", "key", "vec"], name="place")
+    placed = placed.select("vec", "turn", F.shiftright("key", shift).alias("prefix"), F.expr(f"(place - 1) div {block}").alias("own"))
+    spans = placed.groupBy("turn", "prefix").agg(F.min("own").alias("first"), F.max("own").alias("last")).where("first < last")
+    reached = F.explode(F.sequence("first", "last"))
+    pairs = spans.withColumn("own", reached).withColumn("other", reached).where("own != other").drop("first", "last")
+    met = placed.withColumn("other", F.col("own")).unionByName(placed.join(pairs, ["turn", "prefix", "own"]))
+    return met.select("vec", "turn", "prefix", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
+def near_vector_groups(rows: DataFrame, min_cosine: float = 0.95, window: int = 32, missed: float = 1e-3, block: int = 4096) -> DataFrame:
     """Per row ``vec_id``, ``n_links``, ``component_id`` and ``kept``, for ``vec_id`` and ``embedding``.
 
     Two vectors are linked if their cosine, in double precision, is ``min_cosine`` or more and they share
-    all bits of a pass; equal vectors always are. ``n_links`` counts the other vectors linked directly,
+    the leading bits of a pass; equal vectors always are. ``n_links`` counts the other vectors linked directly,
     ``component_id`` is the smallest ``vec_id`` reachable by links, and ``kept`` marks that one. Vectors that
     are null, zero or hold a null or non-finite component link with nothing, nor do rows without a
     ``vec_id``. Repeated rows count as further equal vectors. Other columns are ignored.
 
-    Equal vectors are compared as one. The number of passes follows the number of bits, so that a pair at
-    exactly ``min_cosine`` is missed with a chance of about ``missed``, however many vectors lie close by.
-    Where more than ``block`` share their bits, they are compared block against block.
+    Equal vectors are compared as one. The number of leading bits follows the number of vectors, so that about
+    ``window`` neighbours share them, and the number of passes follows that of the bits: a pair at exactly
+    ``min_cosine`` is missed with a chance of about ``missed``. That also holds where far more vectors lie
+    close by, since a vector's window reaches as far as the bits are the same, across blocks of ``block``.
     """
     usable = "vec_id is not null and forall(embedding, x -> x is not null and abs(x) < double('inf')) and exists(embedding, x -> x != 0)"
     rows = rows.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding").withColumn("value", F.expr(f"if({usable}, 1, null)"))
@@ -82,42 +101,43 @@ def near_vector_groups(rows: DataFrame, min_cosine: float = 0.95, window: int =
         rows.where("value is not null").groupBy("value").agg(F.min("vec_id").alias("vec"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     )
     bits = bits_for(groups.count(), window)
-    keyed = materialize(_with_keys(groups, bits, passes_for(bits, min_cosine, missed)))
-    placed = keyed.select("vec", F.posexplode("keys").alias("turn", "key"))
-    parts = placed.groupBy("turn", "key").agg(F.ceil(F.count("*") / block).alias("parts"), F.count("*").alias("n")).where("n > 1")
-    own = F.pmod(F.xxhash64("vec", "turn"), "parts")
-    met = placed.join(parts, ["turn", "key"]).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
-    # Small groups share a task's call, eight at a time on average; large ones have one for each pair of blocks.
-    call = F.when(F.col("parts") == 1, -1 - F.shiftright("key", 3)).otherwise(F.col("key"))
-    met = met.select("vec", "turn", "key", "own", call.alias("call"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    shift = BITS - bits
+    keyed = materialize(_with_keys(groups, passes_for(bits, min_cosine, missed)))
 
     def compare(met: pa.Table) -> pa.Table:
-        met = met.sort_by("key")
-        turn, within = met["turn"][0].as_py(), met["low"][0] == met["high"][0]
-        vec, key, own, copies = (met[c].to_numpy() for c in ("vec", "key", "own", "copies"))
-        keys = np.stack(met["keys"].to_numpy())
+        met = met.sort_by([("turn", "ascending"), ("prefix", "ascending")])
+        within = met["low"][0] == met["high"][0]
+        vec, turn, prefix, own, copies = (met[c].to_numpy() for c in ("vec", "turn", "prefix", "own", "copies"))
+        keys = np.stack(met["keys"].to_numpy()) >> shift
         _, matrix = vectors(met["embedding"].combine_chunks())
         matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)  # keeps the squares in range
         matrix /= np.sqrt(np.square(matrix).sum(axis=1, keepdims=True))
         counts, links = np.zeros(len(vec), np.int64), []
-        bounds = np.flatnonzero(np.diff(key, prepend=-1, append=-1))
+        bounds = np.flatnonzero(np.diff(turn, prepend=-1, append=-1) | np.diff(prefix, prepend=-1, append=-1))
         for start, end in zip(bounds[:-1], bounds[1:]):
-            near = matrix[start:end] @ matrix[start:end].T >= min_cosine
+            if end - start == 1:
+                continue
+            near = np.empty((end - start, end - start), bool)
+            for first in range(start, end, ROWS):
+                some = slice(first, min(first + ROWS, end))
+                part = near[first - start : some.stop - start]
+                np.greater_equal(matrix[some] @ matrix[start:end].T, min_cosine, out=part)
+                if not within:
+                    part &= own[some, None] != own[start:end]
+                for earlier in keys[:, : turn[start]].T if part.any() else ():  # a pair counts in the first pass that it shares
+                    part &= earlier[some, None] != earlier[start:end]
             np.fill_diagonal(near, False)
-            if not within:
-                near &= own[start:end, None] != own[start:end]
-            for earlier in keys[start:end, :turn].T if near.any() else ():  # a pair counts in the first pass that it shares
-                near &= earlier[:, None] != earlier
             near &= near.T
-            counts[start:end] = near @ copies[start:end]
+            for first in range(start, end, ROWS):
+                counts[first : min(first + ROWS, end)] = near[first - start : first - start + ROWS] @ copies[start:end]
             links += [(vec[start + a], vec[start + b]) for a, b in _connecting(near)]
         linked = np.flatnonzero(counts)
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         nothing = np.zeros(len(a), np.int64)
         return pa.table({"a": np.append(vec[linked], a), "b": pa.concat_arrays([pa.nulls(len(linked), pa.int64()), pa.array(b)]), "n": np.append(counts[linked], nothing)})
 
-    members = met.join(groups.select("vec", "copies", "embedding"), "vec").join(keyed, "vec")
-    found = materialize(members.groupBy("turn", "call", "low", "high").applyInArrow(compare, "a bigint, b bigint, n bigint"))
+    members = _neighbours(keyed, shift, block).join(groups.select("vec", "copies", "embedding"), "vec").join(keyed, "vec")
+    found = materialize(members.groupBy("low", "high").applyInArrow(compare, "a bigint, b bigint, n bigint"))
     linked = found.where("b is null").groupBy(F.col("a").alias("vec")).agg(F.sum("n").alias("n"))
     components = connected_components(found.where("b is not null").select("a", "b")).toDF("vec", "component")
     known = groups.select("value", "vec", "copies").join(linked, "vec", "left").join(components, "vec", "left")

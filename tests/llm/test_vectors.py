@@ -45,6 +45,20 @@ def test_near_vectors_in_a_dense_group(spark):
     assert all((got[i].n_links, got[i].component_id) == (2999, 0) for i in range(3000))
 
 
+def test_near_vectors_among_many(spark):
+    """Groups of all densities; nearly every link that brute force finds is there, and no other."""
+    draw = np.random.default_rng(3)
+    centres, spread = draw.standard_normal((400, 24)), draw.uniform(0.05, 0.35, 400)
+    of = np.minimum(draw.zipf(1.3, 9000) - 1, 399)
+    made = (centres[of] + spread[of, None] * draw.standard_normal((9000, 24))).astype(np.float32)
+    unit = made / np.linalg.norm(made.astype(float), axis=1, keepdims=True)
+    wanted = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    frame = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(made)], SCHEMA)
+    got = {r.vec_id: r.n_links for r in near_vector_groups(frame, block=1000).collect()}
+    found = np.array([got[i] for i in range(9000)])
+    assert (found <= wanted).all() and found.sum() >= 0.999 * wanted.sum() > 0
+
+
 @pytest.mark.parametrize("block", [7, 4096])
 def test_top_products(rows, vectors, block):
     whole = np.floor(64 * vectors.astype(float))
