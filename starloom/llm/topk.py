@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import slices, table, vectors
 from starloom.operators.keys import number_rows
+from starloom.session import fresh_dir
 
 BINS = 256
 ROWS = 512  # scored at a time
+RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 
 class Queries(NamedTuple):
@@ -82,13 +84,15 @@ def _narrow(rows: DataFrame, queries: Queries, width: int, k: int, scale: int) -
         .select("query", "at.bin", F.expr("at.reached - at.n").alias("above"))
         .toPandas()
     )
+    shared.destroy()
     low, above = queries.low.copy(), queries.above.copy()
     low[found["query"]] += found["bin"] * width
     above[found["query"]] = found["above"]
     return queries._replace(low=low, above=above)
 
 
-def _search(rows: DataFrame, queries: Queries, k: int, scale: int) -> DataFrame:
+def _search(rows: DataFrame, queries: Queries, k: int, scale: int, path: str) -> None:
+    """Add the best rows of each query to the table at ``path``."""
     passes, span = 1, 2 * float(-queries.low.min()) + 1
     while BINS**passes < span:
         passes += 1
@@ -108,12 +112,14 @@ def _search(rows: DataFrame, queries: Queries, k: int, scale: int) -> DataFrame:
         yield table(query=query, query_id=q.ids[query], vec_id=ids, score=scores.astype(np.int64))
 
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    return (
+    found = (
         rows.mapInArrow(select, "query bigint, query_id bigint, vec_id bigint, score bigint")
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
+    found.write.mode("append").parquet(path)
+    shared.destroy()
 
 
 def top_products(rows: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64, block: int = 4096) -> DataFrame:
@@ -123,8 +129,8 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int = 20, scale: int =
     scores are whole numbers and exact; they must stay below 2**53. Ties go to the smaller ``vec_id``, and a
     query never finds rows with its own id. All rows are returned where there are fewer than ``k``. Rows whose
     ``vec_id`` or vector is null, or whose vector holds a null or non-finite component, take no part. Repeated
-    rows are found, and asked for, as often as they occur. Queries are taken in blocks of ``block``, and only one
-    block at a time is sent to all tasks.
+    rows are found, and asked for, as often as they occur. Queries are taken in blocks of ``block``: each block's
+    result is written to the shared work folder before the next is sent to all tasks.
     """
     rows, queries = (x.where("vec_id is not null").select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding") for x in (rows, queries))
 
@@ -137,7 +143,8 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int = 20, scale: int =
     reach = found.sort_values("dimension").iloc[:, 1].to_numpy()
 
     numbered = number_rows(queries, ["vec_id"], name="number")
-    results = []
+    path = fresh_dir(rows.sparkSession, "top-products")
+    rows.sparkSession.createDataFrame([], RESULT).write.parquet(path)
     for start in range(0, numbered.count(), block):
         part = numbered.where(F.col("number").between(start + 1, start + block)).select("vec_id", "embedding").toArrow().combine_chunks()
         positions, matrix = quantised(part["embedding"].combine_chunks(), scale)
@@ -148,10 +155,5 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int = 20, scale: int =
         ids = part["vec_id"].to_numpy()[positions]
         if len(ids):
             state = Queries(ids, matrix, -most, np.zeros(len(ids), np.int64))
-            results.append(_search(rows, state, k, scale))
-    if not results:
-        return rows.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    result = results[0]
-    for more in results[1:]:
-        result = result.union(more)
-    return result
+            _search(rows, state, k, scale, path)
+    return rows.sparkSession.read.schema(RESULT).parquet(path)
