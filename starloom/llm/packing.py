@@ -36,8 +36,8 @@ class Piece(NamedTuple):
 class Windows:
     """Partly filled windows by fill level."""
 
-    def __init__(self, size: int, most_open: int = 4096):
-        self.size, self.most_open = size, most_open
+    def __init__(self, size: int):
+        self.size = size
         self.levels = np.zeros(size + 1, np.int64)
         self.open: dict[int, list[list[Piece]]] = defaultdict(list)
 
@@ -62,8 +62,6 @@ class Windows:
             return
         self.levels[filled] += 1
         self.open[filled].append(window)
-        if self.levels.sum() > self.most_open:
-            yield from self.close()
 
     def close(self) -> Iterator[list[Piece]]:
         """Refill what is open from end to end, cutting pieces where a window is full.
