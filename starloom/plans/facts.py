@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from starloom.operators.keys import number_rows
 from starloom.operators.versions import newest_batch_rows, single_version
 from starloom.plans import dimensions as D
 from starloom.plans.staging import sales_candidates, sales_rejects_from_candidates, staged_sales_from_candidates
+from starloom.session import run_together
 from starloom.sources.landing import batch_ids, batch_ranks, with_batch_rank
 
 #: High-water date before anything is loaded.
@@ -69,21 +71,8 @@ class Landing:
 
     @classmethod
     def from_warehouse(cls, wh) -> "Landing":
-        return cls(
-            *(
-                wh.landing(t)
-                for t in (
-                    "land_orders",
-                    "land_order_details",
-                    "land_customers",
-                    "land_suppliers",
-                    "land_products",
-                    "land_categories",
-                    "land_employees",
-                    "land_shippers",
-                )
-            )
-        )
+        tables = ["orders", "order_details", "customers", "suppliers", "products", "categories", "employees", "shippers"]
+        return cls(*run_together(*(partial(wh.landing, f"land_{t}") for t in tables)))
 
 
 @dataclass
@@ -104,19 +93,22 @@ class Dimensions:
         (persisted, since both the keys and the per-batch counts read them)."""
         from starloom.operators.scd import key_versions, versions_from_changes
 
-        product_supplier_rows = with_batch_rank(land.products).select("batch_rank", "product_id", "supplier_id")
-        ps, _ = single_version(product_supplier_rows.dropDuplicates(), ["batch_rank", "product_id"], ["supplier_id"])
-        cr = D.customer_replay(land.customers)
-        cr.changes = cr.changes.persist()
-        sr = D.supplier_replay(land.suppliers)
-        sr.changes = sr.changes.persist()
-        pr, products = D.product_dimension(land.products, land.categories, land.suppliers)
-        er, employees = D.employee_dimension(land.employees)
-        shr, shippers = D.shipper_dimension(land.shippers)
-        customers = key_versions(
-            versions_from_changes(cr.changes, "customerid_nk", D.CUSTOMER_TYPE1 + D.CUSTOMER_TYPE2), "customerid_nk", "customer_key"
+        def product_suppliers():
+            rows = with_batch_rank(land.products).select("batch_rank", "product_id", "supplier_id")
+            return single_version(rows.dropDuplicates(), ["batch_rank", "product_id"], ["supplier_id"])[0]
+
+        def versioned(replay, key, tracked, surrogate):
+            replay.changes = replay.changes.persist()
+            return replay, key_versions(versions_from_changes(replay.changes, key, tracked), key, surrogate)
+
+        ps, (cr, customers), (sr, suppliers), (pr, products), (er, employees), (shr, shippers) = run_together(
+            product_suppliers,
+            lambda: versioned(D.customer_replay(land.customers), "customerid_nk", D.CUSTOMER_TYPE1 + D.CUSTOMER_TYPE2, "customer_key"),
+            lambda: versioned(D.supplier_replay(land.suppliers), "supplierid_nk", D.SUPPLIER_TRACKED, "supplier_key"),
+            lambda: D.product_dimension(land.products, land.categories, land.suppliers),
+            lambda: D.employee_dimension(land.employees),
+            lambda: D.shipper_dimension(land.shippers),
         )
-        suppliers = key_versions(versions_from_changes(sr.changes, "supplierid_nk", D.SUPPLIER_TRACKED), "supplierid_nk", "supplier_key")
         return cls(
             customers=customers,
             suppliers=suppliers,

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 #: Settings every job in the library relies on: ANSI arithmetic (overflow fails instead of
 #: wrapping), adaptive execution for runtime coalescing and skew splitting, UTC session clock.
 DEFAULT_CONF = {
@@ -86,3 +92,13 @@ def local_user() -> str:
 def local_machine() -> str:
     """Host name recorded in the run log."""
     return os.uname().nodename if hasattr(os, "uname") else "unknown"
+
+
+def run_together(*steps: Callable[[], T]) -> list[T]:
+    """Results of steps that don't depend on each other, whose Spark jobs run side by side.
+
+    Small jobs then fill cores that a single one leaves idle. The first error is raised.
+    """
+    in_thread = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [f.result() for f in [pool.submit(in_thread(step)) for step in steps]]
