@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ def write_fact(wh: Warehouse, fact: DataFrame, name: str = "fact_sales", mode: s
     skipping on date filters."""
     path = wh.path("facts", name)
     out = fact.withColumn("order_year", (F.col("order_date_key") / 10000).cast("int"))
-    out.sortWithinPartitions("order_date_key").write.mode(mode).option(
+    out.sortWithinPartitions("order_year", "order_date_key").write.mode(mode).option(
         "partitionOverwriteMode", "static"
     ).partitionBy("order_year").parquet(path)
     return read_fact(wh, name)
@@ -48,15 +46,9 @@ def fact_sales_incremental(spark: SparkSession, source: str, root: str | None =
     accounting (loaded, skipped behind the high-water date, rejected)."""
     wh = writer(spark, source, root)
     load = FA.incremental_load(FA.Landing.from_warehouse(wh))
-    evaluated = load.evaluated.persist()
-    try:
-        load = replace(load, evaluated=evaluated)
-        load.rejects().write.mode("overwrite").parquet(wh.path("facts", "fact_sales_rejects"))
-        load.accounting().write.mode("overwrite").parquet(wh.path("logs", "fact_sales_rounds"))
-        fact = load.fact().drop("round_rank")
-        return write_fact(wh, fact, mode="overwrite")
-    finally:
-        evaluated.unpersist()
+    load.rejects().write.mode("overwrite").parquet(wh.path("facts", "fact_sales_rejects"))
+    load.accounting().write.mode("overwrite").parquet(wh.path("logs", "fact_sales_rounds"))
+    return write_fact(wh, load.fact().drop("round_rank"), mode="overwrite")
 
 
 def fact_load_accounting(spark: SparkSession, source: str) -> DataFrame:
@@ -204,12 +196,10 @@ def fact_sales_late_reload(spark: SparkSession, source: str, root: str | None =
     """
     wh = writer(spark, source, root)
     load = FA.incremental_load(FA.Landing.from_warehouse(wh))
-    evaluated = load.evaluated.persist()
-    load = replace(load, evaluated=evaluated)
     if fact_is_empty(wh):
         write_fact(wh, load.fact().drop("round_rank"), mode="overwrite")
     fact = read_fact(wh)
-    skipped = evaluated.where("status = 'late'").join(fact.select(F.col("order_number").alias("order_id")), "order_id", "left_anti")
+    skipped = load.evaluated.where("status = 'late'").join(fact.select(F.col("order_number").alias("order_id")).distinct(), "order_id", "left_anti")
     # Written before the fact grows: afterwards the orders that have just loaded would no longer count as skipped.
     last = materialize_table(newest_batch_rows(skipped, "order_id", "round_rank"), "skipped-sales")
     top_key = fact.agg(F.max("fact_sales_key")).first()[0] or 0
@@ -227,7 +217,6 @@ def fact_sales_late_reload(spark: SparkSession, source: str, root: str | None =
     )
     lost.write.mode("append").parquet(wh.path("logs", "fact_sales_late"))
     write_fact(wh, rows.drop("etl_execution"))
-    evaluated.unpersist()
     return rows
 
 

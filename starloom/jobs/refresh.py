@@ -7,7 +7,6 @@ recorded, so a resumed refresh goes on where the last one stopped.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,13 +59,10 @@ def load_new_sales(wh: Warehouse) -> tuple[int, int, int]:
     load = FA.incremental_load(land, stored_dimensions(wh), from_round=first, first_high_water=high_water)
     if not load.rounds:
         return 0, 0, 0
-    evaluated = load.evaluated.persist()
-    load = replace(load, evaluated=evaluated)
     rounds = load.accounting().collect()  # one row per landing run
     write_fact(wh, load.fact(top_key).drop("round_rank"), mode=mode)
     load.rejects().write.mode(mode).parquet(wh.path("facts", "fact_sales_rejects"))
     wh.spark.createDataFrame(rounds, load.accounting().schema).write.mode(mode).parquet(log)
-    evaluated.unpersist()
     return sum(r["staged"] for r in rounds), sum(r["loaded"] for r in rounds), 0
 
 

@@ -8,7 +8,6 @@ load stops in between, the next one finishes it, so every sale loads exactly onc
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -77,8 +76,7 @@ def load_sales_with_retries(wh: Warehouse, land: FA.Landing) -> DataFrame:
     dims = FA.Dimensions.build(land)
     load = FA.incremental_load(land, dims, from_round=done + 1, first_high_water=high_water)
     if load.rounds:
-        evaluated = load.evaluated.persist()
-        load = replace(load, evaluated=evaluated)
+        evaluated = load.evaluated
         folder = f"{wh.path('facts', 'sales_queue')}/{load.rounds[-1][0]:06d}-{dt.datetime.now():%Y%m%dT%H%M%S%f}"
         executions = spark.createDataFrame([r[:2] for r in load.rounds], "round_rank int, execution bigint")
 
@@ -109,7 +107,6 @@ def load_sales_with_retries(wh: Warehouse, land: FA.Landing) -> DataFrame:
         newest, last_key = sales.agg(F.max("_day")).first()[0], added.agg(F.max("fact_sales_key")).first()[0]
         row = (load.rounds[-1][0], max(high_water, newest or high_water), folder, last_key or top_key)
         spark.createDataFrame([row], STATE).write.mode("append").parquet(wh.path("logs", "sales_queue"))
-        evaluated.unpersist()
         _finish(wh, _state(wh))
     folders = [r["folder"] for r in spark.read.parquet(wh.path("logs", "sales_queue")).collect()]  # one per load
     waiting = spark.read.parquet(f"{_state(wh)['folder']}/waiting").withColumn("loaded_execution", F.lit(None).cast("bigint"))

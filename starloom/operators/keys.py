@@ -1,18 +1,22 @@
 """Surrogate keys: contiguous numbers after an existing maximum, in a total order.
 
 A global ``row_number()`` window would pull every row through one task. Instead rows are
-range-partitioned on the order columns (ties land in one partition), frozen with a checkpoint
-so the sampled range bounds cannot change between the two passes, counted per partition, and
-numbered within each partition plus the running count of all earlier partitions. Only one
-count per partition reaches the small offsets table.
+range-partitioned on the order columns (ties land in one partition), sorted, and written once
+with their place in their partition. Only one count per partition is needed to turn these places
+into numbers, so the rows move once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import materialize
+from starloom.session import materialize_table
+
+#: ``monotonically_increasing_id`` holds the partition above these bits and the place in it below.
+PLACE_BITS = 33
 
 
 def number_rows(
@@ -21,42 +25,25 @@ def number_rows(
     name: str = "row_number",
     start: int | Column = 0,
     partitions: int | None = None,
-    freeze: bool = True,
 ) -> DataFrame:
     """Add ``name`` = ``start`` + 1, 2, ... in the order of ``order_cols``.
 
     ``start`` may be a literal or a scalar column expression (an existing maximum). Equal
     order values receive distinct, arbitrary consecutive numbers.
 
-    The counting and numbering branches must see the same partitioning, but the range
-    sampler's seed changes with every execution and column pruning gives each branch its
-    own exchange. So the partitioned rows are checkpointed (reliably, to the shared
-    checkpoint folder, which also survives a lost executor) before either branch reads them.
-    ``freeze=False`` is only safe for inputs evaluated once in a single exchange.
+    The range sampler's seed changes with every execution, so the partitioned rows are written
+    (compressed, to the shared work folder) before they are counted and numbered.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    if freeze:
-        ranged = materialize(ranged)
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
-        name,
-        (
-            (start if isinstance(start, Column) else F.lit(start)).cast("bigint")
-            + F.col("_offset")
-            + F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-        ).cast("bigint"),
-    )
-    return numbered.drop("_part", "_offset")
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    placed = ranged.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+    placed = materialize_table(placed, "numbered").withColumn("_part", F.shiftright("_place", PLACE_BITS))
+    counts = sorted(placed.groupBy("_part").count().collect())  # one row per partition
+    before = accumulate((n for _, n in counts), initial=0)
+    offsets = df.sparkSession.createDataFrame([(part, n) for (part, _), n in zip(counts, before)], "_part bigint, _offset bigint")
+    number = (start if isinstance(start, Column) else F.lit(start)).cast("bigint") + F.col("_offset")
+    place = F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return placed.join(F.broadcast(offsets), "_part").withColumn(name, number + place + 1).drop("_part", "_place", "_offset")
 
 
 def assign_new_keys(

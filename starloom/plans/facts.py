@@ -24,8 +24,8 @@ from starloom.functions.text import code_match_key
 from starloom.operators.keys import number_rows
 from starloom.operators.versions import newest_batch_rows, single_version
 from starloom.plans import dimensions as D
-from starloom.plans.staging import sales_candidates, sales_rejects_from_candidates, staged_sales_from_candidates
-from starloom.session import run_together
+from starloom.plans.staging import has_required, sales_candidates, sales_rejects_from_candidates, staged_code, staged_sales_from_candidates
+from starloom.session import materialize_table, run_together
 from starloom.sources.landing import batch_ids, batch_ranks, with_batch_rank
 
 #: High-water date before anything is loaded.
@@ -120,75 +120,74 @@ class Dimensions:
         )
 
 
-def round_staging(orders: DataFrame, lines: DataFrame, rounds: list[tuple[int, int, int]]) -> tuple[DataFrame, DataFrame]:
-    """Stage landing rounds, given as (rank, order batch, line batch): each order batch with its line batch.
+def landing_rounds(df: DataFrame, batches: list[int], rounds: list[tuple[int, int, int]]) -> DataFrame:
+    """Rows of the ``batches`` that belong to the rounds (rank, order batch, line batch), with ``round_rank`` and
+    ``round_exec``. Older batches are not read."""
+    ranks = [(b, k, execution) for b, (k, execution, _) in zip(batches, rounds)]
+    ranks = df.sparkSession.createDataFrame(ranks, "etl_execution bigint, round_rank int, round_exec bigint")
+    newer = df.where(F.col("etl_execution") >= min(batches, default=0))
+    return newer.join(F.broadcast(ranks), "etl_execution")  # one row per landing run
 
-    Returns (staged rows, quarantined candidates), both with ``round_rank``. Older batches are not read.
-    """
-
-    def of_rounds(df, batches):
-        ranks = [(b, k, execution) for b, (k, execution, _) in zip(batches, rounds)]
-        ranks = df.sparkSession.createDataFrame(ranks, "etl_execution bigint, round_rank int, round_exec bigint")
-        newer = df.where(F.col("etl_execution") >= min(batches, default=0))
-        return newer.join(F.broadcast(ranks), "etl_execution")  # one row per landing run
 
-    o, l = of_rounds(orders, [r[1] for r in rounds]), of_rounds(lines, [r[2] for r in rounds])
-    cands = sales_candidates(o, l, on=("round_rank", "round_exec"))
-    staged = staged_sales_from_candidates(cands, F.lit(None).cast("timestamp_ntz"), F.col("round_exec"), keep=("round_rank", "round_exec"))
-    return staged, sales_rejects_from_candidates(cands, keep=("round_rank", "round_exec"))
+def _valid_at(version, rank: F.Column, day: F.Column) -> F.Column:
+    """Whether a version (a DataFrame or a struct) was the one of ``day`` as the first ``rank`` batches left it."""
+    end = F.when(version["close_rank"] <= rank, version["end_date"])
+    return (version["open_rank"] <= rank) & (version["start_date"] <= day) & (day < F.coalesce(end, F.lit(OPEN_END)))
 
 
-def _valid_at(hist: DataFrame, rank_col: str, day: F.Column) -> F.Column:
-    end = F.when(F.col("close_rank") <= F.col(rank_col), F.col("end_date"))
-    return (
-        (F.col("open_rank") <= F.col(rank_col))
-        & (F.col("start_date") <= day)
-        & (day < F.coalesce(end, F.lit(OPEN_END)))
-    )
-
-
-def resolve_keys(staged: DataFrame, dims: Dimensions, rank_col: str = "round_rank") -> DataFrame:
-    """Attach surrogate keys as the dimensions stood after ``rank_col`` batches.
-
-    Customers match by code ignoring case and trailing spaces, on the version valid at the
-    order date; suppliers through the supplier id the product carries in the same-ranked
-    product batch, also point-in-time; employees, products and shippers by id. Unresolved
-    keys stay NULL. Every join is an equi-join plus a residual range, so it plans as a hash
-    or sort-merge join, never a nested loop.
-    """
-    day = F.to_date(F.col("order_date"))
-    s = staged.withColumn("_code", code_match_key("customer_code")).withColumn("_day", day)
+def with_order_keys(rows: DataFrame, dims: Dimensions) -> DataFrame:
+    """Attach the keys that an order determines, as the dimensions stood after ``round_rank`` batches.
 
+    Customers match by code ignoring case and trailing spaces, on the version valid at the order date; employees
+    and shippers by id. Unresolved keys stay NULL."""
+    s = rows.withColumn("_code", code_match_key("customer_code"))
     c = dims.customers.select(
         code_match_key("customerid_nk").alias("_code"), "customer_key", "start_date", "end_date", "open_rank", "close_rank"
     )
-    s = s.join(c, (s["_code"] == c["_code"]) & _valid_at(c, rank_col, s["_day"]), "left").drop(
-        c["_code"], "start_date", "end_date", "open_rank", "close_rank"
-    )
-
-    ps = dims.product_suppliers.select(F.col("batch_rank").alias(rank_col), "product_id", F.col("supplier_id").alias("_supplier_id"))
-    s = s.join(ps, [rank_col, "product_id"], "left")
-    sup = dims.suppliers.select(
-        F.col("supplierid_nk").alias("_supplier_id"), "supplier_key", "start_date", "end_date", "open_rank", "close_rank"
-    )
-    s = s.join(sup, (s["_supplier_id"] == sup["_supplier_id"]) & _valid_at(sup, rank_col, s["_day"]), "left").drop(
-        sup["_supplier_id"], "start_date", "end_date", "open_rank", "close_rank"
-    )
-
+    matches = (s["_code"] == c["_code"]) & _valid_at(c, s["round_rank"], F.to_date(s["order_date"]))
+    s = s.join(c, matches, "left").drop("_code", "start_date", "end_date", "open_rank", "close_rank")
     for dim, nk, key, col in (
         (dims.employees, "employeeid_nk", "employee_key", "employee_id"),
-        (dims.products, "productid_nk", "product_key", "product_id"),
         (dims.shippers, "shipperid_nk", "shipper_key", "shipper_id"),
     ):
         d = dim.select(F.col(nk).alias("_nk"), key, F.col("open_rank").alias("_open"))
-        s = s.join(d, (s[col] == d["_nk"]) & (d["_open"] <= s[rank_col]), "left").drop("_nk", "_open")
+        s = s.join(d, (s[col] == d["_nk"]) & (d["_open"] <= s["round_rank"]), "left").drop("_nk", "_open")
+    return s
 
-    checks = {
-        "_bad_quantity": F.coalesce(~(F.col("quantity") > 0), F.lit(False)),
-        "_bad_price": F.coalesce(~(F.col("unit_price") > 0), F.lit(False)),
-        "_bad_discount": F.coalesce(~F.col("discount").between(0, 1), F.lit(False)),
-    }
-    s = s.withColumns(checks)
+
+def with_product_keys(rows: DataFrame, dims: Dimensions) -> DataFrame:
+    """Attach ``product_key`` and ``supplier_versions``: those of the supplier that the product carries in the
+    same-ranked product batch.
+
+    All that is known of a product stands in one row, so the sales move once, by their product."""
+    versions = dims.suppliers.groupBy(F.col("supplierid_nk").alias("supplier_id")).agg(
+        F.collect_list(F.struct("supplier_key", "start_date", "end_date", "open_rank", "close_rank")).alias("versions")
+    )
+    supplied = dims.product_suppliers.where("batch_rank is not null").join(versions, "supplier_id").groupBy("product_id")
+    supplied = supplied.agg(F.map_from_entries(F.collect_list(F.struct("batch_rank", "versions"))).alias("_supplied"))
+    products = dims.products.select(F.col("productid_nk").alias("product_id"), F.col("product_key").alias("_key"), F.col("open_rank").alias("_open"))
+    known = products.join(supplied, "product_id", "full")
+    return rows.join(known, "product_id", "left").withColumns(
+        {
+            "product_key": F.when(F.col("_open") <= F.col("round_rank"), F.col("_key")),
+            "supplier_versions": F.try_element_at("_supplied", F.col("round_rank")),
+        }
+    ).drop("_key", "_open", "_supplied")
+
+
+def checked(keyed: DataFrame) -> DataFrame:
+    """Pick the supplier version of the order date; add the checks, the ``reasons`` against a sale and ``eligible``."""
+    day = F.to_date(F.col("order_date"))
+    valid = F.filter("supplier_versions", lambda v: _valid_at(v, F.col("round_rank"), day))
+    s = keyed.select("*", F.explode_outer(valid).alias("_supplier")).withColumns(
+        {
+            "supplier_key": F.col("_supplier.supplier_key"),
+            "_day": day,
+            "_bad_quantity": F.coalesce(~(F.col("quantity") > 0), F.lit(False)),
+            "_bad_price": F.coalesce(~(F.col("unit_price") > 0), F.lit(False)),
+            "_bad_discount": F.coalesce(~F.col("discount").between(0, 1), F.lit(False)),
+        }
+    )
     flags = {
         "customer": F.col("customer_key").isNull(),
         "supplier": F.col("supplier_key").isNull(),
@@ -200,7 +199,34 @@ def resolve_keys(staged: DataFrame, dims: Dimensions, rank_col: str = "round_ran
         "discount": F.col("_bad_discount"),
     }
     reasons = F.concat_ws(",", *[F.when(flags[r], F.lit(r)) for r in REASONS])
-    return s.withColumn("reasons", reasons).withColumn("eligible", reasons == "")
+    return s.drop("_supplier", "supplier_versions").withColumn("reasons", reasons).withColumn("eligible", F.col("reasons") == "")
+
+
+def resolve_keys(staged: DataFrame, dims: Dimensions) -> DataFrame:
+    """Attach surrogate keys to staged sales as the dimensions stood after ``round_rank`` batches, and check them."""
+    return checked(with_product_keys(with_order_keys(staged, dims), dims))
+
+
+def evaluated_sales(orders: DataFrame, lines: DataFrame, dims: Dimensions, on: tuple = (), carry: tuple = ()) -> DataFrame:
+    """Every staged sale of the orders and lines with its keys and checks, written once since several steps read it.
+
+    Orders and products are looked up before they meet: there are fewer orders than sales, and lines are narrow.
+    ``round_rank`` must be among the columns ``on`` both sides, or among those that are ``carry``-ed from the order.
+    """
+    keys = ("customer_key", "employee_key", "shipper_key")
+    # An order that lacks a value has no sales to load.
+    heads = orders.where(has_required()).withColumns({"customer_code": staged_code(), "shipper_id": F.col("ship_via")})
+    heads = heads.select("order_id", *on, *carry, "customer_id", "employee_id", "ship_via", "order_date", "customer_code", "shipper_id")
+    heads = with_order_keys(heads, dims)
+    if "round_rank" in on:
+        lines = with_product_keys(lines, dims)
+        cands = sales_candidates(heads, lines, on, (*carry, *keys), ("product_key", "supplier_versions"))
+        keys = (*keys, "product_key", "supplier_versions")
+    else:
+        cands = sales_candidates(heads, lines, on, (*carry, *keys))
+    staged = staged_sales_from_candidates(cands, F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("bigint"), keep=(*on, *carry, *keys))
+    staged = staged.drop("net_amount", "etl_load", "etl_execution")
+    return materialize_table(checked(staged if "round_rank" in on else with_product_keys(staged, dims)), "evaluated-sales")
 
 
 def _with_high_water(rounds: DataFrame, first: dt.date) -> DataFrame:
@@ -212,14 +238,14 @@ def _with_high_water(rounds: DataFrame, first: dt.date) -> DataFrame:
 def apply_high_water(resolved: DataFrame, first_high_water: dt.date = FIRST_HIGH_WATER) -> DataFrame:
     """Add ``high_water`` (before the row's round) and ``status`` ('loaded', 'late', 'rejected')."""
     per_round = resolved.groupBy("round_rank").agg(F.max(F.when(F.col("eligible"), F.col("_day"))).alias("newest"))
-    # one row per landing round: small by construction, so it is broadcast
-    out = resolved.join(F.broadcast(_with_high_water(per_round, first_high_water).drop("newest")), "round_rank")
+    rows = _with_high_water(per_round, first_high_water).select("round_rank", "high_water").collect()  # one per landing round
+    marks = resolved.sparkSession.createDataFrame(rows, "round_rank int, high_water date")
     status = (
         F.when(F.col("_day") <= F.col("high_water"), "late")
         .when(F.col("eligible"), "loaded")
         .otherwise("rejected")
     )
-    return out.withColumn("status", status)
+    return resolved.join(F.broadcast(marks), "round_rank").withColumn("status", status)
 
 
 def extended_amount() -> F.Column:
@@ -317,8 +343,10 @@ def incremental_load(
     dims = dims or Dimensions.build(land)
     batches = zip(batch_ids(land.orders), batch_ids(land.lines))
     rounds = [(k, *both) for k, both in enumerate(batches, 1) if k >= from_round]
-    staged, quarantined = round_staging(land.orders, land.lines, rounds)
-    evaluated = apply_high_water(resolve_keys(staged, dims), first_high_water)
+    orders, lines = landing_rounds(land.orders, [r[1] for r in rounds], rounds), landing_rounds(land.lines, [r[2] for r in rounds], rounds)
+    on = ("round_rank", "round_exec")
+    evaluated = apply_high_water(evaluated_sales(orders, lines, dims, on), first_high_water)
+    quarantined = sales_rejects_from_candidates(sales_candidates(orders, lines, on), keep=on)
     return IncrementalLoad(evaluated, quarantined, rounds, first_high_water)
 
 
@@ -331,14 +359,10 @@ def full_rebuild(land: Landing, dims: Dimensions | None = None) -> tuple[DataFra
     newest = with_batch_rank(newest_batch_rows(land.orders, "order_id"), batch_ids(land.orders)).drop("etl_load")
     one, conflicted = single_version(newest, "order_id", [c for c in newest.columns if c != "order_id"])
     lines = newest_batch_rows(land.lines, "order_id").drop("etl_load").dropDuplicates()
-    cands = sales_candidates(one, lines, carry=("batch_rank",))
-    staged = staged_sales_from_candidates(
-        cands, F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("bigint"), keep=(F.col("batch_rank").alias("round_rank"),)
-    )
-    resolved = resolve_keys(staged, _final(dims))
+    resolved = evaluated_sales(one.withColumnRenamed("batch_rank", "round_rank"), lines, _final(dims), carry=("round_rank",))
     fact = fact_rows(resolved.where("eligible")).drop("round_rank")
     rejects = resolved.where(~F.col("eligible")).select("order_id", "product_id", "customer_code", "order_date", "reasons")
-    quarantine = sales_rejects_from_candidates(cands).select(
+    quarantine = sales_rejects_from_candidates(sales_candidates(one, lines)).select(
         "order_id", "product_id", F.lit(None).cast("string").alias("customer_code"), F.lit(None).cast("timestamp_ntz").alias("order_date"), "reason"
     ).withColumnRenamed("reason", "reasons")
     conflicts = conflicted.join(lines, "order_id").select(

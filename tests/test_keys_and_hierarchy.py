@@ -59,3 +59,12 @@ def test_only_complete_chains_have_a_depth(spark):
     edges = spark.createDataFrame([(1, None, False), (2, 1, False), (3, 99, False), (4, 3, False)], "id long, parent long, ambiguous boolean")
     got = {r.id: (r.status, r.depth) for r in resolve_chains(edges).collect()}
     assert got == {1: ("ok", 0), 2: ("ok", 1), 3: ("dangling", None), 4: ("dangling", None)}
+
+
+def test_numbering_moves_rows_only_once(spark, capsys):
+    rows = spark.range(1000).select((F.col("id") * 7 % 1000).alias("k"))
+    numbered = number_rows(rows, ["k"], name="n", start=5)
+    numbered.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan and "Window" not in plan  # numbers come from the places that were written
+    assert numbered.where("n != k + 6").count() == 0 and numbered.count() == 1000
