@@ -2,9 +2,10 @@
 the daily totals that :mod:`starloom.streaming.daily_totals` maintains incrementally.
 
 Both streams are read as one union (a tag says which table a row came from). Every micro-batch
-first appends its rows to an arrival table (rewritten per batch id, so a replayed batch is
-idempotent), then reloads the fact rounds it touched. The final state therefore equals the batch
-result however the streams were cut or restarted.
+appends its rows to an arrival table (rewritten per batch id, so a replayed batch is idempotent).
+Once all available input has arrived, the rounds that it touched are loaded, each of them once. The
+final state therefore equals the batch result however the streams were cut or restarted, and the
+work does not grow with the number of micro-batches.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from starloom.functions.numeric import net_line_amount
 from starloom.operators.versions import current_lines, current_orders
 from starloom.session import path_exists
+from starloom.streaming.sink import committed_versions, write_version
 
 
 def tagged_union(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -26,17 +28,34 @@ def tagged_union(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return o.unionByName(l, allowMissingColumns=True)
 
 
-def arrived(spark: SparkSession, root: str, table: str, columns: list[str]) -> DataFrame | None:
-    path = f"{root}/arrived"
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("_table") == table).select(*columns)
+def arrived(spark: SparkSession, root: str, table: str, columns: list[str]) -> DataFrame:
+    """Rows of ``table`` that have arrived, with the ``batch_id`` of their micro-batch."""
+    return spark.read.parquet(f"{root}/arrived").where(F.col("_table") == table).select(*columns, "batch_id")
 
 
 def record_arrivals(batch: DataFrame, root: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{root}/arrived/batch_id={batch_id}")
 
 
+def stream_arrivals(
+    spark: SparkSession, orders_source: str, lines_source: str, order_schema, line_schema, root: str, max_files_per_trigger: int
+) -> int | None:
+    """Record everything that is available in both streams; returns the newest micro-batch, None before the first."""
+    orders = spark.readStream.schema(order_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(orders_source)
+    lines = spark.readStream.schema(line_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(lines_source)
+    query = (
+        tagged_union(orders, lines)
+        .writeStream.foreachBatch(lambda batch, batch_id: record_arrivals(batch, root, batch_id))
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if not path_exists(spark, f"{root}/arrived"):
+        return None
+    return spark.read.parquet(f"{root}/arrived").agg(F.max("batch_id")).first()[0]
+
+
 def daily_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per order date: orders with lines, lines and net amount over current lines."""
     o = current_orders(orders).where(F.col("order_date").isNotNull()).select("order_id", "order_date")
@@ -69,56 +88,37 @@ def run_fact_stream(
     (a :class:`starloom.plans.facts.Landing` whose order and line tables are replaced by the
     arrived stream rows). A round loads once both its batches have arrived.
 
-    A micro-batch only reloads the rounds at or after the earliest round its rows belong to:
-    fact and rejects are kept by round, the high-water date and the largest key before that
-    round come from the committed fact, and only the affected rounds are overwritten.
-    Replaying a micro-batch after a restart rewrites the same rounds with the same rows.
+    A run only loads the rounds at or after the earliest round that its rows belong to: fact and
+    rejects are kept by round, the high-water date and the largest key before that round come
+    from the committed fact, and only the affected rounds are overwritten. The last micro-batch
+    that the fact holds is logged after that, so a run that stops half-way is made up for by the next.
     """
     from dataclasses import replace
 
-    from starloom.plans.facts import FACT_SCHEMA, FIRST_HIGH_WATER, Dimensions, batch_ranks, incremental_load
-
-    # the dimensions come from the (static) landing tables: build and key them once per run
-    dims = Dimensions.build(landing)
-    orders = spark.readStream.schema(order_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(orders_source)
-    lines = spark.readStream.schema(line_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(lines_source)
-    fact_path = f"{root}/fact_sales"
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        record_arrivals(batch, root, batch_id)
-        o = arrived(spark, root, "land_orders", ORDER_COLUMNS)
-        l = arrived(spark, root, "land_order_details", LINE_COLUMNS)
-        if o is None or l is None:
-            return
-        touched = batch.select("_table", "etl_execution").distinct()
-        ranks = batch_ranks(o).withColumn("_table", F.lit("land_orders")).unionByName(
-            batch_ranks(l).withColumn("_table", F.lit("land_order_details"))
-        )
-        first = touched.join(ranks, ["_table", "etl_execution"]).agg(F.min("batch_rank")).first()[0]
-        if first is None:
-            return
+    from starloom.plans.facts import FACT_SCHEMA, FIRST_HIGH_WATER, batch_ranks, incremental_load
+
+    fact_path, log = f"{root}/fact_sales", f"{root}/loaded"
+    newest = stream_arrivals(spark, orders_source, lines_source, order_schema, line_schema, root, max_files_per_trigger)
+    done = max(committed_versions(spark, log), default=-1)
+    if newest is not None and newest > done:
+        o, l = arrived(spark, root, "land_orders", ORDER_COLUMNS), arrived(spark, root, "land_order_details", LINE_COLUMNS)
+        first = None
+        for rows in (o, l):
+            touched = rows.where(F.col("batch_id") > done).select("etl_execution").distinct()
+            rank = touched.join(batch_ranks(rows), "etl_execution").agg(F.min("batch_rank")).first()[0]
+            first = min((r for r in (first, rank) if r is not None), default=None)
         high_water, top_key = FIRST_HIGH_WATER, 0
-        if path_exists(spark, fact_path):
-            done = spark.read.parquet(fact_path).where(F.col("round_rank") < first)
-            row = done.agg(F.max("order_date_key").alias("d"), F.max("fact_sales_key").alias("k")).first()
+        if first is not None and path_exists(spark, fact_path):
+            row = spark.read.parquet(fact_path).where(F.col("round_rank") < first).agg(F.max("order_date_key").alias("d"), F.max("fact_sales_key").alias("k")).first()
             if row["d"] is not None:
                 high_water = dt.date(row["d"] // 10000, row["d"] // 100 % 100, row["d"] % 100)
                 top_key = row["k"]
-        load = incremental_load(replace(landing, orders=o, lines=l), dims, from_round=first, first_high_water=high_water)
-        evaluated = load.evaluated.persist()
-        load = replace(load, evaluated=evaluated)
-        replace_rounds(load.fact(top_key), fact_path, load.rounds)
-        replace_rounds(load.rejects("round_rank"), f"{root}/fact_sales_rejects", load.rounds)
-        evaluated.unpersist()
-
-    query = (
-        tagged_union(orders, lines)
-        .writeStream.foreachBatch(step)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+        if first is not None:
+            arrivals = replace(landing, orders=o.drop("batch_id"), lines=l.drop("batch_id"))
+            load = incremental_load(arrivals, from_round=first, first_high_water=high_water)
+            replace_rounds(load.fact(top_key), fact_path, load.rounds)
+            replace_rounds(load.rejects("round_rank"), f"{root}/fact_sales_rejects", load.rounds)
+        write_version(spark.createDataFrame([(first,)], "first_round int"), log, newest)
     if not path_exists(spark, fact_path):
         return spark.createDataFrame([], FACT_SCHEMA)
     return spark.read.parquet(fact_path).drop("round_rank")
