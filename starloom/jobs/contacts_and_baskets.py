@@ -9,7 +9,7 @@ from starloom.functions.numeric import net_line_amount
 from starloom.jobs.common import latest, reader, writer
 from starloom.jobs.reports import CURRENT_LINES_SQL, customer_code
 from starloom.operators.dml import insert_rows, left_join_null_safe
-from starloom.operators.versions import current_lines, current_orders, newest_batch_rows
+from starloom.operators.versions import current_lines, current_orders, in_bounded_parts, newest_batch_rows
 
 CONTACT_SCHEMA = (
     "party_type string, party_id string, name string, contact_name string, country string, region string, phone string, is_current boolean"
@@ -47,7 +47,8 @@ def ship_place_coverage(spark: SparkSession, source: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
     """Every pair of products that share an order, and how much more often they do than by chance (lift)."""
-    lines = newest_batch_rows(reader(spark, source).landing("land_order_details"), "order_id")
+    landed = reader(spark, source).landing("land_order_details").select("order_id", "product_id", "etl_execution")
+    lines = newest_batch_rows(in_bounded_parts(landed, "order_id"), "order_id")
     baskets = lines.select("order_id", "product_id").distinct()
     total = baskets.select("order_id").distinct().count()
     sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
