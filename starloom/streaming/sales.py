@@ -76,9 +76,14 @@ LINE_COLUMNS = ["order_id", "product_id", "unit_price", "quantity", "discount",
 
 
 def replace_rounds(rows: DataFrame, path: str, rounds: list[tuple[int, int, int]]) -> None:
-    """Write each round's rows in place of what its folder held, also where no rows are left."""
+    """Write each round's rows in place of what its folder held, also where no rows are left.
+
+    The rows are read once for all rounds."""
+    spark = rows.sparkSession
     for rank, *_ in rounds:
-        rows.where(F.col("round_rank") == rank).drop("round_rank").write.mode("overwrite").parquet(f"{path}/round_rank={rank}")
+        if path_exists(spark, folder := f"{path}/round_rank={rank}"):
+            spark.createDataFrame([], rows.drop("round_rank").schema).write.mode("overwrite").parquet(folder)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("round_rank").parquet(path)
 
 
 def run_fact_stream(
@@ -97,7 +102,7 @@ def run_fact_stream(
 
     from starloom.plans.facts import FACT_SCHEMA, FIRST_HIGH_WATER, batch_ranks, incremental_load
 
-    fact_path, log = f"{root}/fact_sales", f"{root}/loaded"
+    fact_path, log, stored = f"{root}/fact_sales", f"{root}/loaded", FACT_SCHEMA + ", round_rank int"
     newest = stream_arrivals(spark, orders_source, lines_source, order_schema, line_schema, root, max_files_per_trigger)
     done = max(committed_versions(spark, log), default=-1)
     if newest is not None and newest > done:
@@ -109,7 +114,7 @@ def run_fact_stream(
             first = min((r for r in (first, rank) if r is not None), default=None)
         high_water, top_key = FIRST_HIGH_WATER, 0
         if first is not None and path_exists(spark, fact_path):
-            row = spark.read.parquet(fact_path).where(F.col("round_rank") < first).agg(F.max("order_date_key").alias("d"), F.max("fact_sales_key").alias("k")).first()
+            row = spark.read.schema(stored).parquet(fact_path).where(F.col("round_rank") < first).agg(F.max("order_date_key").alias("d"), F.max("fact_sales_key").alias("k")).first()
             if row["d"] is not None:
                 high_water = dt.date(row["d"] // 10000, row["d"] // 100 % 100, row["d"] % 100)
                 top_key = row["k"]
@@ -121,7 +126,7 @@ def run_fact_stream(
         write_version(spark.createDataFrame([(first,)], "first_round int"), log, newest)
     if not path_exists(spark, fact_path):
         return spark.createDataFrame([], FACT_SCHEMA)
-    return spark.read.parquet(fact_path).drop("round_rank")
+    return spark.read.schema(stored).parquet(fact_path).drop("round_rank")
 
 
 def _daily_totals_sql() -> str:
