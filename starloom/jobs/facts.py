@@ -23,7 +23,7 @@ def write_fact(wh: Warehouse, fact: DataFrame, name: str = "fact_sales", mode: s
     skipping on date filters."""
     path = wh.path("facts", name)
     out = fact.withColumn("order_year", (F.col("order_date_key") / 10000).cast("int"))
-    out.sortWithinPartitions("order_year", "order_date_key").write.mode(mode).option(
+    out.sortWithinPartitions("order_year", "order_date_key").write.mode(mode).option("compression", "zstd").option(
         "partitionOverwriteMode", "static"
     ).partitionBy("order_year").parquet(path)
     return read_fact(wh, name)

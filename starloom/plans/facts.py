@@ -248,9 +248,9 @@ def apply_high_water(resolved: DataFrame, first_high_water: dt.date = FIRST_HIGH
     return resolved.join(F.broadcast(marks), "round_rank").withColumn("status", status)
 
 
-def extended_amount() -> F.Column:
+def extended_amount(quantity: str = "quantity") -> F.Column:
     """Net amount of a staged sale, exact and rounded half away from zero."""
-    amount = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") * (one() - F.col("discount"))
+    amount = F.col(quantity).cast("decimal(10,0)") * F.col("unit_price") * (one() - F.col("discount"))
     return F.round(amount, 4).cast("decimal(19,4)")
 
 
@@ -274,15 +274,17 @@ def shape_fact(loaded: DataFrame) -> DataFrame:
 
 
 def fact_rows(loaded: DataFrame, start_key: int | F.Column = 0) -> DataFrame:
-    """Shape loaded rows as fact rows with contiguous keys after ``start_key``."""
-    shaped = shape_fact(loaded)
+    """Shape loaded rows as fact rows with contiguous keys after ``start_key``.
+
+    The amount follows from other columns, so it is worked out after the rows have moved."""
+    shaped = shape_fact(loaded).drop("extended_amount")
     keyed = number_rows(
         shaped,
         ["round_rank", "order_number", "product_key", "order_qty", "unit_price", "discount"],
         name="fact_sales_key",
         start=start_key,
     )
-    return keyed.select(*FACT_COLUMNS, "round_rank")
+    return keyed.withColumn("extended_amount", extended_amount("order_qty")).select(*FACT_COLUMNS, "round_rank")
 
 
 @dataclass
