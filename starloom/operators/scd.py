@@ -37,10 +37,11 @@ def classify_changes(
     once; a key with differing rows in a batch is skipped for that batch and reported in the
     second result. ``change`` is 'new', 'type2', 'type1' or 'unchanged'.
 
-    The batch table has one row per landing run and is broadcast, so no whole batch lands in one task.
+    The batch table has one row per landing run and is broadcast, so no whole batch lands in one task. Rows move
+    once, by their key, which serves both the comparison within a batch and the one between batches.
     """
     cols = list(type2) + list(type1)
-    clean, conflicts = single_version(staged, [key, "etl_execution"], cols)
+    clean, conflicts = single_version(staged.repartition(key), [key, "etl_execution"], cols)
     batches = staged.sparkSession.createDataFrame(batch_info.collect(), batch_info.schema)
     clean = clean.join(F.broadcast(batches.select("etl_execution", "batch_rank", "run_date")), "etl_execution")
     w = Window.partitionBy(key).orderBy("etl_execution")
