@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.jobs.common import DEFAULT_LOAD_TIME, latest, reader, writer
@@ -122,28 +122,28 @@ def star_facts(spark: SparkSession, source: str, root: str | None = None) -> tup
     return FA.incremental_load(land, dims).loaded(), dims
 
 
-def star_sales_by_dimension(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
-    """Flagship report: net sales, units and lines by order month, customer and product."""
-    fact, dims = star_facts(spark, source, root)
-    # aggregate on surrogate keys first, so the dimension joins see one row per group
-    per_key = fact.groupBy(
-        (F.col("order_date_key") / 10000).cast("int").alias("year"),
-        ((F.col("order_date_key") / 100).cast("int") % 100).alias("month"),
-        "customer_key",
-        "product_key",
-    ).agg(
+def sales_by_month(fact: DataFrame, customers: DataFrame, products: DataFrame, **more: Column) -> DataFrame:
+    """Lines, units and net sales by order month, customer and product, and any ``more`` aggregates by name.
+
+    Most months hold a product only once for a customer, so totals taken before the joins would hardly be fewer than
+    the sales. These move twice instead: by customer version, then by product, where they are also totalled."""
+    inputs = {name: F.expr(f"order_date_key div {part}").cast("int") for name, part in (("year", "10000"), ("month", "100 % 100"))}
+    sales = fact.withColumns(inputs).join(customers.select("customer_key", "customerid_nk"), "customer_key").drop("customer_key")
+    # A product has one key, which keeps its sales together from the join to the totals.
+    named = sales.join(products.select("product_key", "productid_nk"), "product_key")
+    totals = named.groupBy("year", "month", "customerid_nk", "product_key", "productid_nk").agg(
         F.count(F.lit(1)).alias("order_lines"),
         F.sum("order_qty").cast("bigint").alias("units"),
-        F.sum("extended_amount").alias("net_amount"),
-    )
-    cust = dims.customers.select("customer_key", "customerid_nk")
-    prod = dims.products.select("product_key", "productid_nk")
-    joined = per_key.join(cust, "customer_key").join(prod, "product_key")
-    return joined.groupBy("year", "month", "customerid_nk", "productid_nk").agg(
-        F.sum("order_lines").cast("bigint").alias("order_lines"),
-        F.sum("units").cast("bigint").alias("units"),
-        F.sum("net_amount").cast("decimal(29,4)").alias("net_amount"),
+        F.sum("extended_amount").cast("decimal(29,4)").alias("net_amount"),
+        *(column.alias(name) for name, column in more.items()),
     )
+    return totals.drop("product_key")
+
+
+def star_sales_by_dimension(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Flagship report: net sales, units and lines by order month, customer and product."""
+    fact, dims = star_facts(spark, source, root)
+    return sales_by_month(fact, dims.customers, dims.products)
 
 
 def sales_by_geography_history(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
