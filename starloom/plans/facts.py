@@ -352,17 +352,37 @@ def incremental_load(
     return IncrementalLoad(evaluated, quarantined, rounds, first_high_water)
 
 
-def full_rebuild(land: Landing, dims: Dimensions | None = None) -> tuple[DataFrame, DataFrame]:
-    """(fact, rejects) from each order's newest landed version and its newest lines.
+def newest_orders(orders: DataFrame) -> DataFrame:
+    """The order columns that sales need from each order's newest batch, with its rank as ``round_rank``, written once.
+
+    Where that batch holds differing rows, load times aside, the order is ``conflicted`` and has no values. A digest
+    stands for the columns that only take part in this comparison, so the long ones don't move.
+    """
+    used = ["customer_id", "employee_id", "ship_via", "order_date"]
+    others = [F.col(c).cast("string").alias(c) for c in orders.columns if c not in ("order_id", "etl_execution", "etl_load", *used)]
+    digest = F.unhex(F.substring(F.sha2(F.to_json(F.struct(*others)), 256), 1, 32)) if others else F.lit(None)
+    newest = newest_batch_rows(orders.select("order_id", "etl_execution", *used, digest.alias("_others")), "order_id")
+    newest = with_batch_rank(newest, batch_ids(orders)).withColumnRenamed("batch_rank", "round_rank")
+    one, conflicted = single_version(newest, "order_id", ["round_rank", *used, "_others"])
+    one, conflicted = one.drop("_others").withColumn("conflicted", F.lit(False)), conflicted.withColumn("conflicted", F.lit(True))
+    return materialize_table(one.unionByName(conflicted, allowMissingColumns=True), "newest-orders")
+
+
+def rebuilt_sales(land: Landing, dims: Dimensions) -> tuple[DataFrame, DataFrame]:
+    """(evaluated sales, rejects) from each order's newest landed version and its newest lines.
 
     Orders whose newest batch holds differing rows, load times aside, are rejected as 'order_versions'.
     """
-    dims = dims or Dimensions.build(land)
-    newest = with_batch_rank(newest_batch_rows(land.orders, "order_id"), batch_ids(land.orders)).drop("etl_load")
-    one, conflicted = single_version(newest, "order_id", [c for c in newest.columns if c != "order_id"])
-    lines = newest_batch_rows(land.lines, "order_id").drop("etl_load").dropDuplicates()
-    resolved = evaluated_sales(one.withColumnRenamed("batch_rank", "round_rank"), lines, _final(dims), carry=("round_rank",))
-    fact = fact_rows(resolved.where("eligible")).drop("round_rank")
+
+    def newest(lines: DataFrame) -> DataFrame:
+        return newest_batch_rows(lines, "order_id").drop("etl_load").dropDuplicates()
+
+    orders = newest_orders(land.orders)
+    resolved = evaluated_sales(orders.where("not conflicted"), newest(land.lines), _final(dims), carry=("round_rank",))
+    # Few orders lack a value or contradict themselves, so only their lines are looked up again.
+    flawed = materialize_table(orders.where(F.col("conflicted") | ~has_required()), "flawed-orders")
+    one, conflicted = flawed.where("not conflicted"), flawed.where("conflicted").select("order_id")
+    lines = newest(land.lines.join(flawed.select("order_id"), "order_id", "left_semi"))
     rejects = resolved.where(~F.col("eligible")).select("order_id", "product_id", "customer_code", "order_date", "reasons")
     quarantine = sales_rejects_from_candidates(sales_candidates(one, lines)).select(
         "order_id", "product_id", F.lit(None).cast("string").alias("customer_code"), F.lit(None).cast("timestamp_ntz").alias("order_date"), "reason"
@@ -370,7 +390,13 @@ def full_rebuild(land: Landing, dims: Dimensions | None = None) -> tuple[DataFra
     conflicts = conflicted.join(lines, "order_id").select(
         "order_id", "product_id", F.lit(None).cast("string").alias("customer_code"), F.lit(None).cast("timestamp_ntz").alias("order_date"), F.lit("order_versions").alias("reasons")
     )
-    return fact, rejects.unionByName(quarantine).unionByName(conflicts)
+    return resolved, rejects.unionByName(quarantine).unionByName(conflicts)
+
+
+def full_rebuild(land: Landing, dims: Dimensions | None = None) -> tuple[DataFrame, DataFrame]:
+    """(fact, rejects) as :func:`rebuilt_sales` finds them, with new keys for the fact."""
+    resolved, rejects = rebuilt_sales(land, dims or Dimensions.build(land))
+    return fact_rows(resolved.where("eligible")).drop("round_rank"), rejects
 
 
 def _final(dims: Dimensions) -> Dimensions:
