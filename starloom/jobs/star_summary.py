@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.jobs.common import writer
-from starloom.jobs.facts import fact_sales_late_reload, read_fact
+from starloom.jobs.facts import fact_sales_late_reload, read_fact, sales_by_month
 from starloom.jobs.maintained import newest_state, stored_dimensions
 from starloom.plans import dimensions as D
 from starloom.plans import facts as FA
@@ -59,22 +59,10 @@ def refresh_star_summary(wh: Warehouse) -> DataFrame:
     last_key = added.agg(F.max("fact_sales_key")).first()[0]
     if last_key is None:
         return stored
-    by_key = added.where(F.col("fact_sales_key") <= last_key).groupBy(
-        F.expr("order_date_key div 10000").cast("int").alias("year"),
-        F.expr("order_date_key div 100 % 100").cast("int").alias("month"),
-        "customer_key",
-        "product_key",
-    )
-    by_key = by_key.agg(
-        F.count("*").alias("order_lines"),
-        F.sum("order_qty").alias("units"),
-        F.sum("extended_amount").alias("net_amount"),
-        F.count_if(_is_late(wh, taken)).alias("late_lines"),
-    )
-    customers, products = _names(wh)
-    named = by_key.join(customers, "customer_key").join(products, "product_key")
+    added = added.where(F.col("fact_sales_key") <= last_key).withColumn("is_late", _is_late(wh, taken))
+    totals = sales_by_month(added, *_names(wh), late_lines=F.count_if("is_late"))
     folder = f"{wh.path('tables', 'star_summary')}/{uuid.uuid4().hex}"
-    _totals(stored.unionByName(named.select(*stored.columns))).write.parquet(folder)
+    (_totals(stored.unionByName(totals)) if state else totals).write.parquet(folder)
     spark.createDataFrame([(last_key, folder)], "last_key bigint, folder string").write.mode("append").parquet(log)
     return spark.read.parquet(folder)
 
