@@ -248,7 +248,9 @@ def sales_wide_table(spark: SparkSession, source: str, root: str | None = None)
     products = dims.products.select("product_key", "productid_nk", "product_name", "category_name")
     employees = dims.employees.select("employee_key", F.col("full_name").alias("employee_name"))
     shippers = dims.shippers.select("shipper_key", F.col("company_name").alias("shipper_name"))
-    wide = fact.join(customers, "customer_key").join(products, "product_key").join(suppliers, "supplier_key")
+    # Few products change their supplier, so sales find both in one table and move once for them.
+    offers = fact.select("product_key", "supplier_key").distinct().join(products, "product_key").join(suppliers, "supplier_key")
+    wide = fact.join(customers, "customer_key").join(offers, ["product_key", "supplier_key"])
     wide = wide.join(employees, "employee_key").join(shippers, "shipper_key")
     wide = wide.select(
         "order_number", F.to_date(F.col("order_date_key").cast("string"), "yyyyMMdd").alias("order_date"),
