@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.jobs.facts import fact_is_empty, read_fact, write_fact
 from starloom.plans import facts as FA
-from starloom.session import path_exists
+from starloom.session import materialize_table, path_exists
 from starloom.sources.landing import Warehouse
 
 #: What a staged sale keeps in the queue.
@@ -47,16 +47,19 @@ def retried(waiting: DataFrame, staged: DataFrame, dims: FA.Dimensions, rounds:
     ``waiting`` has a unique ``queue_id`` and its ``round_rank``; ``staged`` the rounds in which orders were staged
     again with sales to load. Sales that an order had queued before such a round are no longer tried, nor kept.
     """
-    again = staged.select("order_id", F.col("round_rank").alias("again")).distinct()
+    orders = materialize_table(waiting.select("order_id").distinct(), "waiting-orders")
+    again = staged.select("order_id", F.col("round_rank").alias("again")).join(orders, "order_id", "left_semi").distinct()
     replaced = waiting.select("queue_id", "order_id", "round_rank").join(again, "order_id").where("again > round_rank")
     replaced = replaced.groupBy("queue_id").agg(F.min("again").alias("again"))
     first = F.greatest(F.col("round_rank") + 1, F.lit(rounds.start))
     last = F.least(F.col("again") - 1, F.lit(rounds.stop - 1))  # the smaller one that isn't null
-    tried = waiting.join(replaced, "queue_id", "left").withColumns({"first": first, "last": last})
+    # Written, as is what it finds: the sales that still wait are worked out from both.
+    tried = materialize_table(waiting.join(replaced, "queue_id", "left").withColumns({"first": first, "last": last}), "tried-sales")
     tries = tried.where("first <= last").select("queue_id", *STAGED, F.explode(F.sequence("first", "last")).alias("round_rank"))
     resolved = FA.resolve_keys(tries, dims).where("eligible")
     values = [c for c in resolved.columns if c not in ("queue_id", "round_rank")]
     loaded = resolved.groupBy("queue_id").agg(F.min(F.struct("round_rank", *values)).alias("sale")).select("queue_id", "sale.*")
+    loaded = materialize_table(loaded, "found-sales")
     left = tried.where("again is null").select(*waiting.columns).join(loaded, "queue_id", "left_anti")
     return loaded, left
 
