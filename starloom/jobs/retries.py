@@ -98,13 +98,13 @@ def load_sales_with_retries(wh: Warehouse, land: FA.Landing) -> DataFrame:
 
         past = evaluated.where("_day > high_water")
         loaded, waiting = retried(queued, past, dims, range(load.rounds[0][0], load.rounds[-1][0] + 1))
-        loaded = _written(loaded.select("queue_id", "round_rank", *STAGED, *SURROGATES), f"{folder}/loaded")
+        loaded = _written(loaded.select("queue_id", "round_rank", "_day", *STAGED, *SURROGATES), f"{folder}/loaded")
         waiting.write.parquet(f"{folder}/waiting")
         outcome = loaded.select("queue_id", "round_rank").join(executions, "round_rank").join(queued.drop("round_rank"), "queue_id")
         outcome.select(*RESULT, F.col("execution").alias("loaded_execution")).write.parquet(f"{folder}/retried")
 
         top_key = 0 if fact_is_empty(wh) else read_fact(wh).agg(F.max("fact_sales_key")).first()[0]
-        columns = ["round_rank", *STAGED, *SURROGATES]
+        columns = ["round_rank", "_day", *STAGED, *SURROGATES]
         sales = evaluated.where("status = 'loaded'")
         added = _written(FA.fact_rows(sales.select(*columns).union(loaded.select(*columns)), top_key).drop("round_rank"), f"{folder}/added")
         newest, last_key = sales.agg(F.max("_day")).first()[0], added.agg(F.max("fact_sales_key")).first()[0]

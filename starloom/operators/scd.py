@@ -38,10 +38,14 @@ def classify_changes(
     second result. ``change`` is 'new', 'type2', 'type1' or 'unchanged'.
 
     The batch table has one row per landing run and is broadcast, so no whole batch lands in one task. Rows move
-    once, by their key, which serves both the comparison within a batch and the one between batches.
+    once, by their key, and are sorted once, which serves both the comparison within a batch and the one between
+    batches.
     """
     cols = list(type2) + list(type1)
-    clean, conflicts = single_version(staged.repartition(key), [key, "etl_execution"], cols)
+    different = staged.select(key, "etl_execution", *cols).repartition(key).dropDuplicates()
+    different = different.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(key, "etl_execution")))
+    clean = different.where("_rows = 1").drop("_rows")
+    conflicts = different.where("_rows > 1").select(key, "etl_execution").dropDuplicates()
     batches = staged.sparkSession.createDataFrame(batch_info.collect(), batch_info.schema)
     clean = clean.join(F.broadcast(batches.select("etl_execution", "batch_rank", "run_date")), "etl_execution")
     w = Window.partitionBy(key).orderBy("etl_execution")

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -129,23 +130,22 @@ def landing_rounds(df: DataFrame, batches: list[int], rounds: list[tuple[int, in
     return newer.join(F.broadcast(ranks), "etl_execution")  # one row per landing run
 
 
-def _valid_at(version, rank: F.Column, day: F.Column) -> F.Column:
-    """Whether a version (a DataFrame or a struct) was the one of ``day`` as the first ``rank`` batches left it."""
-    end = F.when(version["close_rank"] <= rank, version["end_date"])
-    return (version["open_rank"] <= rank) & (version["start_date"] <= day) & (day < F.coalesce(end, F.lit(OPEN_END)))
+def _valid(version: DataFrame, rows: DataFrame) -> F.Column:
+    """Whether a version was the one of a row's ``_day``, as the first ``round_rank`` batches left it."""
+    end = F.when(version["close_rank"] <= rows["round_rank"], version["end_date"])
+    return (version["open_rank"] <= rows["round_rank"]) & (version["start_date"] <= rows["_day"]) & (rows["_day"] < F.coalesce(end, F.lit(OPEN_END)))
 
 
 def with_order_keys(rows: DataFrame, dims: Dimensions) -> DataFrame:
     """Attach the keys that an order determines, as the dimensions stood after ``round_rank`` batches.
 
-    Customers match by code ignoring case and trailing spaces, on the version valid at the order date; employees
-    and shippers by id. Unresolved keys stay NULL."""
+    Customers match by code ignoring case and trailing spaces, on the version valid on the order's ``_day``;
+    employees and shippers by id. Unresolved keys stay NULL."""
     s = rows.withColumn("_code", code_match_key("customer_code"))
     c = dims.customers.select(
         code_match_key("customerid_nk").alias("_code"), "customer_key", "start_date", "end_date", "open_rank", "close_rank"
     )
-    matches = (s["_code"] == c["_code"]) & _valid_at(c, s["round_rank"], F.to_date(s["order_date"]))
-    s = s.join(c, matches, "left").drop("_code", "start_date", "end_date", "open_rank", "close_rank")
+    s = s.join(c, (s["_code"] == c["_code"]) & _valid(c, s), "left").drop("_code", "start_date", "end_date", "open_rank", "close_rank")
     for dim, nk, key, col in (
         (dims.employees, "employeeid_nk", "employee_key", "employee_id"),
         (dims.shippers, "shipperid_nk", "shipper_key", "shipper_id"),
@@ -156,33 +156,36 @@ def with_order_keys(rows: DataFrame, dims: Dimensions) -> DataFrame:
 
 
 def with_product_keys(rows: DataFrame, dims: Dimensions) -> DataFrame:
-    """Attach ``product_key`` and ``supplier_versions``: those of the supplier that the product carries in the
-    same-ranked product batch.
+    """Attach ``product_key`` and ``_supplier``: the id of the supplier that the product carries in the same-ranked
+    product batch.
 
     All that is known of a product stands in one row, so the sales move once, by their product."""
-    versions = dims.suppliers.groupBy(F.col("supplierid_nk").alias("supplier_id")).agg(
-        F.collect_list(F.struct("supplier_key", "start_date", "end_date", "open_rank", "close_rank")).alias("versions")
-    )
-    supplied = dims.product_suppliers.where("batch_rank is not null").join(versions, "supplier_id").groupBy("product_id")
-    supplied = supplied.agg(F.map_from_entries(F.collect_list(F.struct("batch_rank", "versions"))).alias("_supplied"))
+    supplied = dims.product_suppliers.where("batch_rank is not null and supplier_id is not null").groupBy("product_id")
+    supplied = supplied.agg(F.map_from_entries(F.collect_list(F.struct("batch_rank", "supplier_id"))).alias("_supplied"))
     products = dims.products.select(F.col("productid_nk").alias("product_id"), F.col("product_key").alias("_key"), F.col("open_rank").alias("_open"))
     known = products.join(supplied, "product_id", "full")
     return rows.join(known, "product_id", "left").withColumns(
         {
             "product_key": F.when(F.col("_open") <= F.col("round_rank"), F.col("_key")),
-            "supplier_versions": F.try_element_at("_supplied", F.col("round_rank")),
+            "_supplier": F.try_element_at("_supplied", F.col("round_rank")),
         }
     ).drop("_key", "_open", "_supplied")
 
 
+def with_supplier_keys(rows: DataFrame, dims: Dimensions) -> DataFrame:
+    """Attach ``supplier_key``: the version of the sale's ``_supplier`` that was valid on its ``_day``.
+
+    There are few suppliers, so their versions come to the sales. Carried along with a product, they would widen
+    every sale that moves."""
+    v = dims.suppliers.select("supplierid_nk", "supplier_key", "start_date", "end_date", "open_rank", "close_rank")
+    found = rows.join(v, (rows["_supplier"] == v["supplierid_nk"]) & _valid(v, rows), "left")
+    return found.select(*rows.drop("_supplier").columns, "supplier_key")
+
+
 def checked(keyed: DataFrame) -> DataFrame:
-    """Pick the supplier version of the order date; add the checks, the ``reasons`` against a sale and ``eligible``."""
-    day = F.to_date(F.col("order_date"))
-    valid = F.filter("supplier_versions", lambda v: _valid_at(v, F.col("round_rank"), day))
-    s = keyed.select("*", F.explode_outer(valid).alias("_supplier")).withColumns(
+    """Add the checks, the ``reasons`` against a sale and ``eligible``."""
+    s = keyed.withColumns(
         {
-            "supplier_key": F.col("_supplier.supplier_key"),
-            "_day": day,
             "_bad_quantity": F.coalesce(~(F.col("quantity") > 0), F.lit(False)),
             "_bad_price": F.coalesce(~(F.col("unit_price") > 0), F.lit(False)),
             "_bad_discount": F.coalesce(~F.col("discount").between(0, 1), F.lit(False)),
@@ -199,34 +202,38 @@ def checked(keyed: DataFrame) -> DataFrame:
         "discount": F.col("_bad_discount"),
     }
     reasons = F.concat_ws(",", *[F.when(flags[r], F.lit(r)) for r in REASONS])
-    return s.drop("_supplier", "supplier_versions").withColumn("reasons", reasons).withColumn("eligible", F.col("reasons") == "")
+    return s.withColumns({"reasons": reasons, "eligible": ~reduce(or_, flags.values())})
 
 
 def resolve_keys(staged: DataFrame, dims: Dimensions) -> DataFrame:
     """Attach surrogate keys to staged sales as the dimensions stood after ``round_rank`` batches, and check them."""
-    return checked(with_product_keys(with_order_keys(staged, dims), dims))
+    dated = staged.withColumn("_day", F.to_date("order_date"))
+    return checked(with_supplier_keys(with_product_keys(with_order_keys(dated, dims), dims), dims))
 
 
 def evaluated_sales(orders: DataFrame, lines: DataFrame, dims: Dimensions, on: tuple = (), carry: tuple = ()) -> DataFrame:
-    """Every staged sale of the orders and lines with its keys and checks, written once since several steps read it.
+    """Every staged sale of the orders and lines with its keys and checks. The keys are written once since several
+    steps read them; the checks follow from them.
 
-    Orders and products are looked up before they meet: there are fewer orders than sales, and lines are narrow.
+    Orders and products are looked up before they meet: there are fewer orders than sales, and lines are narrow. For
+    the same reason an order's ``_day`` is found before its sales are.
     ``round_rank`` must be among the columns ``on`` both sides, or among those that are ``carry``-ed from the order.
     """
-    keys = ("customer_key", "employee_key", "shipper_key")
+    keys = ("_day", "customer_key", "employee_key", "shipper_key")
     # An order that lacks a value has no sales to load.
-    heads = orders.where(has_required()).withColumns({"customer_code": staged_code(), "shipper_id": F.col("ship_via")})
-    heads = heads.select("order_id", *on, *carry, "customer_id", "employee_id", "ship_via", "order_date", "customer_code", "shipper_id")
+    heads = orders.where(has_required()).withColumns({"customer_code": staged_code(), "shipper_id": F.col("ship_via"), "_day": F.to_date("order_date")})
+    heads = heads.select("order_id", *on, *carry, "customer_id", "employee_id", "ship_via", "order_date", "_day", "customer_code", "shipper_id")
     heads = with_order_keys(heads, dims)
     if "round_rank" in on:
         lines = with_product_keys(lines, dims)
-        cands = sales_candidates(heads, lines, on, (*carry, *keys), ("product_key", "supplier_versions"))
-        keys = (*keys, "product_key", "supplier_versions")
+        cands = sales_candidates(heads, lines, on, (*carry, *keys), ("product_key", "_supplier"))
+        keys = (*keys, "product_key", "_supplier")
     else:
         cands = sales_candidates(heads, lines, on, (*carry, *keys))
     staged = staged_sales_from_candidates(cands, F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("bigint"), keep=(*on, *carry, *keys))
     staged = staged.drop("net_amount", "etl_load", "etl_execution")
-    return materialize_table(checked(staged if "round_rank" in on else with_product_keys(staged, dims)), "evaluated-sales")
+    keyed = with_supplier_keys(staged if "round_rank" in on else with_product_keys(staged, dims), dims)
+    return checked(materialize_table(keyed, "evaluated-sales"))
 
 
 def _with_high_water(rounds: DataFrame, first: dt.date) -> DataFrame:
@@ -248,18 +255,19 @@ def apply_high_water(resolved: DataFrame, first_high_water: dt.date = FIRST_HIGH
     return resolved.join(F.broadcast(marks), "round_rank").withColumn("status", status)
 
 
-def extended_amount(quantity: str = "quantity") -> F.Column:
+def extended_amount() -> F.Column:
     """Net amount of a staged sale, exact and rounded half away from zero."""
-    amount = F.col(quantity).cast("decimal(10,0)") * F.col("unit_price") * (one() - F.col("discount"))
+    amount = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") * (one() - F.col("discount"))
     return F.round(amount, 4).cast("decimal(19,4)")
 
 
-def shape_fact(loaded: DataFrame) -> DataFrame:
-    """Loaded rows shaped as fact rows, without the fact's own surrogate key (reports that
-    only group by dimension keys need nothing more)."""
+def shape_fact(loaded: DataFrame, *more: str) -> DataFrame:
+    """Loaded rows shaped as fact rows, with any ``more`` of their columns, but without the fact's own surrogate
+    key (reports that only group by dimension keys need nothing more)."""
     return loaded.select(
+        *more,
         "round_rank",
-        date_key("order_date").alias("order_date_key"),
+        date_key("_day").alias("order_date_key"),
         "customer_key",
         "product_key",
         "employee_key",
@@ -276,15 +284,12 @@ def shape_fact(loaded: DataFrame) -> DataFrame:
 def fact_rows(loaded: DataFrame, start_key: int | F.Column = 0) -> DataFrame:
     """Shape loaded rows as fact rows with contiguous keys after ``start_key``.
 
-    The amount follows from other columns, so it is worked out after the rows have moved."""
-    shaped = shape_fact(loaded).drop("extended_amount")
-    keyed = number_rows(
-        shaped,
-        ["round_rank", "order_number", "product_key", "order_qty", "unit_price", "discount"],
-        name="fact_sales_key",
-        start=start_key,
-    )
-    return keyed.withColumn("extended_amount", extended_amount("order_qty")).select(*FACT_COLUMNS, "round_rank")
+    Rows are shaped after they have moved: until then they are narrower, and are read twice."""
+    keys = ["customer_key", "product_key", "employee_key", "shipper_key", "supplier_key"]
+    sales = loaded.select("round_rank", "_day", *keys, "order_id", "quantity", "unit_price", "discount")
+    order = ["round_rank", "order_id", "product_key", "quantity", "unit_price", "discount"]
+    keyed = number_rows(sales, order, name="fact_sales_key", start=start_key)
+    return shape_fact(keyed, "fact_sales_key").select(*FACT_COLUMNS, "round_rank")
 
 
 @dataclass

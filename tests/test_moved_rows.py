@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.jobs.compare import with_one_key_per_start
 from starloom.jobs.facts import sales_by_month
 from starloom.operators.scd import classify_changes
-from starloom.plans.facts import newest_orders
+from starloom.plans.facts import Dimensions, newest_orders, with_product_keys, with_supplier_keys
 from starloom.streaming.sales import replace_rounds
 
 
@@ -83,3 +83,21 @@ def test_versions_of_one_start_count_as_one(spark):
     fact = spark.createDataFrame([(k,) for k in (1, 2, 3)], "customer_key bigint")
     (found,) = with_one_key_per_start([fact], versions, "customer_key", "customerid_nk")
     assert sorted(r[0] for r in found.collect()) == [1, 1, 3]
+
+
+def test_lines_carry_no_supplier_versions_to_their_orders(spark):
+    first, moved = dt.date(1900, 1, 1), dt.date(2024, 3, 1)
+    versions = "supplierid_nk int, supplier_key bigint, start_date date, end_date date, open_rank int, close_rank int"
+    dims = Dimensions(
+        customers=None,
+        suppliers=spark.createDataFrame([(7, 1, first, moved, 1, 2), (7, 2, moved, None, 2, None)], versions),
+        products=spark.createDataFrame([(70, 5, 1)], "productid_nk int, product_key bigint, open_rank int"),
+        employees=None,
+        shippers=None,
+        product_suppliers=spark.createDataFrame([(1, 70, 7), (2, 70, 7)], "batch_rank int, product_id int, supplier_id int"),
+    )
+    days = [(1, 70, 1, moved), (2, 70, 2, moved), (3, 70, 2, dt.date(2024, 2, 29)), (4, 71, 2, moved), (5, 70, 3, moved)]
+    lines = with_product_keys(spark.createDataFrame(days, "order_id int, product_id int, round_rank int, _day date"), dims)
+    assert not [t for _, t in lines.dtypes if t.startswith(("array", "map", "struct"))]
+    found = with_supplier_keys(lines, dims).select("order_id", "product_key", "supplier_key").collect()
+    assert {tuple(r) for r in found} == {(1, 5, 1), (2, 5, 2), (3, 5, 1), (4, None, None), (5, 5, None)}
